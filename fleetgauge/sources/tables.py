@@ -126,6 +126,11 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
+def arriving_files(folder: str, name: str) -> str:
+    """A file pattern matching a table's files as they arrive in ``folder`` (for streaming reads)."""
+    return f"{folder.rstrip('/')}/{name}*.parquet"
+
+
 def load_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read one table from ``folder`` with its declared schema."""
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
