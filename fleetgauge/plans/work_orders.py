@@ -19,7 +19,10 @@ from fleetgauge.operators.repairs import (UNIT, labor_hours, labor_line_cost, la
 from fleetgauge.plans import defaults as D
 from fleetgauge.sources import FleetTables
 
-ZERO6 = F.lit(0).cast("decimal(38,6)")
+
+
+def _zero():
+    return F.lit(0).cast("decimal(38,6)")
 
 
 def _ts(value):
@@ -46,8 +49,8 @@ def work_order_costs(t: FleetTables, start, end) -> DataFrame:
     rows = (orders.select("work_order_id", "entity_id")
             .join(parts, "work_order_id", "left").join(labor, "work_order_id", "left")
             .join(_unit_names(t), "entity_id", "left"))
-    parts_cost = F.coalesce(F.col("parts_cost"), ZERO6).cast("decimal(38,6)")
-    labor_cost = F.coalesce(F.col("labor_cost"), ZERO6).cast("decimal(38,6)")
+    parts_cost = F.coalesce(F.col("parts_cost"), _zero()).cast("decimal(38,6)")
+    labor_cost = F.coalesce(F.col("labor_cost"), _zero()).cast("decimal(38,6)")
     return (rows.select("work_order_id", "entity_name", parts_cost.alias("parts_cost"),
                         labor_cost.alias("labor_cost"),
                         (parts_cost + labor_cost).cast("decimal(38,6)").alias("total_cost"))
@@ -245,9 +248,9 @@ def unit_cost_of_ownership(t: FleetTables, start, end) -> DataFrame:
                 .agg(F.sum("parts_cost").alias("parts_cost"), F.sum("labor_cost").alias("labor_cost")))
     rows = (t.equipment.select("equipment_id", "equipment_uid")
             .join(fuel, "equipment_uid", "left").join(per_unit, "equipment_id", "left"))
-    fuel_c = F.coalesce(F.col("fuel_cost"), ZERO6).cast("decimal(38,6)")
-    parts_c = F.coalesce(F.col("parts_cost"), ZERO6).cast("decimal(38,6)")
-    labor_c = F.coalesce(F.col("labor_cost"), ZERO6).cast("decimal(38,6)")
+    fuel_c = F.coalesce(F.col("fuel_cost"), _zero()).cast("decimal(38,6)")
+    parts_c = F.coalesce(F.col("parts_cost"), _zero()).cast("decimal(38,6)")
+    labor_c = F.coalesce(F.col("labor_cost"), _zero()).cast("decimal(38,6)")
     return (rows.select("equipment_id", fuel_c.alias("fuel_cost"), parts_c.alias("parts_cost"),
                         labor_c.alias("labor_cost"),
                         (fuel_c + parts_c + labor_c).cast("decimal(38,6)").alias("total_cost"))
@@ -265,7 +268,7 @@ def top_units_by_repair_cost(t: FleetTables, start, end, k: int = 20) -> DataFra
               .select("work_order_id", "entity_id"))
     parts, labor = _repair_costs(t, orders)
     per_order = (orders.join(parts, "work_order_id", "left").join(labor, "work_order_id", "left")
-                 .withColumn("cost", F.coalesce("parts_cost", ZERO6) + F.coalesce("labor_cost", ZERO6)))
+                 .withColumn("cost", F.coalesce("parts_cost", _zero()) + F.coalesce("labor_cost", _zero())))
     per_unit = (per_order.groupBy(F.col("entity_id").alias("equipment_id"))
                 .agg(F.count(F.lit(1)).alias("orders"),
                      F.sum("cost").cast("decimal(38,6)").alias("repair_cost")))

@@ -17,30 +17,38 @@ from fleetgauge.functions import month_start
 from fleetgauge.sinks.tables import commit, current_version, merge_by_key, read_current
 from fleetgauge.sources.tables import SCHEMAS
 
-TRANSFER_RULES = [
-    ("missing transfer_id", F.col("transfer_id").isNull()),
-    ("missing transfer_date", F.col("transfer_date").isNull()),
-    ("missing destination_container_id", F.col("destination_container_id").isNull()),
-    ("missing quantity", F.col("quantity").isNull()),
-    ("unknown transfer_type", F.col("transfer_type").isNull() | ~F.col("transfer_type").between(0, 4)),
-    ("modified before transfer", F.col("modified_at") < F.col("transfer_date")),
-]
-
-UNIT_LOG_RULES = [
-    ("unknown entry_kind", F.col("entry_kind").isNull() | ~F.col("entry_kind").isin("METER", "HOURS", "TASK")),
-    ("bad meter reading", (F.col("entry_kind") == "METER") & (F.col("reading").isNull() | (F.col("reading") < 0))),
-    ("bad hours", (F.col("entry_kind") == "HOURS")
-     & (F.col("hours").isNull() | (F.col("hours") < 0) | (F.col("hours") > 24))),
-    ("missing task_name", (F.col("entry_kind") == "TASK") & F.col("task_name").isNull()),
-]
-
-_ZERO = F.lit(0)
-LABOR_RULES = [
-    ("negative hours", (F.col("regular_hours") < 0) | (F.col("overtime_hours") < 0)
-     | (F.col("double_time_hours") < 0)),
-    ("over 24 hours", (F.coalesce("regular_hours", _ZERO) + F.coalesce("overtime_hours", _ZERO)
-                       + F.coalesce("double_time_hours", _ZERO)) > 24),
-]
+def transfer_rules() -> list[tuple[str, Column]]:
+    """Rules a raw transfer row must pass, in the order they are checked."""
+    return [
+        ("missing transfer_id", F.col("transfer_id").isNull()),
+        ("missing transfer_date", F.col("transfer_date").isNull()),
+        ("missing destination_container_id", F.col("destination_container_id").isNull()),
+        ("missing quantity", F.col("quantity").isNull()),
+        ("unknown transfer_type", F.col("transfer_type").isNull() | ~F.col("transfer_type").between(0, 4)),
+        ("modified before transfer", F.col("modified_at") < F.col("transfer_date")),
+    ]
+
+
+def unit_log_rules() -> list[tuple[str, Column]]:
+    """Rules a unit-log entry must pass: a known kind with its kind's field present."""
+    return [
+        ("unknown entry_kind", F.col("entry_kind").isNull() | ~F.col("entry_kind").isin("METER", "HOURS", "TASK")),
+        ("bad meter reading", (F.col("entry_kind") == "METER") & (F.col("reading").isNull() | (F.col("reading") < 0))),
+        ("bad hours", (F.col("entry_kind") == "HOURS")
+         & (F.col("hours").isNull() | (F.col("hours") < 0) | (F.col("hours") > 24))),
+        ("missing task_name", (F.col("entry_kind") == "TASK") & F.col("task_name").isNull()),
+    ]
+
+
+def labor_rules() -> list[tuple[str, Column]]:
+    """Rules a time-card line must pass: no negative hours and at most 24 in total."""
+    zero = F.lit(0)
+    return [
+        ("negative hours", (F.col("regular_hours") < 0) | (F.col("overtime_hours") < 0)
+         | (F.col("double_time_hours") < 0)),
+        ("over 24 hours", (F.coalesce("regular_hours", zero) + F.coalesce("overtime_hours", zero)
+                       + F.coalesce("double_time_hours", zero)) > 24),
+    ]
 
 
 def first_failed_rule(rules: Sequence[tuple[str, Column]]) -> Column:
@@ -77,7 +85,7 @@ def drop_repeats(df: DataFrame, id_col: str) -> DataFrame:
 
 def clean_fuel_transfers(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Validated, resend-free transfer versions (with ``transfer_month``) and the quarantine."""
-    good, bad = split_valid(raw, TRANSFER_RULES)
+    good, bad = split_valid(raw, transfer_rules())
     return good.distinct().withColumn("transfer_month", month_start("transfer_date")), bad
 
 
@@ -91,7 +99,7 @@ def ingest_fuel_transfers(spark: SparkSession, source: str, target: str) -> Data
 
 def clean_unit_log(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Valid unit-log entries without telemetry repeats (with ``log_date``) and the quarantine."""
-    good, bad = split_valid(raw, UNIT_LOG_RULES)
+    good, bad = split_valid(raw, unit_log_rules())
     return drop_repeats(good, "entry_id").withColumn("log_date", F.to_date("logged_at")), bad
 
 
@@ -104,7 +112,7 @@ def ingest_unit_log(spark: SparkSession, source: str, target: str) -> DataFrame:
 
 def clean_labor_entries(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Possible time-card lines without double submissions, and the quarantine."""
-    good, bad = split_valid(raw, LABOR_RULES)
+    good, bad = split_valid(raw, labor_rules())
     return drop_repeats(good, "entry_id"), bad
 
 

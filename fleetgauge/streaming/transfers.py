@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from fleetgauge.operators.fuel import fuel_rules, rule_exceptions
 from fleetgauge.sinks.tables import commit, merge_by_key, read_current
-from fleetgauge.sources.ingest import TRANSFER_RULES, split_valid
+from fleetgauge.sources.ingest import split_valid, transfer_rules
 from fleetgauge.sources.tables import SCHEMAS
 
 STATE_COLUMNS = ["transfer_id", "modified_at", "transfer_date", "transfer_type", "fluid_code",
@@ -49,7 +49,7 @@ def stream_transfer_upserts(spark: SparkSession, source: str, target: str, check
     Returns the current-state table once every available file is processed.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
-        good, bad = split_valid(batch, TRANSFER_RULES)
+        good, bad = split_valid(batch, transfer_rules())
         bad.write.mode("overwrite").parquet(f"{target}/quarantine/batch={batch_id}")
         upsert_transfers(spark, good, f"{target}/state", version=batch_id + 1)
 
@@ -111,7 +111,7 @@ def stream_hourly_flow(spark: SparkSession, source: str, target: str, checkpoint
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
         version = batch_id + 1
-        good, _ = split_valid(batch, TRANSFER_RULES)
+        good, _ = split_valid(batch, transfer_rules())
         good = good.select(*STATE_COLUMNS)
         before = read_current(spark, f"{target}/state", good.schema, before=version)
         replaced = (before.join(good.select("transfer_id").distinct(), "transfer_id", "left_semi")
