@@ -173,8 +173,8 @@ def duplicate_fuel_transfers(t: FleetTables, minutes: int = 10) -> DataFrame:
     """Pairs of different transfers into the same tank, same quantity, at most ``minutes`` apart.
 
     A band join: transfers are put in time buckets ``minutes`` wide, and each
-    meets only those of its own and the next bucket with the same tank and
-    quantity, so a busy tank never expands into all of its pairs.
+    meets only those of its own and the two neighbouring buckets with the same
+    tank and quantity, so a busy tank never expands into all of its pairs.
     """
     width = int(minutes) * 60_000_000
     rows = (t.transfers.select("transfer_id", "destination_container_id", "quantity", "transfer_date")
@@ -184,7 +184,8 @@ def duplicate_fuel_transfers(t: FleetTables, minutes: int = 10) -> DataFrame:
                     F.col("_micros").alias("_ma"), "_bucket")
     b = rows.select(F.col("transfer_id").alias("transfer_id_b"), "destination_container_id", "quantity",
                     F.col("_micros").alias("_mb"),
-                    F.explode(F.array(F.col("_bucket"), F.col("_bucket") - 1)).alias("_bucket"))
+                    F.explode(F.array(F.col("_bucket") - 1, F.col("_bucket"), F.col("_bucket") + 1))
+                    .alias("_bucket"))
     apart = F.abs(F.col("_ma") - F.col("_mb"))
     return (a.join(b, ["destination_container_id", "quantity", "_bucket"])
             .filter((F.col("transfer_id_a") < F.col("transfer_id_b")) & (apart <= width))
