@@ -32,16 +32,21 @@ def _position(df: DataFrame, col: str) -> Column:
     return c.cast("double")
 
 
-def with_buckets(df: DataFrame, keys: Sequence[str], lead: str,
-                 hot_key_rows: int = HOT_KEY_ROWS) -> tuple[DataFrame, bool]:
+def with_buckets(df: DataFrame, keys: Sequence[str], lead: str, hot_key_rows: int = HOT_KEY_ROWS,
+                 key_sizes: DataFrame | None = None, rows_bound: int | None = None) -> tuple[DataFrame, bool]:
     """Add ``_bucket``: 0 for ordinary keys, a value range of ``lead`` for hot keys.
 
     Buckets are monotone in ``lead`` (equal values share a bucket; NULLs get
     -1 and sort first). Runs one small aggregation to size the keys. Returns
-    the rows and whether any key was split.
+    the rows and whether any key was split. ``key_sizes`` (``keys`` plus
+    ``_rows``) may give upper bounds of the key sizes from a cheaper source;
+    ``rows_bound``, an upper bound of the row count, skips sizing when no key
+    could be hot.
     """
     keys = list(keys)
-    stats = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
+    if rows_bound is not None and rows_bound <= hot_key_rows:
+        return df.withColumn("_bucket", F.lit(0)), False
+    stats = key_sizes if key_sizes is not None else df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
     sizes = stats.agg(F.sum("_rows").alias("total"), F.max("_rows").alias("largest")).first()
     total, largest = (sizes["total"] or 0), (sizes["largest"] or 0)
     threshold = max(hot_key_rows, math.ceil(total / MAX_HOT_KEYS))
@@ -63,7 +68,8 @@ def with_buckets(df: DataFrame, keys: Sequence[str], lead: str,
 
 def sequence_scan(df: DataFrame, keys: Sequence[str], order: Sequence[str],
                   lag_cols: Sequence[str] = (), sum_cols: Sequence[str] = (),
-                  hot_key_rows: int = HOT_KEY_ROWS) -> DataFrame:
+                  hot_key_rows: int = HOT_KEY_ROWS, key_sizes: DataFrame | None = None,
+                  rows_bound: int | None = None) -> DataFrame:
     """Per key, in ``order`` (ascending, NULLs first), add the previous row's values and running sums.
 
     For each ``c`` in ``lag_cols`` adds ``previous_<c>`` (NULL on a key's first
@@ -73,7 +79,7 @@ def sequence_scan(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     """
     keys, order = list(keys), list(order)
     lag_cols, sum_cols = list(lag_cols), list(sum_cols)
-    rows, split = with_buckets(df, keys, order[0], hot_key_rows)
+    rows, split = with_buckets(df, keys, order[0], hot_key_rows, key_sizes, rows_bound)
     sort = [F.col(c).asc_nulls_first() for c in order]
     if not split:
         w = Window.partitionBy(*keys).orderBy(*sort)
