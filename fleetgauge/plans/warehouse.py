@@ -9,9 +9,19 @@ from fleetgauge.functions import decimal_text, month_start, norm_text, whole_uni
 from fleetgauge.operators.parts import parcel_checks
 from fleetgauge.sources import FleetTables
 
+# Transaction types of the warehouse log: a load scan and a small-parcel scan.
 LOAD_SCAN = "322"
 PARCEL_SCAN = "341"
 
+# Small-parcel (SP) verdict texts of the eligibility report, for a girth limit
+# of 129 inches, a weight limit of 150 pounds and freight class 1.
+GIRTH_PASS = 'Under 129", can ship SP'
+GIRTH_FAIL = 'Over 129", cannot ship SP'
+WEIGHT_FAIL = "Over 150lbs cannot ship SP"
+WEIGHT_PASS = "Under 150lbs can ship SP"
+CLASS_PASS = "Product setup as SP"
+CLASS_FAIL = "Product not setup SP"
+
 
 def _same_warehouse(col: str, warehouse: str):
     return norm_text(col) == F.lit(warehouse.rstrip().upper())
@@ -64,13 +74,10 @@ def small_parcel_eligibility(t: FleetTables, warehouse: str, load_number: str,
     girth_text = F.concat(F.coalesce(decimal_text("girth"), F.lit("")), F.lit('"'))
     return checked.select(
         "item_number", "length", "width", "height", girth_text.alias("girth_text"),
-        F.when(F.col("girth_ok"), 'Under 129", can ship SP').otherwise('Over 129", cannot ship SP')
-        .alias("girth_verdict"),
+        F.when(F.col("girth_ok"), GIRTH_PASS).otherwise(GIRTH_FAIL).alias("girth_verdict"),
         "unit_weight",
-        F.when(F.col("weight_ok"), "Under 150lbs can ship SP").otherwise("Over 150lbs cannot ship SP")
-        .alias("weight_verdict"),
-        F.when(F.col("class_ok"), "Product setup as SP").otherwise("Product not setup SP")
-        .alias("freight_class_verdict"))
+        F.when(F.col("weight_ok"), WEIGHT_PASS).otherwise(WEIGHT_FAIL).alias("weight_verdict"),
+        F.when(F.col("class_ok"), CLASS_PASS).otherwise(CLASS_FAIL).alias("freight_class_verdict"))
 
 
 def item_parcel_checks(t: FleetTables, max_girth=129, weight_limit=150, parcel_class=1) -> DataFrame:
