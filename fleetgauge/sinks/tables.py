@@ -1,21 +1,38 @@
-"""Versioned Parquet tables with key-based merges.
-
-Plain Parquet has no in-place update, so a table that is merged into is kept as
-a series of immutable snapshots ``<table>/v=<n>``; a merge reads the newest
-snapshot, combines it with the incoming rows and writes snapshot ``n + 1``. A
-snapshot is never overwritten while it is being read, a failed merge leaves the
-previous snapshot current, and writing the same version again (a replayed
-streaming batch) replaces it with identical content.
+"""Versioned, hash-bucketed Parquet tables with key-based merges.
+
+Plain Parquet has no in-place update, so a table that is merged into is kept
+as immutable snapshots ``<table>/v=<n>/_bucket=<b>``. Rows are spread over a
+fixed number of buckets by a hash of the table's key, and a merge rewrites only
+the buckets its incoming rows fall into: it reads those buckets' newest
+snapshots, combines them with the incoming rows and writes them as version
+``n``. A small manifest (``<table>/_versions``: version, bucket, rows) records
+which version holds each bucket, so a merge costs the size of the buckets it
+touches, not the size of the table.
+
+A snapshot is never overwritten while it is read, a failed merge leaves the
+previous versions current, and writing the same version again (a streaming
+batch replayed after a restart) rewrites it with identical content.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+# Default buckets per table: the unit of rewriting. A batch touching few keys
+# rewrites few buckets; the manifest holds at most this many live entries. A
+# table keeps its bucket count for life; large tables choose more buckets so
+# that one bucket stays a modest share of the table.
+BUCKETS = 64
+
+
+def bucket_of(keys: Sequence[str], buckets: int = BUCKETS) -> Column:
+    """The bucket of a row: a hash of its key columns modulo ``buckets``."""
+    return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
+
 
 def keep_one_per_key(df: DataFrame, keys: Sequence[str], order: Sequence, newest: bool = True) -> DataFrame:
     """One row per key: the greatest (``newest``) or smallest row by ``order``.
@@ -28,56 +45,117 @@ def keep_one_per_key(df: DataFrame, keys: Sequence[str], order: Sequence, newest
     return df.withColumn("_rank", F.row_number().over(w)).filter(F.col("_rank") == 1).drop("_rank")
 
 
-def _versions(spark: SparkSession, table_dir: str) -> DataFrame | None:
+def _manifest(spark: SparkSession, table_dir: str) -> DataFrame | None:
     try:
         return spark.read.parquet(f"{table_dir}/_versions")
     except AnalysisException:
         return None
 
 
-def current_version(spark: SparkSession, table_dir: str, before: int | None = None) -> int:
-    """The newest committed snapshot number (0 when the table is empty)."""
-    versions = _versions(spark, table_dir)
-    if versions is None:
+def current_version(spark: SparkSession, table_dir: str) -> int:
+    """The newest committed version number (0 when the table is empty)."""
+    manifest = _manifest(spark, table_dir)
+    if manifest is None:
         return 0
-    if before is not None:
-        versions = versions.filter(F.col("version") < before)
-    row = versions.agg(F.max("version").alias("v")).first()
-    return int(row["v"] or 0)
+    return int(manifest.agg(F.max("version").alias("v")).first()["v"] or 0)
 
 
-def read_current(spark: SparkSession, table_dir: str, schema=None, before: int | None = None) -> DataFrame | None:
-    """The newest snapshot of a versioned table, or None when it has none."""
-    version = current_version(spark, table_dir, before)
-    if version == 0:
+def live_buckets(spark: SparkSession, table_dir: str, before: int | None = None) -> dict[int, tuple[int, int]]:
+    """bucket -> (version, rows) of the newest snapshot of each bucket, below ``before`` if given.
+
+    At most ``BUCKETS`` entries, so collecting them is bounded.
+    """
+    manifest = _manifest(spark, table_dir)
+    if manifest is None:
+        return {}
+    if before is not None:
+        manifest = manifest.filter(F.col("version") < before)
+    w = Window.partitionBy("bucket").orderBy(F.col("version").desc())
+    rows = (manifest.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") == 1)
+            .select("bucket", "version", "rows").collect())
+    return {r["bucket"]: (r["version"], r["rows"]) for r in rows}
+
+
+def read_buckets(spark: SparkSession, table_dir: str, schema=None, buckets: Sequence[int] | None = None,
+                 before: int | None = None) -> DataFrame | None:
+    """The newest rows of the given buckets (all buckets by default), or None when there are none."""
+    live = live_buckets(spark, table_dir, before)
+    wanted = live if buckets is None else {b: live[b] for b in buckets if b in live}
+    paths = [f"{table_dir}/v={v}/_bucket={b}" for b, (v, n) in sorted(wanted.items()) if n > 0]
+    if not paths:
         return None
     reader = spark.read.schema(schema) if schema is not None else spark.read
-    return reader.parquet(f"{table_dir}/v={version}")
+    return reader.parquet(*paths)
+
+
+def read_current(spark: SparkSession, table_dir: str, schema=None, before: int | None = None) -> DataFrame | None:
+    """The whole table as of its newest version (below ``before`` if given)."""
+    return read_buckets(spark, table_dir, schema, None, before)
+
+
+def write_buckets(spark: SparkSession, table_dir: str, rows: DataFrame, version: int,
+                  touched: Sequence[int]) -> None:
+    """Write ``rows`` (with a ``_bucket`` column) as version ``version`` of the ``touched`` buckets.
+
+    Buckets in ``touched`` that receive no rows are recorded as empty, which
+    hides their older snapshots.
+    """
+    rows.write.mode("overwrite").partitionBy("_bucket").parquet(f"{table_dir}/v={version}")
+    try:
+        written = spark.read.parquet(f"{table_dir}/v={version}").groupBy("_bucket").count().collect()
+    except AnalysisException:
+        written = []  # no bucket received rows
+    counts = {r["_bucket"]: r["count"] for r in written}
+    entries = [(version, int(b), int(counts.get(b, 0))) for b in sorted(set(touched) | set(counts))]
+    spark.createDataFrame(entries, "version int, bucket int, rows long") \
+        .write.mode("append").parquet(f"{table_dir}/_versions")
 
 
-def commit(spark: SparkSession, table_dir: str, df: DataFrame, version: int) -> DataFrame:
-    """Write ``df`` as snapshot ``version`` and record it; returns the written snapshot."""
-    path = f"{table_dir}/v={version}"
-    df.write.mode("overwrite").parquet(path)
-    spark.createDataFrame([(version,)], "version int").write.mode("append").parquet(f"{table_dir}/_versions")
-    return spark.read.parquet(path)
+def merge_buckets(spark: SparkSession, table_dir: str, batch: DataFrame, keys: Sequence[str],
+                  combine: Callable[[DataFrame | None, DataFrame], DataFrame], schema=None,
+                  version: int | None = None, buckets: int = BUCKETS) -> int:
+    """Merge ``batch`` into the buckets it touches with ``combine(base, batch)``; returns the version.
+
+    ``base`` holds the current rows of the touched buckets (None if empty),
+    read with ``schema`` (the stored rows' schema, by default the batch's).
+    ``combine`` returns the new rows of those buckets, keyed by ``keys``.
+    """
+    if version is None:
+        version = current_version(spark, table_dir) + 1
+    tagged = batch.withColumn("_bucket", bucket_of(keys, buckets))
+    touched = [r["_bucket"] for r in tagged.select("_bucket").distinct().collect()]
+    if not touched:
+        return version - 1
+    base = read_buckets(spark, table_dir, schema if schema is not None else batch.schema, touched, before=version)
+    merged = combine(base, batch)
+    write_buckets(spark, table_dir, merged.withColumn("_bucket", bucket_of(keys, buckets)), version, touched)
+    return version
 
 
 def merge_by_key(spark: SparkSession, table_dir: str, batch: DataFrame, keys: Sequence[str],
-                 order: Sequence, newest: bool = True, version: int | None = None) -> DataFrame:
+                 order: Sequence, newest: bool = True, version: int | None = None,
+                 buckets: int = BUCKETS) -> DataFrame:
     """Merge ``batch`` into a versioned table, keeping one row per key by ``order``.
 
     With ``newest`` the row with the greatest ``order`` wins (an upsert of the
     latest version); otherwise the smallest wins (first occurrence). The result
     does not depend on how rows are split into batches or in which order they
     arrive, and merging a batch twice changes nothing. ``version`` fixes the
-    snapshot number (a streaming batch uses its batch id, so a replay after a
+    version number (a streaming batch uses its batch id, so a replay after a
     restart rewrites the same snapshot); by default it is the next number.
+    Returns the whole table after the merge.
     """
-    base = read_current(spark, table_dir, batch.schema,
-                        before=version if version is not None else None)
-    combined = batch if base is None else base.unionByName(batch)
-    merged = keep_one_per_key(combined, keys, order, newest)
-    if version is None:
-        version = current_version(spark, table_dir) + 1
-    return commit(spark, table_dir, merged, version)
+    def combine(base, rows):
+        both = rows if base is None else base.unionByName(rows)
+        return keep_one_per_key(both, keys, order, newest)
+
+    merged = merge_buckets(spark, table_dir, batch, keys, combine, version=version, buckets=buckets)
+    return read_current(spark, table_dir, batch.schema, before=merged + 1)
+
+
+def commit(spark: SparkSession, table_dir: str, df: DataFrame, version: int, keys: Sequence[str],
+           buckets: int = BUCKETS) -> DataFrame:
+    """Write ``df`` as the whole table at version ``version`` (every bucket replaced)."""
+    write_buckets(spark, table_dir, df.withColumn("_bucket", bucket_of(keys, buckets)), version,
+                  list(range(buckets)))
+    return read_current(spark, table_dir, df.schema, before=version + 1)

@@ -212,4 +212,6 @@ def ingest_equipment_snapshot(spark: SparkSession, source: str, target: str, sna
     """Merge the equipment snapshot at ``source`` into the history table at ``target``."""
     history = read_current(spark, target)
     merged = merge_equipment_snapshot(history, read_raw(spark, source, "equipment"), snapshot_date)
-    return commit(spark, target, merged, current_version(spark, target) + 1)
+    # The unit dimension is small and rewritten whole on each snapshot: few buckets.
+    return commit(spark, target, merged, current_version(spark, target) + 1, ["equipment_id", "valid_from"],
+                  buckets=4)

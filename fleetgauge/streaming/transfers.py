@@ -10,11 +10,12 @@ once.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetgauge.operators.fuel import fuel_rules, rule_exceptions
-from fleetgauge.sinks.tables import commit, merge_by_key, read_current
+from fleetgauge.sinks.tables import (bucket_of, keep_one_per_key, merge_buckets, merge_by_key, read_buckets,
+                                     read_current, write_buckets)
 from fleetgauge.sources.ingest import split_valid, transfer_rules
 from fleetgauge.sources.tables import SCHEMAS
 
@@ -79,53 +80,82 @@ def stream_exception_alerts(spark: SparkSession, source: str, containers: DataFr
 
 def hourly_flow(state: DataFrame) -> DataFrame:
     """Outflow and inflow per container and hour over current transfer versions."""
+    zero = F.lit(0).cast("decimal(38,2)")
+    return (_flow_deltas(state, 1)
+            .groupBy("container_id", "hour")
+            .agg(F.coalesce(F.sum("d_out").cast("decimal(38,2)"), zero).alias("outflow"),
+                 F.coalesce(F.sum("d_in").cast("decimal(38,2)"), zero).alias("inflow")))
+
+
+def _flow_deltas(rows: DataFrame, sign) -> DataFrame:
+    """Each transfer's contribution to its two (container, hour) cells, times ``sign``.
+
+    ``d_out``/``d_in`` carry quantities and ``n_out``/``n_in`` transfer counts,
+    so that a cell can be removed when no transfer touches it any more.
+    """
+    sign = sign if isinstance(sign, Column) else F.lit(sign)
+    hour = F.date_trunc("hour", "transfer_date").cast("timestamp_ntz")
     legs = F.array(
         F.struct(F.col("source_container_id").alias("container_id"), F.lit(True).alias("out")),
         F.struct(F.col("destination_container_id").alias("container_id"), F.lit(False).alias("out")))
-    zero = F.lit(0).cast("decimal(38,2)")
-    return (state.select(F.date_trunc("hour", "transfer_date").cast("timestamp_ntz").alias("hour"), "quantity",
-                         F.explode(legs).alias("leg"))
+    q = F.col("quantity") * sign
+    return (rows.select(hour.alias("hour"), q.alias("q"), sign.alias("s"), F.explode(legs).alias("leg"))
             .filter(F.col("leg.container_id").isNotNull())
-            .groupBy(F.col("leg.container_id").alias("container_id"), "hour")
-            .agg(F.coalesce(F.sum(F.when(F.col("leg.out"), F.col("quantity"))).cast("decimal(38,2)"), zero)
-                 .alias("outflow"),
-                 F.coalesce(F.sum(F.when(~F.col("leg.out"), F.col("quantity"))).cast("decimal(38,2)"), zero)
-                 .alias("inflow")))
+            .select(F.col("leg.container_id").alias("container_id"), "hour",
+                    F.when(F.col("leg.out"), F.col("q")).alias("d_out"),
+                    F.when(~F.col("leg.out"), F.col("q")).alias("d_in"),
+                    F.when(F.col("leg.out"), F.col("s")).otherwise(0).alias("n_out"),
+                    F.when(~F.col("leg.out"), F.col("s")).otherwise(0).alias("n_in")))
+
 
+FLOW_SCHEMA = ("container_id string, hour timestamp_ntz, outflow decimal(38,2), inflow decimal(38,2), "
+               "n_out bigint, n_in bigint")
 
-def _touched(rows: DataFrame) -> DataFrame:
-    hour = F.date_trunc("hour", "transfer_date").cast("timestamp_ntz").alias("hour")
-    return (rows.select(F.col("source_container_id").alias("container_id"), hour)
-            .unionByName(rows.select(F.col("destination_container_id").alias("container_id"), hour))
-            .filter(F.col("container_id").isNotNull()).distinct())
+
+def _apply_flow_deltas(base: DataFrame | None, deltas: DataFrame) -> DataFrame:
+    """Add per-cell deltas to the stored cells; drop cells no transfer touches any more."""
+    zero = F.lit(0).cast("decimal(38,2)")
+    summed = (deltas.groupBy("container_id", "hour")
+              .agg(F.coalesce(F.sum("d_out"), zero).alias("outflow"), F.coalesce(F.sum("d_in"), zero).alias("inflow"),
+                   F.sum("n_out").cast("bigint").alias("n_out"), F.sum("n_in").cast("bigint").alias("n_in")))
+    both = summed if base is None else base.unionByName(summed)
+    return (both.groupBy("container_id", "hour")
+            .agg(F.sum("outflow").cast("decimal(38,2)").alias("outflow"),
+                 F.sum("inflow").cast("decimal(38,2)").alias("inflow"),
+                 F.sum("n_out").cast("bigint").alias("n_out"), F.sum("n_in").cast("bigint").alias("n_in"))
+            .filter(F.col("n_out") + F.col("n_in") > 0))
 
 
 def stream_hourly_flow(spark: SparkSession, source: str, target: str, checkpoint: str,
                        max_files_per_trigger: int | None = None) -> DataFrame:
     """Maintain hourly inflow and outflow per container from the latest version of each transfer.
 
-    Each batch upserts the current-state table, then recomputes only the
-    (container, hour) cells touched by the batch's new versions or by the
-    versions they replace; other cells of the flow table are carried over.
-    Late versions, however late, correct their cells.
+    Each batch upserts the current-state table (rewriting only the buckets of
+    its transfer ids) and turns the change into per-cell deltas: the winning
+    version of each touched transfer adds its quantities, the version it
+    replaces subtracts them. The deltas are added to the touched cells of the
+    flow table, so a batch costs its own size, however late its versions are.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
         version = batch_id + 1
         good, _ = split_valid(batch, transfer_rules())
         good = good.select(*STATE_COLUMNS)
-        before = read_current(spark, f"{target}/state", good.schema, before=version)
-        replaced = (before.join(good.select("transfer_id").distinct(), "transfer_id", "left_semi")
-                    if before is not None else None)
-        state = upsert_transfers(spark, good, f"{target}/state", version=version)
-        touched = _touched(good if replaced is None else good.unionByName(replaced))
-        hours = touched.select("hour").distinct()
-        candidates = (state.withColumn("_hour", F.date_trunc("hour", "transfer_date").cast("timestamp_ntz"))
-                      .join(hours.withColumnRenamed("hour", "_hour"), "_hour", "left_semi").drop("_hour"))
-        fresh = hourly_flow(candidates).join(touched, ["container_id", "hour"], "left_semi")
-        old = read_current(spark, f"{target}/flow", before=version)
-        kept = old.join(touched, ["container_id", "hour"], "left_anti") if old is not None else None
-        flow = fresh if kept is None else kept.unionByName(fresh)
-        commit(spark, f"{target}/flow", flow, version)
+        ids = good.select("transfer_id").distinct()
+        tagged = good.withColumn("_bucket", bucket_of(["transfer_id"]))
+        touched = [r["_bucket"] for r in tagged.select("_bucket").distinct().collect()]
+        if not touched:
+            return
+        before = read_buckets(spark, f"{target}/state", good.schema, touched, before=version)
+        merged = keep_one_per_key(good if before is None else before.unionByName(good),
+                                  ["transfer_id"], ["modified_at"], newest=True)
+        write_buckets(spark, f"{target}/state", merged.withColumn("_bucket", bucket_of(["transfer_id"])),
+                      version, touched)
+        after = read_buckets(spark, f"{target}/state", good.schema, touched, before=version + 1)
+        added = _flow_deltas(after.join(ids, "transfer_id", "left_semi"), 1)
+        deltas = added if before is None else \
+            added.unionByName(_flow_deltas(before.join(ids, "transfer_id", "left_semi"), -1))
+        merge_buckets(spark, f"{target}/flow", deltas, ["container_id", "hour"], _apply_flow_deltas,
+                      schema=FLOW_SCHEMA, version=version)
 
     _run(transfer_stream(spark, source, max_files_per_trigger).writeStream.foreachBatch(handle), checkpoint)
-    return read_current(spark, f"{target}/flow")
+    return read_current(spark, f"{target}/flow", FLOW_SCHEMA).select("container_id", "hour", "outflow", "inflow")
