@@ -226,52 +226,60 @@ def fueler_daily_activity(t: FleetTables) -> DataFrame:
                  F.min("transfer_date").alias("first_at"), F.max("transfer_date").alias("last_at")))
 
 
-def _orphans(name: str, refs: DataFrame, targets: DataFrame) -> DataFrame:
-    """(relation, references, orphans) for a column ``ref`` against target keys ``ref``."""
-    matched = targets.select("ref").distinct().withColumn("_hit", F.lit(True))
-    return (refs.filter(F.col("ref").isNotNull()).join(matched, "ref", "left")
-            .agg(F.count(F.lit(1)).alias("references"), F.count(F.when(F.col("_hit").isNull(), 1))
-                 .alias("orphans"))
-            .select(F.lit(name).alias("relation"), "references", "orphans"))
-
-
 def orphan_references(t: FleetTables) -> DataFrame:
-    """Per relation between fleet tables, how many references point to nothing."""
+    """Per relation between fleet tables, how many references point to nothing.
+
+    All relations run as one plan: references are tagged with their relation
+    and pre-aggregated to one row per (relation, value) before the single
+    join with the likewise tagged target keys, so a value referenced by a
+    third of all rows still travels as one row.
+    """
     eq, tanks, sites = t.equipment, t.fuel_containers, t.sites
     transfers = t.transfers
-    kinds = {0: eq.select(F.col("equipment_id").alias("id")),
-             1: sites.filter(F.col("site_kind") == "JOB").select(F.col("site_id").alias("id")),
-             2: sites.filter(F.col("site_kind") == "SHOP").select(F.col("site_id").alias("id"))}
-    entity_targets = None
-    for kind, ids in kinds.items():
-        part = ids.select(F.struct(F.lit(kind).alias("t"), F.col("id").alias("i")).alias("ref"))
-        entity_targets = part if entity_targets is None else entity_targets.unionByName(part)
-    order_refs = t.work_orders.select(F.when(F.col("entity_id").isNotNull(), F.struct(
-        F.col("entity_type").alias("t"), F.col("entity_id").alias("i"))).alias("ref"))
-    parts = [
-        _orphans("field_entity", t.equipment_fields.select(F.col("entity_id").alias("ref")),
-                 eq.select(F.col("equipment_id").alias("ref"))),
-        _orphans("tank_owner", tanks.select(F.col("equipment_uid").alias("ref")),
-                 eq.select(F.col("equipment_uid").alias("ref"))),
-        _orphans("transfer_destination", transfers.select(F.col("destination_container_id").alias("ref")),
-                 tanks.select(F.col("container_id").alias("ref"))),
-        _orphans("transfer_source", transfers.select(F.col("source_container_id").alias("ref")),
-                 tanks.select(F.col("container_id").alias("ref"))),
-        _orphans("transfer_site", transfers.select(F.col("location_id").alias("ref")),
-                 sites.select(F.col("site_id").alias("ref"))),
-        _orphans("log_unit", t.unit_log.select(F.col("equipment_id").alias("ref")),
-                 eq.select(F.col("equipment_id").alias("ref"))),
-        _orphans("order_entity", order_refs, entity_targets),
-        _orphans("labor_order", t.labor_entries.select(F.col("work_order_id").alias("ref")),
-                 t.work_orders.select(F.col("work_order_id").alias("ref"))),
-        _orphans("issue_order",
-                 t.part_issues.filter(F.col("work_order_id") > 0).select(F.col("work_order_id").alias("ref")),
-                 t.work_orders.select(F.col("work_order_id").alias("ref"))),
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+
+    def tagged(df, relation, col):
+        return df.select(F.lit(relation).alias("relation"), F.col(col).cast("string").alias("ref"))
+
+    order_ref = F.concat_ws(":", F.col("entity_type").cast("string"), F.col("entity_id").cast("string"))
+    transfer_refs = transfers.select(F.explode(F.array(
+        F.struct(F.lit("transfer_destination").alias("relation"), F.col("destination_container_id").alias("ref")),
+        F.struct(F.lit("transfer_source").alias("relation"), F.col("source_container_id").alias("ref")),
+        F.struct(F.lit("transfer_site").alias("relation"), F.col("location_id").cast("string").alias("ref")))
+    ).alias("r")).select("r.relation", "r.ref")
+    refs = (tagged(t.equipment_fields, "field_entity", "entity_id")
+            .unionByName(tagged(tanks, "tank_owner", "equipment_uid"))
+            .unionByName(transfer_refs)
+            .unionByName(tagged(t.unit_log, "log_unit", "equipment_id"))
+            .unionByName(t.work_orders.filter(F.col("entity_id").isNotNull())
+                         .select(F.lit("order_entity").alias("relation"),
+                                 F.when(F.col("entity_type").isNotNull(), order_ref).alias("ref")))
+            .unionByName(tagged(t.labor_entries, "labor_order", "work_order_id"))
+            .unionByName(tagged(t.part_issues.filter(F.col("work_order_id") > 0), "issue_order", "work_order_id")))
+    counted = refs.filter(F.col("ref").isNotNull() | (F.col("relation") == "order_entity")) \
+        .groupBy("relation", "ref").agg(F.count(F.lit(1)).alias("n"))
+    unit_ids, orders = eq.select(F.col("equipment_id").cast("string").alias("ref")), \
+        t.work_orders.select(F.col("work_order_id").cast("string").alias("ref"))
+    targets = (unit_ids.select(F.lit("field_entity").alias("relation"), "ref")
+               .unionByName(eq.select(F.lit("tank_owner").alias("relation"), F.col("equipment_uid").alias("ref")))
+               .unionByName(tanks.select(F.lit("transfer_destination").alias("relation"),
+                                         F.col("container_id").alias("ref")))
+               .unionByName(tanks.select(F.lit("transfer_source").alias("relation"), F.col("container_id").alias("ref")))
+               .unionByName(sites.select(F.lit("transfer_site").alias("relation"),
+                                         F.col("site_id").cast("string").alias("ref")))
+               .unionByName(unit_ids.select(F.lit("log_unit").alias("relation"), "ref"))
+               .unionByName(eq.select(F.lit("order_entity").alias("relation"),
+                                      F.concat(F.lit("0:"), F.col("equipment_id").cast("string")).alias("ref")))
+               .unionByName(sites.filter(F.col("site_kind") == "JOB").select(
+                   F.lit("order_entity").alias("relation"), F.concat(F.lit("1:"), F.col("site_id").cast("string")).alias("ref")))
+               .unionByName(sites.filter(F.col("site_kind") == "SHOP").select(
+                   F.lit("order_entity").alias("relation"), F.concat(F.lit("2:"), F.col("site_id").cast("string")).alias("ref")))
+               .unionByName(orders.select(F.lit("labor_order").alias("relation"), "ref"))
+               .unionByName(orders.select(F.lit("issue_order").alias("relation"), "ref"))
+               .filter(F.col("ref").isNotNull()).distinct().withColumn("_hit", F.lit(True)))
+    return (counted.join(targets, ["relation", "ref"], "left")
+            .groupBy("relation")
+            .agg(F.sum("n").cast("bigint").alias("references"),
+                 F.coalesce(F.sum(F.when(F.col("_hit").isNull(), F.col("n"))), F.lit(0)).cast("bigint").alias("orphans")))
 
 
 def fuel_data_quality_summary(t: FleetTables, late_hours: int = 72) -> DataFrame:
@@ -279,7 +287,12 @@ def fuel_data_quality_summary(t: FleetTables, late_hours: int = 72) -> DataFrame
     raw = t.fuel_transfers.withColumn("month", month_start("transfer_date"))
     per_raw = raw.groupBy("month").agg(F.count(F.lit(1)).alias("rows"),
                                        F.count_distinct("transfer_id").alias("transfers"))
-    distinct_rows = raw.distinct()
+    # Rows equal in (transfer_id, modified_at) are copies of one another, so the
+    # distinct full rows are the distinct rows of this narrow projection: the
+    # wide layer arrays never enter the shuffle.
+    distinct_rows = raw.select("month", "transfer_id", "modified_at", "transfer_date", "quantity",
+                               "meter_reading", "odometer_reading", "meter_reading_status",
+                               "odometer_reading_status").distinct()
     bad = (F.col("meter_reading_status") >= 2) | (F.col("odometer_reading_status") >= 2)
     no_reading = ((F.col("meter_reading").isNull() | (F.col("meter_reading") == 0))
                   & (F.col("odometer_reading").isNull() | (F.col("odometer_reading") == 0)))
