@@ -333,6 +333,48 @@ def unit_site_stays(t: FleetTables) -> DataFrame:
                  F.max("transfer_date").alias("stay_end"), F.count(F.lit(1)).alias("fuellings")))
 
 
+# Pattern of a tank stick note, such as "stick 30 in": the depth in inches.
+STICK_NOTE = r"(?i)stick\s+([0-9]+(?:\.[0-9]+)?)\s*in"
+
+
+def tank_stick_readings(t: FleetTables) -> DataFrame:
+    """Tank stick depths from the unit log beside each supply tank's book balance at that moment.
+
+    A TANK STICK task whose note reads like ``stick 30 in`` measures the
+    supply tanks of the logging unit. The book balance is the running sum of
+    the tank's transfers up to and including the stick time, found by merging
+    the stick events into the tank's ordered transfer sequence (transfers at
+    the same instant count first), so no range join is needed and a busy tank
+    is split like any other ordered scan.
+    """
+    supply = (t.fuel_containers.filter(~F.col("is_burn_tank"))
+              .select("container_id", "equipment_uid"))
+    sticks = (t.unit_log.filter((F.col("entry_kind") == "TASK") & (F.upper(F.trim("task_name")) == "TANK STICK"))
+              .withColumn("stick_inches", F.regexp_extract("notes", STICK_NOTE, 1))
+              .filter(F.col("stick_inches") != "")
+              .join(t.equipment.select("equipment_id", "equipment_uid"), "equipment_id")
+              .join(supply, "equipment_uid")
+              .select("container_id", F.col("logged_at").alias("at"), F.lit(1).alias("kind"),
+                      F.col("entry_id").cast("string").alias("event_id"), F.lit(0).cast("decimal(38,2)").alias("change"),
+                      F.col("stick_inches").cast("decimal(12,2)").alias("stick_inches")))
+    legs = (container_legs(t.transfers).join(supply.select("container_id"), "container_id", "left_semi")
+            .withColumn("signed", F.when(F.col("side") == "in", F.col("quantity")).otherwise(-F.col("quantity")))
+            .groupBy("container_id", "transfer_id", "transfer_date")
+            .agg(F.sum("signed").cast("decimal(38,2)").alias("change"))
+            .select("container_id", F.col("transfer_date").alias("at"), F.lit(0).alias("kind"),
+                    F.col("transfer_id").alias("event_id"), "change",
+                    F.lit(None).cast("decimal(12,2)").alias("stick_inches")))
+    events = legs.unionByName(sticks).withColumn("is_transfer", F.when(F.col("kind") == 0, 1).otherwise(0))
+    sizes = tank_row_bounds(t.fuel_transfers, ("source_container_id", "destination_container_id"))
+    scanned = sequence_scan(events, ["container_id"], ["at", "kind", "event_id"],
+                            sum_cols=["change", "is_transfer"], key_sizes=sizes, rows_bound=2 * t.raw_rows)
+    return (scanned.filter(F.col("kind") == 1)
+            .select("container_id", F.col("event_id").cast("bigint").alias("entry_id"),
+                    F.col("at").alias("logged_at"), "stick_inches",
+                    F.col("running_change").cast("decimal(38,2)").alias("book_balance"),
+                    F.col("running_is_transfer").cast("bigint").alias("transfers_before")))
+
+
 # Jobs over a folder of tables.
 
 def transfer_layer_cost_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -418,3 +460,7 @@ def fuel_data_quality_summary_job(spark: SparkSession, folder: str) -> DataFrame
 
 def unit_site_stays_job(spark: SparkSession, folder: str) -> DataFrame:
     return unit_site_stays(FleetTables(spark, folder))
+
+
+def tank_stick_readings_job(spark: SparkSession, folder: str) -> DataFrame:
+    return tank_stick_readings(FleetTables(spark, folder))
