@@ -18,7 +18,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetgauge.operators.meter import HOT_KEY_ROWS, MAX_BUCKETS, MAX_HOT_KEYS
+from fleetgauge.operators import meter
+from fleetgauge.operators.meter import MAX_BUCKETS, MAX_HOT_KEYS
 
 
 def _position(df: DataFrame, col: str) -> Column:
@@ -32,7 +33,7 @@ def _position(df: DataFrame, col: str) -> Column:
     return c.cast("double")
 
 
-def with_buckets(df: DataFrame, keys: Sequence[str], lead: str, hot_key_rows: int = HOT_KEY_ROWS,
+def with_buckets(df: DataFrame, keys: Sequence[str], lead: str, hot_key_rows: int | None = None,
                  key_sizes: DataFrame | None = None, rows_bound: int | None = None) -> tuple[DataFrame, bool]:
     """Add ``_bucket``: 0 for ordinary keys, a value range of ``lead`` for hot keys.
 
@@ -44,6 +45,7 @@ def with_buckets(df: DataFrame, keys: Sequence[str], lead: str, hot_key_rows: in
     could be hot.
     """
     keys = list(keys)
+    hot_key_rows = meter.HOT_KEY_ROWS if hot_key_rows is None else hot_key_rows
     if rows_bound is not None and rows_bound <= hot_key_rows:
         return df.withColumn("_bucket", F.lit(0)), False
     stats = key_sizes if key_sizes is not None else df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
@@ -68,7 +70,7 @@ def with_buckets(df: DataFrame, keys: Sequence[str], lead: str, hot_key_rows: in
 
 def sequence_scan(df: DataFrame, keys: Sequence[str], order: Sequence[str],
                   lag_cols: Sequence[str] = (), sum_cols: Sequence[str] = (),
-                  hot_key_rows: int = HOT_KEY_ROWS, key_sizes: DataFrame | None = None,
+                  hot_key_rows: int | None = None, key_sizes: DataFrame | None = None,
                   rows_bound: int | None = None) -> DataFrame:
     """Per key, in ``order`` (ascending, NULLs first), add the previous row's values and running sums.
 
