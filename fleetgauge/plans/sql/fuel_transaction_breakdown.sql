@@ -12,7 +12,9 @@ qual AS (
   WHERE transfer_type IN (0, 1) AND upper(rtrim(fluid_code)) IN ('ON-ROAD', 'UNLEADED')
 ),
 code AS (
-  SELECT e.accounting_code FROM qual q JOIN equipment e ON e.equipment_uid = q.equipment_uid
+  SELECT e.accounting_code FROM fuel_transfers r
+  JOIN fuel_containers c ON c.container_id = r.destination_container_id AND c.is_burn_tank
+  JOIN equipment e ON e.equipment_uid = c.equipment_uid
   WHERE NOT e.is_deleted AND e.accounting_code IS NOT NULL
   GROUP BY 1 ORDER BY count(*) DESC, 1 LIMIT 1
 ),

@@ -77,16 +77,27 @@ def _write(df: DataFrame, path: str, partition: str | None = None) -> None:
     writer.parquet(path)
 
 
-def drop_repeats(df: DataFrame, id_col: str) -> DataFrame:
-    """Rows equal in every column but ``id_col`` collapse to the one with the smallest id."""
+def drop_repeats(df: DataFrame, id_col: str, cluster: Sequence[str] = ()) -> DataFrame:
+    """Rows equal in every column but ``id_col`` collapse to the one with the smallest id.
+
+    ``cluster`` (columns other than ``id_col``) range-partitions the rows
+    first; that one shuffle also serves the de-duplication, and it keeps
+    neighbouring values together so that a partitioned write produces few
+    files per task.
+    """
     others = [c for c in df.columns if c != id_col]
+    if cluster:
+        df = df.repartitionByRange(*cluster)
     return df.groupBy(*others).agg(F.min(id_col).alias(id_col)).select(*df.columns)
 
 
 def clean_fuel_transfers(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Validated, resend-free transfer versions (with ``transfer_month``) and the quarantine."""
     good, bad = split_valid(raw, transfer_rules())
-    return good.distinct().withColumn("transfer_month", month_start("transfer_date")), bad
+    # One range shuffle by (date, id) serves the de-duplication and keeps each
+    # month's rows together for the partitioned write.
+    good = good.repartitionByRange("transfer_date", "transfer_id").distinct()
+    return good.withColumn("transfer_month", month_start("transfer_date")), bad
 
 
 def ingest_fuel_transfers(spark: SparkSession, source: str, target: str) -> DataFrame:
@@ -100,7 +111,8 @@ def ingest_fuel_transfers(spark: SparkSession, source: str, target: str) -> Data
 def clean_unit_log(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Valid unit-log entries without telemetry repeats (with ``log_date``) and the quarantine."""
     good, bad = split_valid(raw, unit_log_rules())
-    return drop_repeats(good, "entry_id").withColumn("log_date", F.to_date("logged_at")), bad
+    return (drop_repeats(good, "entry_id", cluster=["logged_at", "equipment_id"])
+            .withColumn("log_date", F.to_date("logged_at")), bad)
 
 
 def ingest_unit_log(spark: SparkSession, source: str, target: str) -> DataFrame:
