@@ -13,7 +13,6 @@ from fleetgauge.plans import defaults as D
 from fleetgauge.plans import equipment, fuel, work_orders
 from fleetgauge.session import run_dir
 from fleetgauge.sinks.export import export_manifest, export_report, run_reports
-from fleetgauge.sinks.tables import merge_by_key
 from fleetgauge.sources import FleetTables
 from fleetgauge.sources import ingest
 from fleetgauge.sources.tables import arriving_files, load_table, table_path
@@ -99,8 +98,7 @@ def report_export_job(spark: SparkSession, folder: str) -> DataFrame:
     base = run_dir(spark, "report_export")
     manifests = []
     for fmt in ("csv", "parquet"):
-        path = f"{base}/miles_driven.{fmt}"
-        rows = export_report(fuel.miles_driven_job(spark, folder), path, fmt)
+        path, rows = export_report(fuel.miles_driven_job(spark, folder), f"{base}/miles_driven.{fmt}", fmt)
         manifests.append(export_manifest(spark, "miles_driven", fmt, path, rows))
     return manifests[0].unionByName(manifests[1])
 

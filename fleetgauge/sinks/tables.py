@@ -1,21 +1,24 @@
 """Versioned, hash-bucketed Parquet tables with key-based merges.
 
 Plain Parquet has no in-place update, so a table that is merged into is kept
-as immutable snapshots ``<table>/v=<n>/_bucket=<b>``. Rows are spread over a
-fixed number of buckets by a hash of the table's key, and a merge rewrites only
-the buckets its incoming rows fall into: it reads those buckets' newest
-snapshots, combines them with the incoming rows and writes them as version
-``n``. A small manifest (``<table>/_versions``: version, bucket, rows) records
-which version holds each bucket, so a merge costs the size of the buckets it
-touches, not the size of the table.
-
-A snapshot is never overwritten while it is read, a failed merge leaves the
-previous versions current, and writing the same version again (a streaming
-batch replayed after a restart) rewrites it with identical content.
+as immutable snapshots ``<table>/v=<n>/attempt=<id>/_bucket=<b>``. Rows are
+spread over a fixed number of buckets by a hash of the table's key, and a merge
+rewrites only the buckets its incoming rows fall into: it reads those buckets'
+newest snapshots, combines them with the incoming rows and writes them as
+version ``n``. A small manifest (``<table>/_versions``: version, bucket, rows,
+attempt) records which snapshot holds each bucket, so a merge costs the size of
+the buckets it touches, not the size of the table.
+
+Nothing is ever overwritten or deleted: every write goes to a new attempt
+folder and becomes live when its manifest rows are appended. A failed merge
+leaves the previous versions current (its files stay unreferenced), and a
+streaming batch replayed after a restart writes the same version again, with
+identical content, as a new attempt.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.errors import AnalysisException
@@ -60,8 +63,8 @@ def current_version(spark: SparkSession, table_dir: str) -> int:
     return int(manifest.agg(F.max("version").alias("v")).first()["v"] or 0)
 
 
-def live_buckets(spark: SparkSession, table_dir: str, before: int | None = None) -> dict[int, tuple[int, int]]:
-    """bucket -> (version, rows) of the newest snapshot of each bucket, below ``before`` if given.
+def live_buckets(spark: SparkSession, table_dir: str, before: int | None = None) -> dict[int, tuple[int, int, str]]:
+    """bucket -> (version, rows, attempt) of each bucket's newest snapshot, below ``before`` if given.
 
     At most ``BUCKETS`` entries, so collecting them is bounded.
     """
@@ -70,10 +73,10 @@ def live_buckets(spark: SparkSession, table_dir: str, before: int | None = None)
         return {}
     if before is not None:
         manifest = manifest.filter(F.col("version") < before)
-    w = Window.partitionBy("bucket").orderBy(F.col("version").desc())
+    w = Window.partitionBy("bucket").orderBy(F.col("version").desc(), F.col("attempt").desc())
     rows = (manifest.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") == 1)
-            .select("bucket", "version", "rows").collect())
-    return {r["bucket"]: (r["version"], r["rows"]) for r in rows}
+            .select("bucket", "version", "rows", "attempt").collect())
+    return {r["bucket"]: (r["version"], r["rows"], r["attempt"]) for r in rows}
 
 
 def read_buckets(spark: SparkSession, table_dir: str, schema=None, buckets: Sequence[int] | None = None,
@@ -81,7 +84,7 @@ def read_buckets(spark: SparkSession, table_dir: str, schema=None, buckets: Sequ
     """The newest rows of the given buckets (all buckets by default), or None when there are none."""
     live = live_buckets(spark, table_dir, before)
     wanted = live if buckets is None else {b: live[b] for b in buckets if b in live}
-    paths = [f"{table_dir}/v={v}/_bucket={b}" for b, (v, n) in sorted(wanted.items()) if n > 0]
+    paths = [f"{table_dir}/v={v}/attempt={a}/_bucket={b}" for b, (v, n, a) in sorted(wanted.items()) if n > 0]
     if not paths:
         return None
     reader = spark.read.schema(schema) if schema is not None else spark.read
@@ -100,14 +103,16 @@ def write_buckets(spark: SparkSession, table_dir: str, rows: DataFrame, version:
     Buckets in ``touched`` that receive no rows are recorded as empty, which
     hides their older snapshots.
     """
-    rows.write.mode("overwrite").partitionBy("_bucket").parquet(f"{table_dir}/v={version}")
+    attempt = uuid.uuid4().hex
+    folder = f"{table_dir}/v={version}/attempt={attempt}"
+    rows.write.mode("errorifexists").partitionBy("_bucket").parquet(folder)
     try:
-        written = spark.read.parquet(f"{table_dir}/v={version}").groupBy("_bucket").count().collect()
+        written = spark.read.parquet(folder).groupBy("_bucket").count().collect()
     except AnalysisException:
         written = []  # no bucket received rows
     counts = {r["_bucket"]: r["count"] for r in written}
-    entries = [(version, int(b), int(counts.get(b, 0))) for b in sorted(set(touched) | set(counts))]
-    spark.createDataFrame(entries, "version int, bucket int, rows long") \
+    entries = [(version, int(b), int(counts.get(b, 0)), attempt) for b in sorted(set(touched) | set(counts))]
+    spark.createDataFrame(entries, "version int, bucket int, rows long, attempt string") \
         .write.mode("append").parquet(f"{table_dir}/_versions")
 
 
@@ -159,3 +164,29 @@ def commit(spark: SparkSession, table_dir: str, df: DataFrame, version: int, key
     write_buckets(spark, table_dir, df.withColumn("_bucket", bucket_of(keys, buckets)), version,
                   list(range(buckets)))
     return read_current(spark, table_dir, df.schema, before=version + 1)
+
+
+def write_snapshot(spark: SparkSession, table_dir: str, df: DataFrame, partition_by: str | None = None) -> DataFrame:
+    """Write ``df`` as the next whole version of an unbucketed table and return it, read back.
+
+    The version goes to a new folder and becomes current when its manifest
+    row (``<table>/_snapshots``) is appended; earlier versions stay in place.
+    Writing the same rows again yields a table with the same content.
+    """
+    folder = f"{table_dir}/v={uuid.uuid4().hex}"
+    writer = df.write.mode("errorifexists")
+    if partition_by:
+        writer = writer.partitionBy(partition_by)
+    writer.parquet(folder)
+    spark.createDataFrame([(folder,)], "path string").withColumn("at", F.current_timestamp()) \
+        .write.mode("append").parquet(f"{table_dir}/_snapshots")
+    return spark.read.parquet(folder)
+
+
+def read_snapshot(spark: SparkSession, table_dir: str) -> DataFrame | None:
+    """The current version of an unbucketed table written by ``write_snapshot``."""
+    try:
+        row = spark.read.parquet(f"{table_dir}/_snapshots").orderBy(F.col("at").desc(), F.col("path").desc()).first()
+    except AnalysisException:
+        return None
+    return spark.read.parquet(row["path"]) if row else None

@@ -2,8 +2,9 @@
 
 Every loader reads with the declared schema, tags each bad row with the first
 rule it fails and writes it to a quarantine table, and writes the good rows to
-a clean table. Writes replace the partitions they produce, so re-running a
-load on the same files gives the same tables.
+a clean table. Each load writes a new version of its tables and never
+overwrites or deletes earlier files, so re-running a load on the same files
+gives tables with the same content.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetgauge.functions import month_start
-from fleetgauge.sinks.tables import commit, current_version, merge_by_key, read_current
+from fleetgauge.sinks.tables import commit, current_version, merge_by_key, read_current, write_snapshot
 from fleetgauge.sources.tables import SCHEMAS
 
 def transfer_rules() -> list[tuple[str, Column]]:
@@ -70,11 +71,9 @@ def read_raw(spark: SparkSession, path: str, table: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[table]).parquet(path)
 
 
-def _write(df: DataFrame, path: str, partition: str | None = None) -> None:
-    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    if partition:
-        writer = writer.partitionBy(partition)
-    writer.parquet(path)
+def _write(spark: SparkSession, df: DataFrame, path: str, partition: str | None = None) -> DataFrame:
+    """Write a load's output as the next version of the table at ``path``; nothing is overwritten."""
+    return write_snapshot(spark, path, df, partition)
 
 
 def drop_repeats(df: DataFrame, id_col: str, cluster: Sequence[str] = ()) -> DataFrame:
@@ -103,9 +102,8 @@ def clean_fuel_transfers(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
 def ingest_fuel_transfers(spark: SparkSession, source: str, target: str) -> DataFrame:
     """Load raw transfer files into ``target/clean`` (by transfer_month) and ``target/quarantine``."""
     good, bad = clean_fuel_transfers(read_raw(spark, source, "fuel_transfers"))
-    _write(good, f"{target}/clean", "transfer_month")
-    _write(bad, f"{target}/quarantine")
-    return spark.read.parquet(f"{target}/clean")
+    _write(spark, bad, f"{target}/quarantine")
+    return _write(spark, good, f"{target}/clean", "transfer_month")
 
 
 def clean_unit_log(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -117,9 +115,8 @@ def clean_unit_log(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def ingest_unit_log(spark: SparkSession, source: str, target: str) -> DataFrame:
     good, bad = clean_unit_log(read_raw(spark, source, "unit_log"))
-    _write(good, f"{target}/clean", "log_date")
-    _write(bad, f"{target}/quarantine")
-    return spark.read.parquet(f"{target}/clean")
+    _write(spark, bad, f"{target}/quarantine")
+    return _write(spark, good, f"{target}/clean", "log_date")
 
 
 def clean_labor_entries(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -130,9 +127,8 @@ def clean_labor_entries(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def ingest_labor_entries(spark: SparkSession, source: str, target: str) -> DataFrame:
     good, bad = clean_labor_entries(read_raw(spark, source, "labor_entries"))
-    _write(good, f"{target}/clean")
-    _write(bad, f"{target}/quarantine")
-    return spark.read.parquet(f"{target}/clean")
+    _write(spark, bad, f"{target}/quarantine")
+    return _write(spark, good, f"{target}/clean")
 
 
 RECEIPT_FIELDS = ["receipt_id", "invoice_number", "reference_number", "received_qty", "line_tax",
@@ -160,10 +156,9 @@ def split_part_issues(raw: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
 
 def ingest_part_issues(spark: SparkSession, source: str, target: str) -> DataFrame:
     issues, lines, bad = split_part_issues(read_raw(spark, source, "part_issues"))
-    _write(issues, f"{target}/issues")
-    _write(lines, f"{target}/receipt_lines")
-    _write(bad, f"{target}/quarantine")
-    return spark.read.parquet(f"{target}/receipt_lines")
+    _write(spark, issues, f"{target}/issues")
+    _write(spark, bad, f"{target}/quarantine")
+    return _write(spark, lines, f"{target}/receipt_lines")
 
 
 def work_order_lines(orders: DataFrame) -> DataFrame:
@@ -186,9 +181,7 @@ def ingest_work_orders(spark: SparkSession, source: str, target: str) -> DataFra
     load = current_version(spark, f"{target}/orders") + 1
     merged = merge_by_key(spark, f"{target}/orders", orders.withColumn("_load", F.lit(load)),
                           ["work_order_id"], ["_load"], newest=True, version=load)
-    lines = work_order_lines(merged.drop("_load"))
-    _write(lines, f"{target}/lines")
-    return spark.read.parquet(f"{target}/lines")
+    return _write(spark, work_order_lines(merged.drop("_load")), f"{target}/lines")
 
 
 TRACKED = ["accounting_code", "name", "make", "model", "description", "location_id", "job_id",

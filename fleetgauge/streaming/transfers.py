@@ -43,6 +43,16 @@ def upsert_transfers(spark: SparkSession, batch: DataFrame, target: str, version
     return merge_by_key(spark, target, rows, ["transfer_id"], ["modified_at"], newest=True, version=version)
 
 
+def quarantine_rows(spark: SparkSession, bad: DataFrame, table_dir: str, version: int) -> None:
+    """Add rejected rows (with their ``reason``) to a quarantine table, each distinct row once.
+
+    Rows are keyed by a hash of their content, so a batch replayed after a
+    restart adds nothing new.
+    """
+    keyed = bad.withColumn("_row", F.sha2(F.to_json(F.struct(*[F.col(c) for c in bad.columns])), 256))
+    merge_by_key(spark, table_dir, keyed, ["_row"], ["_row"], version=version)
+
+
 def stream_transfer_upserts(spark: SparkSession, source: str, target: str, checkpoint: str,
                             max_files_per_trigger: int | None = None) -> DataFrame:
     """Continuously upsert arriving transfers into ``target/state``; bad rows to ``target/quarantine``.
@@ -51,7 +61,7 @@ def stream_transfer_upserts(spark: SparkSession, source: str, target: str, check
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
         good, bad = split_valid(batch, transfer_rules())
-        bad.write.mode("overwrite").parquet(f"{target}/quarantine/batch={batch_id}")
+        quarantine_rows(spark, bad, f"{target}/quarantine", version=batch_id + 1)
         upsert_transfers(spark, good, f"{target}/state", version=batch_id + 1)
 
     _run(transfer_stream(spark, source, max_files_per_trigger).writeStream.foreachBatch(handle), checkpoint)

@@ -49,8 +49,8 @@ def test_csv_export_round_trip(spark, tmp_path):
     # Made-up text with separators, quotes and a line break.
     df = spark.createDataFrame([("a,b", 'say "hi"', None), ("line\\nbreak", "plain", 1.5)],
                                "x string, y string, z double").orderBy("x")
-    path = str(tmp_path / "out")
-    assert export_report(df, path, "csv") == 2
+    path, rows = export_report(df, str(tmp_path / "out"), "csv")
+    assert rows == 2
     text = "".join(open(f, encoding="utf-8").read() for f in sorted(glob.glob(f"{path}/part-*.csv")))
     rows = list(csv.reader(text.splitlines(keepends=True)))
     assert rows[0] == ["x", "y", "z"]
