@@ -11,14 +11,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetgauge.functions import matches_text, month_start, whole_units_between
+from fleetgauge.functions import month_start, whole_units_between
 from fleetgauge.operators.fuel import (USAGE_FLUIDS, burn_tank_transfers, container_legs, daily_flow,
                                        date_grid, fuel_rules, qualifying_fuel_lines, rule_exceptions,
                                        tank_row_bounds, transfer_layer_cost, unit_row_bounds,
                                        with_transfer_cost)
 from fleetgauge.operators.meter import meter_delta
 from fleetgauge.operators.sequence import sequence_scan
-from fleetgauge.plans import defaults as D
 from fleetgauge.sources import FleetTables
 
 

@@ -7,7 +7,6 @@ Each job writes below a fresh folder in the cluster's shared checkpoint folder
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from fleetgauge.plans import defaults as D
 from fleetgauge.plans import equipment, fuel, work_orders

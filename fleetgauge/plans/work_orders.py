@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fleetgauge.functions import cut, month_start, person_name, week_start, whole_units_between
+from fleetgauge.functions import cut, month_start, week_start, whole_units_between
 from fleetgauge.operators.display import suppress_repeats
 from fleetgauge.operators.fields import subcontractor_units
 from fleetgauge.operators.repairs import (UNIT, labor_hours, labor_line_cost, landed_cost,
