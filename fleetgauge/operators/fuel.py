@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetgauge.functions import matches_text
+from fleetgauge.functions import decimal_text, matches_text
 
 USAGE_FLUIDS = ("ON-ROAD", "UNLEADED")
 USAGE_TYPES = (0, 1)
@@ -203,3 +203,21 @@ def unit_row_bounds(raw_transfers: DataFrame, containers: DataFrame, equipment:
         return per_unit
     return (per_unit.join(equipment.select("equipment_uid", key), "equipment_uid")
             .groupBy(key).agg(F.sum("_rows").alias("_rows")))
+
+
+def efficiency_label(miles, hours, gallons) -> Column:
+    """Fuel efficiency as text from whole miles, whole hours and gallons.
+
+    Empty when miles and hours are each NULL or 0; ``H Hours @ x GPH`` (gallons
+    per hour) when miles are NULL; otherwise ``M Miles @ y MPG``, so zero miles
+    with hours still read as miles. Ratios print with two decimals, rounded
+    half up; an undefined ratio prints empty.
+    """
+    m, h, g = miles, hours, gallons
+
+    def ratio(a, b):
+        return F.coalesce(decimal_text(F.try_divide(a, b)), F.lit(""))
+
+    return (F.when((F.coalesce(m, F.lit(0)) == 0) & (F.coalesce(h, F.lit(0)) == 0), F.lit(""))
+            .when(m.isNull(), F.concat(h.cast("string"), F.lit(" Hours @ "), ratio(g, h), F.lit(" GPH")))
+            .otherwise(F.concat(m.cast("string"), F.lit(" Miles @ "), ratio(m, g), F.lit(" MPG"))))

@@ -78,3 +78,11 @@ def test_operator_fallback_fires_on_blank_not_missing(spark):
     ], SCHEMAS["equipment_fields"])
     out = sorted((r.equipment_id, r.operator) for r in operator_assignment(eq, fields).collect())
     assert out == [(1, "Pool"), (2, None), (3, "Ana")]
+
+
+def test_efficiency_label_cases(spark):
+    from fleetgauge.operators.fuel import efficiency_label
+    df = spark.createDataFrame([(None, 5, Decimal(10)), (0, 5, Decimal(10)), (0, None, Decimal(10)),
+                                (300, 9, Decimal(0))], "m bigint, h bigint, g decimal(22,2)")
+    out = [r.e for r in df.select(efficiency_label(F.col("m"), F.col("h"), F.col("g")).alias("e")).collect()]
+    assert out == ["5 Hours @ 2.00 GPH", "0 Miles @ 0.00 MPG", "", "300 Miles @  MPG"]

@@ -86,3 +86,13 @@ def test_misuse_model_beats_chance_on_held_out_months(spark, data_dir):
     assert auc >= 0.75
     assert scores.count() == t.transfers.count()
     assert scores.filter((F.col("score") < 0) | (F.col("score") > 1)).count() == 0
+
+
+def test_command_line_runs_a_named_report(spark, data_dir, tmp_path, capsys):
+    from fleetgauge.__main__ import main
+    from fleetgauge.plans.catalog import bind
+    assert bind("top_units_by_repair_cost", {"k": "5", "start": "2024-01-01"}) == {"k": 5, "start": "2024-01-01"}
+    assert bind("equipment_location_history", {"job_codes": "a,b"}) == {"job_codes": ["a", "b"]}
+    main(["run", "work_orders_missing_codes", "--tables", f"{data_dir}/sf0.001", "--out", str(tmp_path / "o")])
+    out = capsys.readouterr().out
+    assert '"report": "work_orders_missing_codes"' in out
