@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date, datetime
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -10,6 +12,32 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _text(value) -> str:
+    if isinstance(value, datetime):
+        return value.isoformat(sep=" ")
+    if isinstance(value, date):
+        return value.isoformat()
+    return str(value)
+
+
+def ntz(value) -> Column:
+    """A parameter (datetime, date or text) as a zone-less timestamp literal.
+
+    Built from text so that neither the machine's nor the session's time zone
+    shifts it.
+    """
+    if isinstance(value, Column):
+        return value.cast("timestamp_ntz")
+    return F.lit(_text(value)).cast("timestamp_ntz")
+
+
+def day(value) -> Column:
+    """A parameter (date, datetime or text) as a date literal; a datetime keeps its calendar day."""
+    if isinstance(value, Column):
+        return value.cast("date")
+    return F.lit(_text(value)[:10]).cast("date")
+
+
 def month_start(c) -> Column:
     """First day of the month of a timestamp or date, as a date."""
     return F.trunc(F.to_date(_col(c)), "month")
@@ -20,9 +48,18 @@ def week_start(c) -> Column:
     return F.date_trunc("week", _col(c)).cast("date")
 
 
+def epoch_micros(c) -> Column:
+    """Microseconds from 1970-01-01 00:00 to a zone-less timestamp, independent of the session time zone."""
+    return F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), _col(c))
+
+
+def micros_between(start, end) -> Column:
+    """Microseconds from ``start`` to ``end`` (zone-less timestamps), independent of the session time zone."""
+    return F.timestamp_diff("MICROSECOND", _col(start), _col(end))
+
+
 def whole_units_between(start, end, unit: str) -> Column:
     """Whole seconds, minutes, hours or days from ``start`` to ``end``, truncated toward zero."""
     seconds = {"second": 1, "minute": 60, "hour": 3600, "day": 86400}[unit]
-    micros = F.unix_micros(_col(end).cast("timestamp")) - F.unix_micros(_col(start).cast("timestamp"))
     # A double holds these microsecond counts exactly; the cast truncates toward zero.
-    return (micros / F.lit(seconds * 1_000_000)).cast("bigint")
+    return (micros_between(start, end) / F.lit(seconds * 1_000_000)).cast("bigint")

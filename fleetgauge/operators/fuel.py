@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetgauge.functions import decimal_text, matches_text
+from fleetgauge.functions import day, decimal_text, matches_text
 
 USAGE_FLUIDS = ("ON-ROAD", "UNLEADED")
 USAGE_TYPES = (0, 1)
@@ -174,7 +174,7 @@ def fuel_rules(capacity: str = "capacity") -> list[tuple[str, Column]]:
 
 def last_seen(df: DataFrame, keys: Sequence[str], ts: str, cutoff) -> DataFrame:
     """Latest date (and number of events) per key among events dated on or before ``cutoff``."""
-    return (df.filter(F.to_date(ts) <= F.lit(cutoff).cast("date"))
+    return (df.filter(F.to_date(ts) <= day(cutoff))
             .groupBy(*keys)
             .agg(F.max(F.to_date(ts)).alias("last_date"), F.count(F.lit(1)).alias("events")))
 

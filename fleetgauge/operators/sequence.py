@@ -18,6 +18,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fleetgauge.functions import epoch_micros
 from fleetgauge.operators import meter
 from fleetgauge.operators.meter import MAX_BUCKETS, MAX_HOT_KEYS
 
@@ -26,8 +27,10 @@ def _position(df: DataFrame, col: str) -> Column:
     """The leading ordering column as a number, for quantile cut points."""
     dtype = df.schema[col].dataType.typeName()
     c = F.col(col)
-    if dtype in ("timestamp", "timestamp_ntz"):
-        return F.unix_micros(c.cast("timestamp"))
+    if dtype == "timestamp_ntz":
+        return epoch_micros(c)
+    if dtype == "timestamp":
+        return F.unix_micros(c)
     if dtype == "date":
         return F.unix_date(c).cast("long")
     return c.cast("double")

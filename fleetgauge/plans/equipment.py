@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetgauge.functions import (cut, decimal_text, description_first_label, long_label,
+from fleetgauge.functions import (cut, day, ntz, decimal_text, description_first_label, long_label,
                                   short_label, whole_units_between)
 from fleetgauge.operators.fields import (STANDARD_FIELDS, custom_field_lookup, field_values,
                                          operator_assignment, with_operator)
@@ -75,7 +75,7 @@ def stale_meter_readings(t: FleetTables, as_of, months: int = 3) -> DataFrame:
                             description_first_label().alias("description"))
                .agg(F.max(F.greatest("meter_true_hours", "odometer_true_miles")).alias("reading"),
                     F.max(minute).alias("last_reading_date")))
-    limit = F.lit(as_of).cast("timestamp_ntz") - F.expr(f"INTERVAL {int(months)} MONTHS")
+    limit = ntz(as_of) - F.expr(f"INTERVAL {int(months)} MONTHS")
     return (grouped.filter(F.col("last_reading_date").isNull() | (F.col("last_reading_date") <= limit))
             .select("vehicle", "description",
                     decimal_text(F.nullif("reading", F.lit(0))).alias("reading"),
@@ -110,7 +110,7 @@ def equipment_location_history(t: FleetTables, cutoff, code_from: str = "1400",
         locations = locations.filter(F.col("location").isin(list(job_codes)))
     jobs = sites.filter(F.col("site_kind") == "JOB") \
         .select(F.col("code").alias("location"), F.col("description").alias("job_description"))
-    fuellings = (t.transfers.filter(F.to_date("transfer_date") <= F.lit(cutoff).cast("date"))
+    fuellings = (t.transfers.filter(F.to_date("transfer_date") <= day(cutoff))
                  .select("destination_container_id", "location_id", "transfer_date")
                  .join(tanks, "destination_container_id")
                  .join(units, "equipment_uid")
@@ -168,7 +168,7 @@ def active_code_conflicts(t: FleetTables) -> DataFrame:
 
 def idle_units(t: FleetTables, as_of, days: int = 60) -> DataFrame:
     """Active units with no fuelling and no log entry in the ``days`` before ``as_of``."""
-    as_of_ts = F.lit(as_of).cast("timestamp_ntz")
+    as_of_ts = ntz(as_of)
     tanks = t.fuel_containers.filter(F.col("equipment_uid").isNotNull()) \
         .select(F.col("container_id").alias("destination_container_id"), "equipment_uid")
     fuel = (t.transfers.filter(F.col("transfer_date") <= as_of_ts)

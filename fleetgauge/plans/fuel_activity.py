@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetgauge.functions import month_start, whole_units_between
+from fleetgauge.functions import epoch_micros, month_start, whole_units_between
 from fleetgauge.operators.fuel import (USAGE_FLUIDS, burn_tank_transfers, container_legs, daily_flow,
                                        date_grid, fuel_rules, qualifying_fuel_lines, rule_exceptions,
                                        tank_row_bounds, transfer_layer_cost, unit_row_bounds,
@@ -184,7 +184,7 @@ def duplicate_fuel_transfers(t: FleetTables, minutes: int = 10) -> DataFrame:
     """
     width = int(minutes) * 60_000_000
     rows = (t.transfers.select("transfer_id", "destination_container_id", "quantity", "transfer_date")
-            .withColumn("_micros", F.unix_micros(F.col("transfer_date").cast("timestamp")))
+            .withColumn("_micros", epoch_micros("transfer_date"))
             .withColumn("_bucket", F.floor(F.col("_micros") / width)))
     a = rows.select(F.col("transfer_id").alias("transfer_id_a"), "destination_container_id", "quantity",
                     F.col("_micros").alias("_ma"), "_bucket")

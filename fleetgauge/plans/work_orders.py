@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fleetgauge.functions import cut, month_start, week_start, whole_units_between
+from fleetgauge.functions import cut, day, epoch_micros, ntz, micros_between, month_start, week_start, whole_units_between
 from fleetgauge.operators.display import suppress_repeats
 from fleetgauge.operators.fields import subcontractor_units
 from fleetgauge.operators.repairs import (UNIT, labor_hours, labor_line_cost, landed_cost,
@@ -26,7 +26,7 @@ def _zero():
 
 
 def _ts(value):
-    return F.lit(value).cast("timestamp_ntz")
+    return ntz(value)
 
 
 def _unit_names(t: FleetTables) -> DataFrame:
@@ -207,7 +207,7 @@ def mechanic_weekly_hours(t: FleetTables) -> DataFrame:
 
 
 def _in_dates(col: str, start, end):
-    return F.to_date(col).between(F.lit(start).cast("date"), F.lit(end).cast("date"))
+    return F.to_date(col).between(day(start), day(end))
 
 
 def _repair_costs(t: FleetTables, orders: DataFrame, issue_filter=None, labor_filter=None):
@@ -281,8 +281,7 @@ def top_units_by_repair_cost(t: FleetTables, start, end, k: int = 20) -> DataFra
 
 def work_order_turnaround(t: FleetTables) -> DataFrame:
     """Days from opening to closing of closed orders, per entity type and month opened."""
-    days = (F.unix_micros(F.col("status_date").cast("timestamp"))
-            - F.unix_micros(F.col("opened_at").cast("timestamp"))) / F.lit(86_400_000_000.0)
+    days = micros_between("opened_at", "status_date") / F.lit(86_400_000_000.0)
     return (t.work_orders.filter((F.col("status_id") == 2) & F.col("status_date").isNotNull()
                                  & (F.col("status_date") >= F.col("opened_at")))
             .withColumn("days", days)
@@ -306,7 +305,7 @@ def repeat_repairs(t: FleetTables, days: int = 30) -> DataFrame:
              .select("work_order_id", "entity_id", "opened_at",
                      F.col("line.item_code_id").alias("item_code_id"))
              .distinct()
-             .withColumn("_bucket", F.floor(F.unix_micros(F.col("opened_at").cast("timestamp")) / width)))
+             .withColumn("_bucket", F.floor(epoch_micros("opened_at") / width)))
     first = coded.select(F.col("work_order_id").alias("first_order_id"), "entity_id", "item_code_id",
                          F.col("opened_at").alias("first_at"), "_bucket")
     second = (coded.select(F.col("work_order_id").alias("second_order_id"), "entity_id", "item_code_id",

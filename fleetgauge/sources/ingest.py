@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetgauge.functions import month_start
+from fleetgauge.functions import day, month_start
 from fleetgauge.sinks.tables import commit, current_version, merge_by_key, read_current, write_snapshot
 from fleetgauge.sources.tables import SCHEMAS
 
@@ -195,9 +195,9 @@ def merge_equipment_snapshot(history: DataFrame | None, snapshot: DataFrame, sna
     row closed at ``snapshot_date`` and a new current row opened; unchanged
     units keep their row; units missing from the snapshot are closed.
     """
-    day = F.lit(snapshot_date).cast("date")
+    valid_from = day(snapshot_date)
     snap = snapshot.select("equipment_id", *TRACKED)
-    fresh = snap.select("equipment_id", day.alias("valid_from"), F.lit(None).cast("date").alias("valid_to"),
+    fresh = snap.select("equipment_id", valid_from.alias("valid_from"), F.lit(None).cast("date").alias("valid_to"),
                         F.lit(True).alias("is_current"), *TRACKED)
     if history is None:
         return fresh
@@ -208,7 +208,7 @@ def merge_equipment_snapshot(history: DataFrame | None, snapshot: DataFrame, sna
         same = same & F.col(f"h.{c}").eqNullSafe(F.col(f"s.{c}"))
     unchanged = (current.alias("h").join(snap.alias("s"), "equipment_id").filter(same).select("h.*"))
     ended = (current.alias("h").join(unchanged.select("equipment_id"), "equipment_id", "left_anti")
-             .withColumn("valid_to", day).withColumn("is_current", F.lit(False)))
+             .withColumn("valid_to", valid_from).withColumn("is_current", F.lit(False)))
     opened = fresh.join(unchanged.select("equipment_id"), "equipment_id", "left_anti")
     return closed.unionByName(unchanged).unionByName(ended).unionByName(opened)
 
