@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetgauge.functions import epoch_micros
 from fleetgauge.sinks.tables import merge_by_key, read_current
 from fleetgauge.sources.tables import SCHEMAS
 
@@ -51,13 +52,17 @@ def stream_hourly_counts(spark: SparkSession, source: str, target: str, checkpoi
     count of every window.
     """
     rows = log_stream(spark, source, max_files_per_trigger).filter(F.col("end_tran_date").isNotNull())
-    counts = (rows.withColumn("event_time", F.col("end_tran_date").cast("timestamp"))
+    # Event time as an instant counted from the zone-less epoch, so windows
+    # fall on the log's own clock hours whatever the session time zone.
+    counts = (rows.withColumn("event_time", F.timestamp_micros(epoch_micros("end_tran_date")))
               .withWatermark("event_time", ALLOWED_LATENESS)
               .groupBy("wh_id", "tran_type", F.window("event_time", "1 hour").alias("w"))
               .agg(F.count(F.lit(1)).alias("entries"), F.sum("tran_qty").cast("bigint").alias("quantity")))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        windows = batch.select("wh_id", "tran_type", F.col("w.start").cast("timestamp_ntz").alias("window_start"),
+        start = F.timestamp_add("MICROSECOND", F.unix_micros("w.start"),
+                                F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
+        windows = batch.select("wh_id", "tran_type", start.alias("window_start"),
                                "entries", "quantity", F.lit(batch_id).alias("_batch"))
         merge_by_key(spark, target, windows, ["wh_id", "tran_type", "window_start"], ["_batch"], newest=True,
                      version=batch_id + 1)
