@@ -1,19 +1,24 @@
-"""Versioned, hash-bucketed Parquet tables with key-based merges.
-
-Plain Parquet has no in-place update, so a table that is merged into is kept
-as immutable snapshots ``<table>/v=<n>/attempt=<id>/_bucket=<b>``. Rows are
-spread over a fixed number of buckets by a hash of the table's key, and a merge
-rewrites only the buckets its incoming rows fall into: it reads those buckets'
-newest snapshots, combines them with the incoming rows and writes them as
-version ``n``. A small manifest (``<table>/_versions``: version, bucket, rows,
-attempt) records which snapshot holds each bucket, so a merge costs the size of
-the buckets it touches, not the size of the table.
+"""Versioned, hash-bucketed Parquet tables, merged by key without rewriting the table.
+
+Plain Parquet has no in-place update, so a merge table is a set of immutable
+files ``<table>/v=<n>/attempt=<id>/_bucket=<b>`` listed in a manifest
+(``<table>/_versions``: version, bucket, rows, attempt, kind). Rows are spread
+over a fixed number of buckets by a hash of the table's key.
+
+A merge is merge-on-read: it appends the incoming rows of each bucket as a
+*delta* and does not read the table. Readers resolve a bucket from its last
+*full* file plus the deltas after it, with the table's rule (keep the newest
+or the earliest row per key, or add up numeric columns per key), which is
+recorded once in ``<table>/_spec``. When a bucket has gathered
+``COMPACT_AFTER`` deltas, the merge that touches it next writes it whole
+again (compaction), so reads stay short while a batch costs its own size plus
+an occasional compaction of the buckets it touches.
 
 Nothing is ever overwritten or deleted: every write goes to a new attempt
 folder and becomes live when its manifest rows are appended. A failed merge
-leaves the previous versions current (its files stay unreferenced), and a
+leaves the previous state current (its files stay unreferenced), and a
 streaming batch replayed after a restart writes the same version again, with
-identical content, as a new attempt.
+the same content, as a new attempt.
 """
 
 from __future__ import annotations
@@ -25,11 +30,12 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-# Default buckets per table: the unit of rewriting. A batch touching few keys
-# rewrites few buckets; the manifest holds at most this many live entries. A
-# table keeps its bucket count for life; large tables choose more buckets so
-# that one bucket stays a modest share of the table.
+# Default buckets per table: the unit of rewriting. A table keeps its bucket
+# count for life; large tables choose more buckets so that one bucket stays a
+# modest share of the table.
 BUCKETS = 64
+# Deltas a bucket may gather before the next merge touching it compacts it.
+COMPACT_AFTER = 8
 
 
 def bucket_of(keys: Sequence[str], buckets: int = BUCKETS) -> Column:
@@ -48,47 +54,81 @@ def keep_one_per_key(df: DataFrame, keys: Sequence[str], order: Sequence, newest
     return df.withColumn("_rank", F.row_number().over(w)).filter(F.col("_rank") == 1).drop("_rank")
 
 
-def _manifest(spark: SparkSession, table_dir: str) -> DataFrame | None:
+def sum_per_key(df: DataFrame, keys: Sequence[str], sums: Sequence[str]) -> DataFrame:
+    """One row per key with ``sums`` added up (their types kept)."""
+    types = dict(df.dtypes)
+    return df.groupBy(*keys).agg(*[F.sum(c).cast(types[c]).alias(c) for c in sums]).select(*df.columns)
+
+
+def _read(spark: SparkSession, path: str) -> DataFrame | None:
     try:
-        return spark.read.parquet(f"{table_dir}/_versions")
+        return spark.read.parquet(path)
     except AnalysisException:
         return None
 
 
+def _spec(spark: SparkSession, table_dir: str):
+    spec = _read(spark, f"{table_dir}/_spec")
+    return spec.first() if spec is not None else None
+
+
+def _ensure_spec(spark: SparkSession, table_dir: str, mode: str, keys, order=(), sums=()) -> None:
+    if _spec(spark, table_dir) is None:
+        spark.createDataFrame([(mode, list(keys), [str(c) for c in order], list(sums))],
+                              "mode string, keys array<string>, order array<string>, sums array<string>") \
+            .write.mode("append").parquet(f"{table_dir}/_spec")
+
+
+def _resolve(df: DataFrame, spec) -> DataFrame:
+    if spec["mode"] == "sum":
+        return sum_per_key(df, spec["keys"], spec["sums"])
+    return keep_one_per_key(df, spec["keys"], spec["order"], newest=spec["mode"] == "latest")
+
+
 def current_version(spark: SparkSession, table_dir: str) -> int:
     """The newest committed version number (0 when the table is empty)."""
-    manifest = _manifest(spark, table_dir)
+    manifest = _read(spark, f"{table_dir}/_versions")
     if manifest is None:
         return 0
     return int(manifest.agg(F.max("version").alias("v")).first()["v"] or 0)
 
 
-def live_buckets(spark: SparkSession, table_dir: str, before: int | None = None) -> dict[int, tuple[int, int, str]]:
-    """bucket -> (version, rows, attempt) of each bucket's newest snapshot, below ``before`` if given.
+def live_files(spark: SparkSession, table_dir: str, before: int | None = None) -> list:
+    """Per bucket, its last full file and the deltas after it (one attempt per version).
 
-    At most ``BUCKETS`` entries, so collecting them is bounded.
+    Bounded by ``BUCKETS x (COMPACT_AFTER + 1)`` entries, so collecting is safe.
     """
-    manifest = _manifest(spark, table_dir)
+    manifest = _read(spark, f"{table_dir}/_versions")
     if manifest is None:
-        return {}
+        return []
     if before is not None:
         manifest = manifest.filter(F.col("version") < before)
-    w = Window.partitionBy("bucket").orderBy(F.col("version").desc(), F.col("attempt").desc())
-    rows = (manifest.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") == 1)
-            .select("bucket", "version", "rows", "attempt").collect())
-    return {r["bucket"]: (r["version"], r["rows"], r["attempt"]) for r in rows}
+    one = Window.partitionBy("bucket", "version", "kind").orderBy(F.col("attempt").desc())
+    last_full = F.max(F.when(F.col("kind") == "full", F.col("version"))).over(Window.partitionBy("bucket"))
+    return (manifest.withColumn("_r", F.row_number().over(one)).filter(F.col("_r") == 1)
+            .withColumn("_full", F.coalesce(last_full, F.lit(0)))
+            .filter(F.col("version") >= F.col("_full"))
+            .filter((F.col("kind") == "delta") | (F.col("version") == F.col("_full")))
+            .filter((F.col("kind") == "full") | (F.col("version") > F.col("_full")))
+            .select("bucket", "version", "rows", "attempt", "kind").collect())
 
 
 def read_buckets(spark: SparkSession, table_dir: str, schema=None, buckets: Sequence[int] | None = None,
                  before: int | None = None) -> DataFrame | None:
-    """The newest rows of the given buckets (all buckets by default), or None when there are none."""
-    live = live_buckets(spark, table_dir, before)
-    wanted = live if buckets is None else {b: live[b] for b in buckets if b in live}
-    paths = [f"{table_dir}/v={v}/attempt={a}/_bucket={b}" for b, (v, n, a) in sorted(wanted.items()) if n > 0]
+    """The current rows of the given buckets (all by default), resolved; None when there are none."""
+    files = live_files(spark, table_dir, before)
+    if buckets is not None:
+        wanted = set(buckets)
+        files = [f for f in files if f["bucket"] in wanted]
+    paths = [f"{table_dir}/v={f['version']}/attempt={f['attempt']}/_bucket={f['bucket']}"
+             for f in sorted(files, key=lambda f: (f["bucket"], f["version"])) if f["rows"] > 0]
     if not paths:
         return None
     reader = spark.read.schema(schema) if schema is not None else spark.read
-    return reader.parquet(*paths)
+    rows = reader.parquet(*paths)
+    if any(f["kind"] == "delta" for f in files):
+        rows = _resolve(rows, _spec(spark, table_dir))
+    return rows
 
 
 def read_current(spark: SparkSession, table_dir: str, schema=None, before: int | None = None) -> DataFrame | None:
@@ -97,72 +137,87 @@ def read_current(spark: SparkSession, table_dir: str, schema=None, before: int |
 
 
 def write_buckets(spark: SparkSession, table_dir: str, rows: DataFrame, version: int,
-                  touched: Sequence[int]) -> None:
+                  touched: Sequence[int], kind: str = "full") -> None:
     """Write ``rows`` (with a ``_bucket`` column) as version ``version`` of the ``touched`` buckets.
 
-    Buckets in ``touched`` that receive no rows are recorded as empty, which
-    hides their older snapshots.
+    ``kind`` is ``full`` (the buckets' whole content) or ``delta`` (rows to
+    resolve with the bucket's earlier files). Touched buckets that receive no
+    rows are recorded with 0 rows; for a full write that empties them.
     """
     attempt = uuid.uuid4().hex
     folder = f"{table_dir}/v={version}/attempt={attempt}"
     rows.write.mode("errorifexists").partitionBy("_bucket").parquet(folder)
-    try:
-        written = spark.read.parquet(folder).groupBy("_bucket").count().collect()
-    except AnalysisException:
-        written = []  # no bucket received rows
-    counts = {r["_bucket"]: r["count"] for r in written}
-    entries = [(version, int(b), int(counts.get(b, 0)), attempt) for b in sorted(set(touched) | set(counts))]
-    spark.createDataFrame(entries, "version int, bucket int, rows long, attempt string") \
+    written = _read(spark, folder)
+    counts = {r["_bucket"]: r["count"] for r in written.groupBy("_bucket").count().collect()} if written else {}
+    entries = [(version, int(b), int(counts.get(b, 0)), attempt, kind) for b in sorted(set(touched) | set(counts))]
+    spark.createDataFrame(entries, "version int, bucket int, rows long, attempt string, kind string") \
         .write.mode("append").parquet(f"{table_dir}/_versions")
 
 
-def merge_buckets(spark: SparkSession, table_dir: str, batch: DataFrame, keys: Sequence[str],
-                  combine: Callable[[DataFrame | None, DataFrame], DataFrame], schema=None,
-                  version: int | None = None, buckets: int = BUCKETS) -> int:
-    """Merge ``batch`` into the buckets it touches with ``combine(base, batch)``; returns the version.
-
-    ``base`` holds the current rows of the touched buckets (None if empty),
-    read with ``schema`` (the stored rows' schema, by default the batch's).
-    ``combine`` returns the new rows of those buckets, keyed by ``keys``.
-    """
+def _merge(spark: SparkSession, table_dir: str, rows: DataFrame, keys: Sequence[str], resolve: Callable,
+           version: int | None, buckets: int) -> int:
+    """Append ``rows`` as deltas of their buckets, compacting buckets that gathered enough deltas."""
     if version is None:
         version = current_version(spark, table_dir) + 1
-    tagged = batch.withColumn("_bucket", bucket_of(keys, buckets))
+    tagged = rows.withColumn("_bucket", bucket_of(keys, buckets))
     touched = [r["_bucket"] for r in tagged.select("_bucket").distinct().collect()]
     if not touched:
         return version - 1
-    base = read_buckets(spark, table_dir, schema if schema is not None else batch.schema, touched, before=version)
-    merged = combine(base, batch)
-    write_buckets(spark, table_dir, merged.withColumn("_bucket", bucket_of(keys, buckets)), version, touched)
+    deltas: dict[int, int] = {}
+    for f in live_files(spark, table_dir, before=version):
+        if f["kind"] == "delta":
+            deltas[f["bucket"]] = deltas.get(f["bucket"], 0) + 1
+    compact = sorted(b for b in touched if deltas.get(b, 0) + 1 >= COMPACT_AFTER)
+    append = sorted(set(touched) - set(compact))
+    if append:
+        write_buckets(spark, table_dir, tagged.filter(F.col("_bucket").isin(append)), version, append, "delta")
+    if compact:
+        base = read_buckets(spark, table_dir, rows.schema, compact, before=version)
+        fresh = tagged.filter(F.col("_bucket").isin(compact)).drop("_bucket")
+        merged = resolve(fresh if base is None else base.unionByName(fresh))
+        write_buckets(spark, table_dir, merged.withColumn("_bucket", bucket_of(keys, buckets)), version,
+                      compact, "full")
     return version
 
 
 def merge_by_key(spark: SparkSession, table_dir: str, batch: DataFrame, keys: Sequence[str],
                  order: Sequence, newest: bool = True, version: int | None = None,
-                 buckets: int = BUCKETS) -> DataFrame:
-    """Merge ``batch`` into a versioned table, keeping one row per key by ``order``.
+                 buckets: int = BUCKETS) -> int:
+    """Merge ``batch`` into a table that keeps one row per key by ``order``; returns the version.
 
     With ``newest`` the row with the greatest ``order`` wins (an upsert of the
-    latest version); otherwise the smallest wins (first occurrence). The result
-    does not depend on how rows are split into batches or in which order they
-    arrive, and merging a batch twice changes nothing. ``version`` fixes the
-    version number (a streaming batch uses its batch id, so a replay after a
-    restart rewrites the same snapshot); by default it is the next number.
-    Returns the whole table after the merge.
+    latest version); otherwise the smallest wins (first occurrence). The
+    result does not depend on how rows are split into batches or in which
+    order they arrive, and merging a batch twice changes nothing. ``version``
+    fixes the version number (a streaming batch uses its batch id, so a
+    replay after a restart writes the same content); by default it is the
+    next number. The batch is de-duplicated and appended as deltas; the
+    table itself is read only to compact buckets.
     """
-    def combine(base, rows):
-        both = rows if base is None else base.unionByName(rows)
-        return keep_one_per_key(both, keys, order, newest)
+    _ensure_spec(spark, table_dir, "latest" if newest else "earliest", keys, order)
+
+    def resolve(df):
+        return keep_one_per_key(df, keys, order, newest)
+
+    return _merge(spark, table_dir, resolve(batch), keys, resolve, version, buckets)
 
-    merged = merge_buckets(spark, table_dir, batch, keys, combine, version=version, buckets=buckets)
-    return read_current(spark, table_dir, batch.schema, before=merged + 1)
+
+def merge_sums(spark: SparkSession, table_dir: str, deltas: DataFrame, keys: Sequence[str],
+               sums: Sequence[str], version: int | None = None, buckets: int = BUCKETS) -> int:
+    """Add ``deltas`` to a table that holds one row per key with summed columns; returns the version."""
+    _ensure_spec(spark, table_dir, "sum", keys, sums=sums)
+
+    def resolve(df):
+        return sum_per_key(df, keys, sums)
+
+    return _merge(spark, table_dir, resolve(deltas), keys, resolve, version, buckets)
 
 
 def commit(spark: SparkSession, table_dir: str, df: DataFrame, version: int, keys: Sequence[str],
            buckets: int = BUCKETS) -> DataFrame:
     """Write ``df`` as the whole table at version ``version`` (every bucket replaced)."""
     write_buckets(spark, table_dir, df.withColumn("_bucket", bucket_of(keys, buckets)), version,
-                  list(range(buckets)))
+                  list(range(buckets)), "full")
     return read_current(spark, table_dir, df.schema, before=version + 1)
 
 
@@ -185,8 +240,8 @@ def write_snapshot(spark: SparkSession, table_dir: str, df: DataFrame, partition
 
 def read_snapshot(spark: SparkSession, table_dir: str) -> DataFrame | None:
     """The current version of an unbucketed table written by ``write_snapshot``."""
-    try:
-        row = spark.read.parquet(f"{table_dir}/_snapshots").orderBy(F.col("at").desc(), F.col("path").desc()).first()
-    except AnalysisException:
+    snapshots = _read(spark, f"{table_dir}/_snapshots")
+    if snapshots is None:
         return None
+    row = snapshots.orderBy(F.col("at").desc(), F.col("path").desc()).first()
     return spark.read.parquet(row["path"]) if row else None

@@ -179,8 +179,9 @@ def ingest_work_orders(spark: SparkSession, source: str, target: str) -> DataFra
     """
     orders = read_raw(spark, source, "work_orders")
     load = current_version(spark, f"{target}/orders") + 1
-    merged = merge_by_key(spark, f"{target}/orders", orders.withColumn("_load", F.lit(load)),
-                          ["work_order_id"], ["_load"], newest=True, version=load)
+    version = merge_by_key(spark, f"{target}/orders", orders.withColumn("_load", F.lit(load)),
+                           ["work_order_id"], ["_load"], newest=True, version=load)
+    merged = read_current(spark, f"{target}/orders", before=version + 1)
     return _write(spark, work_order_lines(merged.drop("_load")), f"{target}/lines")
 
 

@@ -14,8 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetgauge.operators.fuel import fuel_rules, rule_exceptions
-from fleetgauge.sinks.tables import (bucket_of, keep_one_per_key, merge_buckets, merge_by_key, read_buckets,
-                                     read_current, write_buckets)
+from fleetgauge.sinks.tables import keep_one_per_key, merge_by_key, merge_sums, read_current
 from fleetgauge.sources.ingest import split_valid, transfer_rules
 from fleetgauge.sources.tables import SCHEMAS
 
@@ -38,9 +37,10 @@ def _run(stream_writer, checkpoint: str) -> None:
 
 
 def upsert_transfers(spark: SparkSession, batch: DataFrame, target: str, version: int | None = None) -> DataFrame:
-    """Merge transfer versions into the current-state table (latest ``modified_at`` wins)."""
+    """Merge transfer versions into the current-state table (latest ``modified_at`` wins); returns it."""
     rows = batch.select(*STATE_COLUMNS)
-    return merge_by_key(spark, target, rows, ["transfer_id"], ["modified_at"], newest=True, version=version)
+    merged = merge_by_key(spark, target, rows, ["transfer_id"], ["modified_at"], newest=True, version=version)
+    return read_current(spark, target, rows.schema, before=merged + 1)
 
 
 def quarantine_rows(spark: SparkSession, bad: DataFrame, table_dir: str, version: int) -> None:
@@ -120,52 +120,47 @@ def _flow_deltas(rows: DataFrame, sign) -> DataFrame:
 
 FLOW_SCHEMA = ("container_id string, hour timestamp_ntz, outflow decimal(38,2), inflow decimal(38,2), "
                "n_out bigint, n_in bigint")
+FLOW_SUMS = ["outflow", "inflow", "n_out", "n_in"]
 
 
-def _apply_flow_deltas(base: DataFrame | None, deltas: DataFrame) -> DataFrame:
-    """Add per-cell deltas to the stored cells; drop cells no transfer touches any more."""
+def _cell_deltas(deltas: DataFrame) -> DataFrame:
+    """Per-cell sums of transfer contributions, in the flow table's columns."""
     zero = F.lit(0).cast("decimal(38,2)")
-    summed = (deltas.groupBy("container_id", "hour")
-              .agg(F.coalesce(F.sum("d_out"), zero).alias("outflow"), F.coalesce(F.sum("d_in"), zero).alias("inflow"),
-                   F.sum("n_out").cast("bigint").alias("n_out"), F.sum("n_in").cast("bigint").alias("n_in")))
-    both = summed if base is None else base.unionByName(summed)
-    return (both.groupBy("container_id", "hour")
-            .agg(F.sum("outflow").cast("decimal(38,2)").alias("outflow"),
-                 F.sum("inflow").cast("decimal(38,2)").alias("inflow"),
-                 F.sum("n_out").cast("bigint").alias("n_out"), F.sum("n_in").cast("bigint").alias("n_in"))
-            .filter(F.col("n_out") + F.col("n_in") > 0))
+    return (deltas.groupBy("container_id", "hour")
+            .agg(F.coalesce(F.sum("d_out"), zero).cast("decimal(38,2)").alias("outflow"),
+                 F.coalesce(F.sum("d_in"), zero).cast("decimal(38,2)").alias("inflow"),
+                 F.sum("n_out").cast("bigint").alias("n_out"), F.sum("n_in").cast("bigint").alias("n_in")))
 
 
 def stream_hourly_flow(spark: SparkSession, source: str, target: str, checkpoint: str,
                        max_files_per_trigger: int | None = None) -> DataFrame:
     """Maintain hourly inflow and outflow per container from the latest version of each transfer.
 
-    Each batch upserts the current-state table (rewriting only the buckets of
-    its transfer ids) and turns the change into per-cell deltas: the winning
-    version of each touched transfer adds its quantities, the version it
-    replaces subtracts them. The deltas are added to the touched cells of the
-    flow table, so a batch costs its own size, however late its versions are.
+    Each batch appends its versions to the current-state table and turns the
+    change into per-cell deltas: the winning version of each touched transfer
+    adds its quantities, the version it replaces subtracts them. The deltas
+    are appended to the flow table, which adds them up per (container, hour)
+    when read, so neither table is rewritten by a batch (buckets are
+    compacted now and then) and late versions correct their cells.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
         version = batch_id + 1
         good, _ = split_valid(batch, transfer_rules())
         good = good.select(*STATE_COLUMNS)
         ids = good.select("transfer_id").distinct()
-        tagged = good.withColumn("_bucket", bucket_of(["transfer_id"]))
-        touched = [r["_bucket"] for r in tagged.select("_bucket").distinct().collect()]
-        if not touched:
-            return
-        before = read_buckets(spark, f"{target}/state", good.schema, touched, before=version)
-        merged = keep_one_per_key(good if before is None else before.unionByName(good),
-                                  ["transfer_id"], ["modified_at"], newest=True)
-        write_buckets(spark, f"{target}/state", merged.withColumn("_bucket", bucket_of(["transfer_id"])),
-                      version, touched)
-        after = read_buckets(spark, f"{target}/state", good.schema, touched, before=version + 1)
-        added = _flow_deltas(after.join(ids, "transfer_id", "left_semi"), 1)
-        deltas = added if before is None else \
-            added.unionByName(_flow_deltas(before.join(ids, "transfer_id", "left_semi"), -1))
-        merge_buckets(spark, f"{target}/flow", deltas, ["container_id", "hour"], _apply_flow_deltas,
-                      schema=FLOW_SCHEMA, version=version)
+        current = read_current(spark, f"{target}/state", good.schema, before=version)
+        before = current.join(ids, "transfer_id", "left_semi") if current is not None else None
+        after = keep_one_per_key(good if before is None else before.unionByName(good),
+                                 ["transfer_id"], ["modified_at"], newest=True)
+        deltas = _flow_deltas(after, 1)
+        if before is not None:
+            deltas = deltas.unionByName(_flow_deltas(before, -1))
+        merge_sums(spark, f"{target}/flow", _cell_deltas(deltas), ["container_id", "hour"], FLOW_SUMS,
+                   version=version)
+        merge_by_key(spark, f"{target}/state", good, ["transfer_id"], ["modified_at"], newest=True,
+                     version=version)
 
     _run(transfer_stream(spark, source, max_files_per_trigger).writeStream.foreachBatch(handle), checkpoint)
-    return read_current(spark, f"{target}/flow", FLOW_SCHEMA).select("container_id", "hour", "outflow", "inflow")
+    flow = read_current(spark, f"{target}/flow", FLOW_SCHEMA)
+    return (flow.filter(F.col("n_out") + F.col("n_in") > 0)
+            .select("container_id", "hour", "outflow", "inflow"))

@@ -101,3 +101,21 @@ def test_stream_log_load_is_exactly_once(spark, data_dir, tmp_path):
     good = raw.filter(F.col("tran_log_id").isNotNull() & F.col("tran_type").isNotNull())
     ok, message = compare(_rows(out.select(*raw.columns)), _rows(good))
     assert ok, message
+
+
+def test_compaction_keeps_results(spark, data_dir, tmp_path, monkeypatch):
+    from fleetgauge.sinks import tables
+    monkeypatch.setattr(tables, "COMPACT_AFTER", 2)
+    raw = load_table(spark, f"{data_dir}/odd", "fuel_transfers").select(*STATE)
+    target = str(tmp_path / "state")
+    for part in raw.randomSplit([1.0] * 5, seed=8):
+        merge_by_key(spark, target, part, ["transfer_id"], ["modified_at"], buckets=4)
+    kinds = {r["kind"] for r in spark.read.parquet(f"{target}/_versions").collect()}
+    assert kinds == {"delta", "full"}
+    ok, message = compare(_rows(read_current(spark, target)), _rows(latest_versions(raw).select(*STATE)))
+    assert ok, message
+    sums = str(tmp_path / "sums")
+    cells = spark.createDataFrame([("a", 1), ("b", 2), ("a", 3), ("c", -1), ("a", -4)], "k string, v long")
+    for i in range(5):
+        tables.merge_sums(spark, sums, cells.limit(i + 1).subtract(cells.limit(i)), ["k"], ["v"], buckets=2)
+    assert sorted(tuple(r) for r in read_current(spark, sums).collect()) == [("a", 0), ("b", 2), ("c", -1)]
