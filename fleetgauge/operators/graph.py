@@ -1,23 +1,36 @@
 """Graph operators over the container network, as iterated joins.
 
-Each round is one join and one aggregation; the working set is checkpointed to
-the shared checkpoint folder after every round so that lineage stays short and
-a lost executor only repeats the current round.
+Each round is one join and one aggregation. The working set of a round is
+persisted (memory, spilling to disk) so that the convergence check and the
+next round share one evaluation, and every few rounds it is checkpointed to
+the shared checkpoint folder, which keeps lineage short: a lost executor only
+repeats the rounds since the last checkpoint.
 """
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetgauge.session import shared_dir
 
+# Rounds between reliable checkpoints of a graph's working set.
+CHECKPOINT_EVERY = 4
+
 
 def _cut(df: DataFrame) -> DataFrame:
     shared_dir(df.sparkSession)
     return df.checkpoint(eager=True)
 
 
+def _keep(df: DataFrame, round_number: int) -> DataFrame:
+    """Persist a round's result, checkpointing it every ``CHECKPOINT_EVERY`` rounds."""
+    if round_number % CHECKPOINT_EVERY == 0:
+        return _cut(df)
+    return df.persist(StorageLevel.MEMORY_AND_DISK)
+
+
 def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 200) -> DataFrame:
     """Label every node with the smallest node id of its undirected component.
 
@@ -31,14 +44,15 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 2
            .distinct())
     und = _cut(und)
     labels = _cut(nodes.select("id").distinct().withColumn("component", F.col("id")))
-    for _ in range(max_rounds):
+    for round_number in range(1, max_rounds + 1):
         offers = (und.join(labels.withColumnRenamed("id", "src"), "src")
                   .groupBy(F.col("dst").alias("id")).agg(F.min("component").alias("offer")))
         updated = (labels.join(offers, "id", "left")
                    .select("id", F.least("component", F.coalesce("offer", "component")).alias("component"),
                            (F.col("offer") < F.col("component")).alias("_changed")))
-        updated = _cut(updated)
+        updated = _keep(updated, round_number)
         changed = updated.filter(F.col("_changed")).limit(1).count()
+        labels.unpersist()
         labels = updated.drop("_changed")
         if changed == 0:
             break
@@ -65,9 +79,9 @@ def upstream_reach(targets: DataFrame, edges: DataFrame, max_rounds: int = 200)
                 .filter(F.col("upstream") != F.col("id")).distinct()
                 .join(reached, ["id", "upstream"], "left_anti")
                 .withColumn("hops", F.lit(hop)))
-        step = _cut(step)
+        step = _keep(step, hop)
         if step.limit(1).count() == 0:
             break
-        reached = _cut(reached.unionByName(step))
+        reached = _keep(reached.unionByName(step), hop)
         frontier = step
     return reached
