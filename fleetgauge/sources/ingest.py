@@ -18,6 +18,7 @@ from fleetgauge.functions import day, month_start
 from fleetgauge.sinks.tables import commit, current_version, merge_by_key, read_current, write_snapshot
 from fleetgauge.sources.tables import SCHEMAS
 
+
 def transfer_rules() -> list[tuple[str, Column]]:
     """Rules a raw transfer row must pass, in the order they are checked."""
     return [

@@ -1,11 +1,11 @@
 """Streaming jobs over arriving fuel-transfer files.
 
-Each job reads the files as a stream with the declared schema and processes
-every micro-batch with ``foreachBatch`` into versioned tables whose snapshot
-number is the batch id. Spark's checkpoint records which files each batch
-covered; a batch replayed after a restart rewrites its own snapshot with the
-same content, so the tables end up exactly as if every file were processed
-once.
+Each job reads the files as a stream with the declared schema and merges
+every micro-batch with ``foreachBatch`` into merge-on-read tables under a
+version numbered by the batch id. Spark's checkpoint records which files each
+batch covered; a batch replayed after a restart writes its own version again
+with the same content, so the tables end up exactly as if every file were
+processed once.
 """
 
 from __future__ import annotations
