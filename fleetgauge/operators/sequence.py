@@ -24,7 +24,12 @@ from fleetgauge.operators.meter import MAX_BUCKETS, MAX_HOT_KEYS
 
 
 def _position(df: DataFrame, col: str) -> Column:
-    """The leading ordering column as a number, for quantile cut points."""
+    """The leading ordering column as a number, for quantile cut points.
+
+    The mapping never reverses the column's order (equal values map to equal
+    numbers); text maps to its first seven UTF-8 bytes read as a big-endian
+    number, which follows Spark's byte-wise text order.
+    """
     dtype = df.schema[col].dataType.typeName()
     c = F.col(col)
     if dtype == "timestamp_ntz":
@@ -33,6 +38,9 @@ def _position(df: DataFrame, col: str) -> Column:
         return F.unix_micros(c)
     if dtype == "date":
         return F.unix_date(c).cast("long")
+    if dtype == "string":
+        prefix = F.hex(F.substring(F.encode(c, "UTF-8"), 1, 7))
+        return F.conv(F.rpad(prefix, 14, "0"), 16, 10).cast("long")
     return c.cast("double")
 
 

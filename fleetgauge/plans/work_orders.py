@@ -81,7 +81,7 @@ def work_order_labor(t: FleetTables, start, end) -> DataFrame:
                     "labor_hours").distinct())
     shown = suppress_repeats(rows, "entity_name", ["entity_name"],
                              ["work_order_id", "mechanic", "date_worked", "work_done", "labor_hours"],
-                             key_col="entity_key")
+                             key_col="entity_key", rows_bound=t.labor_entries.count())
     return (shown.select("entity_key", "row_number", "entity_name", "work_order_id", "mechanic",
                          "date_worked", "work_done", "labor_hours")
             .orderBy(F.col("entity_key").asc_nulls_first(), "row_number"))
@@ -124,7 +124,8 @@ def work_order_parts(t: FleetTables, start, end) -> DataFrame:
             .distinct())
     order = ["work_order_id", "date_utilized", "work_done", "part_name", "part_number",
              "part_description", "quantity", "unit_price", "parts_cost"]
-    shown = suppress_repeats(rows, "entity_name", ["entity_name"], order, key_col="entity_key")
+    shown = suppress_repeats(rows, "entity_name", ["entity_name"], order, key_col="entity_key",
+                             rows_bound=t.part_issues.count())
     return (shown.select("entity_key", "row_number", "entity_name", *order)
             .orderBy(F.col("entity_key").asc_nulls_first(), "row_number"))
 
@@ -148,7 +149,7 @@ def work_order_invoice_costs(t: FleetTables, start, end) -> DataFrame:
             .distinct())
     shown = suppress_repeats(rows, "work_order_id", ["work_order_id"],
                              ["invoice_number", "part_number", "part_cost", "entity_name"],
-                             key_col="order_key")
+                             key_col="order_key", rows_bound=t.part_issues.count())
     return (shown.select("order_key", "row_number", "work_order_id", "entity_name",
                          "invoice_number", "part_number", "part_cost")
             .orderBy("order_key", "row_number"))

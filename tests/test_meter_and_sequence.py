@@ -87,3 +87,15 @@ def test_sequence_scan_hot_key_split_equals_single_window(spark):
             prev = r[3]
     got = {r.id: (r.previous_qty, r.running_qty, r.is_first) for r in split.collect()}
     assert got == expected
+
+
+def test_sequence_scan_splits_on_text_order(spark):
+    rnd = random.Random(12)
+    words = ["", "a", "ab", "abc", "b", "ba", "zz", "ünï", "INV-1", "INV-10", "INV-2"]
+    rows = [(("HOT" if rnd.random() < 0.8 else "G"), f"{rnd.choice(words)}{rnd.randint(0, 40)}", i)
+            for i in range(1500)] + [("HOT", None, 9999)]
+    df = spark.createDataFrame(rows, "g string, label string, i int")
+    plain = sequence_scan(df, ["g"], ["label", "i"], lag_cols=["i"], sum_cols=["i"])
+    split = sequence_scan(df, ["g"], ["label", "i"], lag_cols=["i"], sum_cols=["i"], hot_key_rows=50)
+    cols = ["g", "label", "i", "previous_i", "running_i", "is_first"]
+    assert _rows(plain, cols) == _rows(split, cols)
