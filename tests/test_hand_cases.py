@@ -5,7 +5,7 @@ from decimal import Decimal as Dec
 
 from fleet_rows import row, tables
 from fleetgauge.operators.meter import meter_delta
-from fleetgauge.plans import equipment, fuel, parts, warehouse, work_orders
+from fleetgauge.plans import equipment, fuel, fuel_activity, parts, warehouse, work_orders
 from fleetgauge.operators.repairs import work_order_labor_cost
 
 def D(x):
@@ -225,3 +225,23 @@ def test_c22_parcel_limits(spark):
         ('129.00"', warehouse.GIRTH_PASS, warehouse.WEIGHT_FAIL)
     assert (out["B"].girth_text, out["B"].girth_verdict, out["B"].weight_verdict) == \
         ('"', warehouse.GIRTH_FAIL, warehouse.WEIGHT_PASS)
+
+
+def test_stick_reading_sees_transfers_up_to_its_instant(spark):
+    supply = row("fuel_containers", container_id="S1", code="S1", equipment_uid="U1", fluid_code="ON-ROAD",
+                 is_burn_tank=False, attached_type=1, is_deleted=False)
+    at = datetime(2024, 2, 1, 8)
+    moves = [row("fuel_transfers", transfer_id="in", transfer_date=datetime(2024, 2, 1, 7), modified_at=at,
+                 transfer_type=2, destination_container_id="S1", quantity=D(100), layers=[]),
+             row("fuel_transfers", transfer_id="same", transfer_date=at, modified_at=at, transfer_type=0,
+                 source_container_id="S1", destination_container_id="T1", quantity=D(30), layers=[]),
+             row("fuel_transfers", transfer_id="later", transfer_date=datetime(2024, 2, 1, 9), modified_at=at,
+                 transfer_type=0, source_container_id="S1", destination_container_id="T1", quantity=D(5), layers=[])]
+    # Made-up field notes: one stick reading and one note without a depth.
+    notes = [row("unit_log", entry_id=1, equipment_id=1, logged_at=at, entry_kind="TASK", task_name=" tank stick",
+                 notes="Stick 42.5 in, topped"),
+             row("unit_log", entry_id=2, equipment_id=1, logged_at=at, entry_kind="TASK", task_name="TANK STICK",
+                 notes="gauge broken")]
+    t = tables(spark, equipment=[unit(1)], fuel_containers=[supply], fuel_transfers=moves, unit_log=notes)
+    (r,) = fuel_activity.tank_stick_readings(t).collect()
+    assert (r.entry_id, r.stick_inches, r.book_balance, r.transfers_before) == (1, D("42.50"), D("70.00"), 2)
