@@ -220,6 +220,7 @@ def job_location_names(t: FleetTables) -> DataFrame:
 
 
 def equipment_location_history_for_jobs_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The location history limited to locations named like a job code: the regulated-site list."""
     t = FleetTables(spark, folder)
     return equipment_location_history(t, D.LOCATION_CUTOFF, D.LOCATION_CODE_FROM,
                                       D.LOCATION_CODE_TO, job_codes=job_location_names(t))

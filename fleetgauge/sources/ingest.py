@@ -115,6 +115,7 @@ def clean_unit_log(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def ingest_unit_log(spark: SparkSession, source: str, target: str) -> DataFrame:
+    """Load the unit field log: quarantine invalid entries, drop telemetry repeats, write by log_date."""
     good, bad = clean_unit_log(read_raw(spark, source, "unit_log"))
     _write(spark, bad, f"{target}/quarantine")
     return _write(spark, good, f"{target}/clean", "log_date")
@@ -127,6 +128,7 @@ def clean_labor_entries(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def ingest_labor_entries(spark: SparkSession, source: str, target: str) -> DataFrame:
+    """Load time-card lines: quarantine impossible hours and drop lines keyed twice."""
     good, bad = clean_labor_entries(read_raw(spark, source, "labor_entries"))
     _write(spark, bad, f"{target}/quarantine")
     return _write(spark, good, f"{target}/clean")
@@ -156,6 +158,7 @@ def split_part_issues(raw: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
 
 
 def ingest_part_issues(spark: SparkSession, source: str, target: str) -> DataFrame:
+    """Split part issues into an issue table and a receipt-line table, quarantining disagreeing receipts."""
     issues, lines, bad = split_part_issues(read_raw(spark, source, "part_issues"))
     _write(spark, issues, f"{target}/issues")
     _write(spark, bad, f"{target}/quarantine")
