@@ -10,7 +10,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetgauge.llm import bpe, packing, token_counts
+from fleetgauge.llm import bpe, line_dedup, packing, quality_rules, sharding, token_counts
+from fleetgauge.llm.common import written
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -34,3 +35,20 @@ def encoded_documents_job(spark: SparkSession, folder: str) -> DataFrame:
 def token_counts_job(spark: SparkSession, folder: str) -> DataFrame:
     """Bytes and tokens of each document, and whether it exceeds one training sequence."""
     return token_counts.count_tokens(table(spark, folder, "documents"), tokenizer("byte_bpe_50k.json"))
+
+
+def shards_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's place in 16 shards of near equal size that keep equal texts together."""
+    return sharding.shard_documents(table(spark, folder, "documents"))
+
+
+def documents_without_repeats_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents without the passages that stand earlier in the corpus."""
+    return line_dedup.remove_repeats(table(spark, folder, "documents"))
+
+
+def quality_verdicts_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts of each document, and whether the quality rules keep it."""
+    measured = written(quality_rules.with_measures(table(spark, folder, "documents")).drop("text", "source", "n_chars"), "quality")
+    cutoffs = quality_rules.choose_cutoffs(quality_rules.labelled(measured, table(spark, folder, "labels")), "lang", "quality")
+    return quality_rules.judge(measured, cutoffs, "lang").select("doc_id", *quality_rules.COUNTS, "base_failed", "kept")
