@@ -1,0 +1,31 @@
+"""Connected components of a large graph, by rewiring edges to ever smaller neighbours."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from fleetgauge.llm.common import written
+
+
+def components(edges: DataFrame) -> DataFrame:
+    """The smallest node that each node of ``edges`` (columns ``a`` and ``b``, a sortable type) can reach.
+
+    Each round hangs every node's larger neighbours, then its smaller ones, under the smallest of
+    them. Chains shorten quickly, so rounds are few, and they go on until nothing changes. Edges are
+    only joined with one minimum for each node, which Spark can split for a node with many edges.
+    Returns ``node`` and ``component``; nodes without an edge to another have no row.
+    """
+    larger = lambda e: e.filter("a != b").select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct()
+    current, before = written(larger(edges), "edges"), None
+    while True:
+        state = current.agg(F.count(F.lit(1)).alias("n"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)")).alias("h")).first()
+        if state == before:
+            return current.select(F.col("u").alias("node"), F.col("v").alias("component"))
+        before = state
+        both = current.union(current.select(F.col("v"), F.col("u")))
+        least = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("m", "u").alias("m"))
+        hung = larger(both.filter("v > u").join(least, "u").select(F.col("v").alias("a"), F.col("m").alias("b")))
+        below = hung.groupBy("u").agg(F.min("v").alias("m"))
+        moved = hung.join(below, "u").select(F.col("v").alias("a"), F.col("m").alias("b"))
+        current = written(larger(moved.union(below.select("u", "m"))), "edges")

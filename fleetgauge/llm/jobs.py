@@ -9,8 +9,9 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from fleetgauge.llm import bpe, line_dedup, packing, quality_rules, sharding, token_counts
+from fleetgauge.llm import bpe, line_dedup, near_dedup, packing, quality_rules, sharding, token_counts
 from fleetgauge.llm.common import written
 
 
@@ -52,3 +53,9 @@ def quality_verdicts_job(spark: SparkSession, folder: str) -> DataFrame:
     measured = written(quality_rules.with_measures(table(spark, folder, "documents")).drop("text", "source", "n_chars"), "quality")
     cutoffs = quality_rules.choose_cutoffs(quality_rules.labelled(measured, table(spark, folder, "labels")), "lang", "quality")
     return quality_rules.judge(measured, cutoffs, "lang").select("doc_id", *quality_rules.COUNTS, "base_failed", "kept")
+
+
+def near_duplicates_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near duplicates of each document, and the one document of it to keep."""
+    groups = near_dedup.near_duplicates(table(spark, folder, "documents"))
+    return groups.select("doc_id", "n_shingles", "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"))
