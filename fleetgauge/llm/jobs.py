@@ -11,8 +11,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetgauge.llm import bpe, line_dedup, near_dedup, packing, quality_rules, sharding, token_counts
+from fleetgauge.llm import (bpe, language_id, line_dedup, near_dedup, packing, quality_rules, sharding,
+                            token_counts, warc)
 from fleetgauge.llm.common import written
+from fleetgauge.session import run_dir
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -59,3 +61,18 @@ def near_duplicates_job(spark: SparkSession, folder: str) -> DataFrame:
     """The group of near duplicates of each document, and the one document of it to keep."""
     groups = near_dedup.near_duplicates(table(spark, folder, "documents"))
     return groups.select("doc_id", "n_shingles", "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"))
+
+
+def archived_pages_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Pages written to WARC archives in the shared folder and read back from them."""
+    archive = run_dir(spark, "archives")
+    warc.write_archives(table(spark, folder, "pages"), archive)
+    return warc.read_archives(spark, archive).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def languages_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The predicted language of each document; a quarter of them, by their id, is held out from learning."""
+    documents = table(spark, folder, "documents")
+    held_out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % 4 == 2
+    model = language_id.learn(documents.filter(~held_out))
+    return language_id.with_language(documents.select("doc_id", held_out.alias("held_out"), "text"), model).drop("text")
