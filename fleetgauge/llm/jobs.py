@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetgauge.llm import (bpe, language_id, line_dedup, near_dedup, packing, quality_rules, sharding,
+from fleetgauge.llm import (bpe, language_id, line_dedup, near_dedup, neighbours, packing, quality_rules, sharding,
                             token_counts, warc)
 from fleetgauge.llm.common import written
 from fleetgauge.session import run_dir
@@ -52,7 +52,7 @@ def documents_without_repeats_job(spark: SparkSession, folder: str) -> DataFrame
 
 def quality_verdicts_job(spark: SparkSession, folder: str) -> DataFrame:
     """Counts of each document, and whether the quality rules keep it."""
-    measured = written(quality_rules.with_measures(table(spark, folder, "documents")).drop("text", "source", "n_chars"), "quality")
+    measured = written(quality_rules.with_measures(table(spark, folder, "documents").select("doc_id", "lang", "text")).drop("text"), "quality")
     cutoffs = quality_rules.choose_cutoffs(quality_rules.labelled(measured, table(spark, folder, "labels")), "lang", "quality")
     return quality_rules.judge(measured, cutoffs, "lang").select("doc_id", *quality_rules.COUNTS, "base_failed", "kept")
 
@@ -76,3 +76,9 @@ def languages_job(spark: SparkSession, folder: str) -> DataFrame:
     held_out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % 4 == 2
     model = language_id.learn(documents.filter(~held_out))
     return language_id.with_language(documents.select("doc_id", held_out.alias("held_out"), "text"), model).drop("text")
+
+
+def nearest_vectors_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten nearest embeddings of every hundredth one, searched among all."""
+    vectors = table(spark, folder, "embeddings")
+    return neighbours.nearest(vectors, vectors.filter(F.col("vec_id") % 100 == 0))

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from fleetgauge.llm.common import importable_on_workers, portions, text_or_empty
+from fleetgauge.llm.common import importable_on_workers, portions
 
 UNKNOWN = "und"
 #: Labelled texts of each language to learn from, and the words of each that are used.
@@ -200,17 +200,16 @@ def with_language(documents: DataFrame, model: Model) -> DataFrame:
     """
     importable_on_workers(documents.sparkSession)
     shared = documents.sparkSession.sparkContext.broadcast(model)
-    kept = [c for c in documents.columns if c not in ("lang_pred", "score", "_whole")]
+    kept = [c for c in documents.columns if c not in ("lang_pred", "score")]
 
     def tag(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tagger = Tagger(shared.value)
-        for batch in portions(batches, "_whole"):
-            texts = batch.column("_whole").to_pylist()
+        for batch in portions(batches):
+            texts = batch.column("text").fill_null("").to_pylist()
             found = tagger.tag(texts) if shared.value.languages else [(UNKNOWN, 0.0)] * len(texts)
             languages, scores = zip(*found)
-            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(languages, pa.string()), pa.array(scores, pa.float64())],
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(languages, pa.string()), pa.array(scores, pa.float64())],
                                              [*kept, "lang_pred", "score"])
 
-    rows = documents.select(*kept, text_or_empty().alias("_whole"))
-    schema = documents.select(*kept, F.lit("").alias("lang_pred"), F.lit(0.0).alias("score")).schema
-    return rows.mapInArrow(tag, schema)
+    rows = documents.select(*kept)
+    return rows.mapInArrow(tag, rows.select("*", F.lit("").alias("lang_pred"), F.lit(0.0).alias("score")).schema)

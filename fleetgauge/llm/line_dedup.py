@@ -44,24 +44,26 @@ def remove_repeats(documents: DataFrame, keys: tuple[str, str] = ("doc_id", "tex
     the same id and text are one document and stay alike.
     """
     doc_id, text = keys
-    known = documents.withColumn("_text", F.xxhash64(text))
-    found = (known.select(F.col(doc_id).alias("_id"), "_text", F.inline(windows(text_or_empty(text)))))
-    place = F.struct("_id", "_text", "start")
+    known = documents.select(F.struct("*").alias("document"), F.col(doc_id).alias("id"), F.xxhash64(text).alias("code"))
+    body = F.col("document")[text]
+    found = known.select("id", "code", F.inline(windows(text_or_empty(body))))
+    place = F.struct("id", "code", "start")
     repeated = (found.groupBy("a", "b").agg(F.min(place).alias("first"), F.max(place).alias("last"))
                 .filter("first != last").select("a", "b", "first"))
     covered = (found.join(repeated, ["a", "b"]).filter(~F.col("first").eqNullSafe(place))
-               .groupBy("_id", "_text").agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("_covered")))
-    joined = known.join(covered.withColumnRenamed("_text", "_same"),
-                        F.col("_id").eqNullSafe(F.col(doc_id)) & (F.col("_same") == F.col("_text")), "left")
-    lines = F.split(text, "\n")
+               .groupBy("id", "code").agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("covered"))
+               .select(F.col("id").alias("same_id"), F.col("code").alias("same_code"), "covered"))
+    joined = known.join(covered, F.col("same_id").eqNullSafe(F.col("id")) & (F.col("same_code") == F.col("code")), "left")
+    lines = F.split(body, "\n")
     # Windows are in order of start and of end: cut out each one's lines that the one before left.
     after = lambda c: F.transform(c, lambda x: x["end"] + 1)
     starts = lambda c: F.concat(F.transform(c, lambda x: x["start"]), F.array(F.size(lines)))
-    kept = F.transform(F.array(F.struct(lines.alias("lines"), F.concat(F.array(F.lit(0)), after(F.col("_covered"))).alias("from"),
-                                        starts(F.col("_covered")).alias("to"))),
+    kept = F.transform(F.array(F.struct(lines.alias("lines"), F.concat(F.array(F.lit(0)), after(F.col("covered"))).alias("from"),
+                                        starts(F.col("covered")).alias("to"))),
                        lambda x: F.flatten(F.transform(x["from"], lambda a, i: F.slice(
                            x["lines"], a + 1, F.greatest(F.get(x["to"], i) - a, F.lit(0))))))[0]
-    out = (joined.withColumn("_kept", F.when(F.col("_covered").isNotNull(), kept))
-           .withColumn("lines_removed", F.when(F.col("_kept").isNull(), 0).otherwise(F.size(lines) - F.size("_kept")))
-           .withColumn(text, F.when(F.col("_kept").isNull(), F.col(text)).otherwise(F.array_join("_kept", "\n"))))
-    return out.select(*[c for c in documents.columns if c != "lines_removed"], "lines_removed")
+    whole = F.col("kept").isNull()
+    return (joined.withColumn("kept", F.when(F.col("covered").isNotNull(), kept)).select(
+        F.col("document").withField(text, F.when(whole, body).otherwise(F.array_join("kept", "\n"))).alias("document"),
+        F.when(whole, 0).otherwise(F.size(lines) - F.size("kept")).alias("lines_removed"))
+        .select(*[F.col("document")[c].alias(c) for c in documents.columns if c != "lines_removed"], "lines_removed"))

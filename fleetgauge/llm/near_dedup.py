@@ -157,7 +157,7 @@ def drop_near_duplicates(documents: DataFrame) -> DataFrame:
     A row that repeats the id and text of another is dropped too.
     """
     kept = (near_duplicates(documents).filter(F.col("doc_id").eqNullSafe(F.col("component_id")) & (F.col("code") == F.col("first_code")))
-            .select(F.col("doc_id").alias("_kept_id"), F.col("code").alias("_code")).distinct())
-    coded = documents.withColumn("_code_of_text", F.xxhash64("text"))
-    joined = coded.join(kept, F.col("_kept_id").eqNullSafe(coded["doc_id"]) & (F.col("_code") == F.col("_code_of_text")))
-    return joined.dropDuplicates(["_kept_id", "_code"]).select(documents.columns)
+            .select("doc_id", "code").distinct())
+    rows = documents.select(F.struct("*").alias("document"), F.col("doc_id").alias("id"), F.xxhash64("text").alias("text_code"))
+    joined = rows.join(kept, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("code") == F.col("text_code")))
+    return joined.dropDuplicates(["id", "text_code"]).select("document.*")

@@ -17,7 +17,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetgauge.llm.common import text_or_empty
+from fleetgauge.llm.common import text_or_empty, written
 
 SPACES = " \t\n\x0b\x0c\r"
 SYMBOLS = "#*$%&|<>"
@@ -141,3 +141,11 @@ def labelled(measured: DataFrame, labels: DataFrame) -> DataFrame:
     """Measured documents with their ``quality``; of several labels for an id the worst counts."""
     known = labels.groupBy("doc_id").agg(F.min("quality").alias("quality"))
     return measured.select("doc_id", "lang", *[PREFIX + r for r in RULES]).join(known, "doc_id")
+
+
+def keep_good(documents: DataFrame, labels: DataFrame) -> DataFrame:
+    """The rows that the quality rules keep, with all their columns; cutoffs come from ``labels`` of these documents."""
+    rows = documents.select(F.struct("*").alias("document"), "doc_id", "lang", "text")
+    measured = written(with_measures(rows).drop("text"), "quality")
+    cutoffs = choose_cutoffs(labelled(measured, labels), "lang", "quality")
+    return judge(measured, cutoffs, "lang").filter("kept").select("document.*")
