@@ -48,6 +48,12 @@ def week_start(c) -> Column:
     return F.date_trunc("week", _col(c)).cast("date")
 
 
+def start_of(c, seconds: int) -> Column:
+    """A zone-less timestamp cut to whole steps of ``seconds`` since 1970, in any session time zone."""
+    past = F.pmod(epoch_micros(c), F.lit(seconds * 1_000_000))
+    return F.timestamp_add("MICROSECOND", -past, _col(c)).cast("timestamp_ntz")
+
+
 def epoch_micros(c) -> Column:
     """Microseconds from 1970-01-01 00:00 to a zone-less timestamp, independent of the session time zone."""
     return F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), _col(c))

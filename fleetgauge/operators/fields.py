@@ -59,6 +59,21 @@ def with_operator(units: DataFrame, fields: DataFrame, name: str = "operator") -
             .withColumn(name, shown).drop("_op", "_unassigned"))
 
 
+def shown_operators(fields: DataFrame) -> DataFrame:
+    """(equipment_id, operator) for every Operator row, with the fallback only where it is needed.
+
+    A blank Operator shows the unit's Unassigned Description, once for each
+    different value of it; rows of that field never repeat a unit whose
+    Operator is filled in.
+    """
+    ops = field_values(fields, "Operator", alias="_op")
+    fallback = field_values(fields, "Unassigned Description", alias="_unassigned").distinct()
+    blank = F.rtrim(F.col("_op")) == ""
+    filled = ops.filter(~F.coalesce(blank, F.lit(False))).withColumnRenamed("_op", "operator")
+    return filled.unionByName(ops.filter(blank).join(fallback, "equipment_id", "left")
+                              .select("equipment_id", F.col("_unassigned").alias("operator")))
+
+
 def operator_assignment(equipment: DataFrame, fields: DataFrame) -> DataFrame:
     """(equipment_id, operator) for every unit and pair of its operator fields."""
     return with_operator(equipment.select("equipment_id"), fields)

@@ -1,87 +1,74 @@
-"""Graph operators over the container network, as iterated joins.
+"""Graph operators, as iterated joins that go on until nothing changes.
 
-Each round is one join and one aggregation. The working set of a round is
-persisted (memory, spilling to disk) so that the convergence check and the
-next round share one evaluation, and every few rounds it is checkpointed to
-the shared checkpoint folder, which keeps lineage short: a lost executor only
-repeats the rounds since the last checkpoint.
+Every round writes its result to the shared folder and the next one reads it
+back, so lineage stays short, nothing piles up in memory and a lost executor
+costs a read.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetgauge.session import shared_dir
+from fleetgauge.session import written
 
-# Rounds between reliable checkpoints of a graph's working set.
-CHECKPOINT_EVERY = 4
 
+def components(edges: DataFrame) -> DataFrame:
+    """The smallest node that each node of ``edges`` (columns ``a`` and ``b``, a sortable type) can reach.
 
-def _cut(df: DataFrame) -> DataFrame:
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
-
+    Each round hangs every node's larger neighbours, then its smaller ones, under the smallest of
+    them. Chains shorten with every round, so rounds grow with the logarithm of the longest chain.
+    Edges are only joined with one minimum for each node, which Spark can split for a node with many
+    edges. Returns ``node`` and ``component``; nodes without an edge, or with NULL, have no row.
+    """
+    def larger(e: DataFrame) -> DataFrame:
+        return e.filter("a != b").select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct()
 
-def _keep(df: DataFrame, round_number: int) -> DataFrame:
-    """Persist a round's result, checkpointing it every ``CHECKPOINT_EVERY`` rounds."""
-    if round_number % CHECKPOINT_EVERY == 0:
-        return _cut(df)
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
+    current, before = written(larger(edges), "edges"), None
+    while True:
+        code = F.xxhash64("u", "v").cast("decimal(38,0)")
+        state = current.agg(F.count(F.lit(1)).alias("n"), F.sum(code).alias("codes")).first()
+        if state == before:
+            return current.select(F.col("u").alias("node"), F.col("v").alias("component"))
+        before = state
+        both = current.union(current.select(F.col("v"), F.col("u")))
+        least = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("m", "u").alias("m"))
+        hung = larger(both.filter("v > u").join(least, "u").select(F.col("v").alias("a"), F.col("m").alias("b")))
+        below = hung.groupBy("u").agg(F.min("v").alias("m"))
+        moved = hung.join(below, "u").select(F.col("v").alias("a"), F.col("m").alias("b"))
+        current = written(larger(moved.union(below.select("u", "m"))), "edges")
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 200) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Label every node with the smallest node id of its undirected component.
 
-    ``nodes`` has a column ``id``; ``edges`` has ``src`` and ``dst``. Labels
-    start as the node's own id and each round takes the smallest label among
-    a node and its neighbours, until no label changes. Returns (id, component).
+    ``nodes`` has a column ``id``; ``edges`` has ``src`` and ``dst``. Returns (id, component).
     """
-    und = (edges.select("src", "dst")
-           .unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-           .filter(F.col("src").isNotNull() & F.col("dst").isNotNull() & (F.col("src") != F.col("dst")))
-           .distinct())
-    und = _cut(und)
-    labels = _cut(nodes.select("id").distinct().withColumn("component", F.col("id")))
-    for round_number in range(1, max_rounds + 1):
-        offers = (und.join(labels.withColumnRenamed("id", "src"), "src")
-                  .groupBy(F.col("dst").alias("id")).agg(F.min("component").alias("offer")))
-        updated = (labels.join(offers, "id", "left")
-                   .select("id", F.least("component", F.coalesce("offer", "component")).alias("component"),
-                           (F.col("offer") < F.col("component")).alias("_changed")))
-        updated = _keep(updated, round_number)
-        changed = updated.filter(F.col("_changed")).limit(1).count()
-        labels.unpersist()
-        labels = updated.drop("_changed")
-        if changed == 0:
-            break
-    return labels
+    found = components(edges.select(F.col("src").alias("a"), F.col("dst").alias("b")))
+    return (nodes.select("id").distinct().join(found, F.col("id") == F.col("node"), "left")
+            .select("id", F.coalesce("component", "id").alias("component")))
 
 
-def upstream_reach(targets: DataFrame, edges: DataFrame, max_rounds: int = 200) -> DataFrame:
+def upstream_reach(targets: DataFrame, edges: DataFrame) -> DataFrame:
     """Every node from which a target can be reached along directed edges, with the fewest hops.
 
     ``targets`` has ``id``; ``edges`` has ``src`` and ``dst``. Breadth-first,
-    one round per hop: the frontier of the last round steps one edge upstream
-    and keeps only (target, node) pairs not reached before. A target is never
-    its own upstream. Returns (id, upstream, hops).
+    one round per hop until no new pair is found: the frontier of the last
+    round steps one edge upstream and keeps only (target, node) pairs not
+    reached before. A target is never its own upstream. Returns (id, upstream, hops).
     """
-    e = _cut(edges.select("src", "dst").filter(F.col("src").isNotNull() & F.col("dst").isNotNull()
-                                               & (F.col("src") != F.col("dst"))).distinct())
-    frontier = (targets.select(F.col("id").alias("dst")).distinct().join(e, "dst")
-                .select(F.col("dst").alias("id"), F.col("src").alias("upstream"), F.lit(1).alias("hops")))
-    frontier = _cut(frontier)
-    reached = frontier
-    for hop in range(2, max_rounds + 2):
+    e = written(edges.select("src", "dst").filter(F.col("src") != F.col("dst")).distinct(), "edges")
+    first = (targets.select(F.col("id").alias("dst")).distinct().join(e, "dst")
+             .select(F.col("dst").alias("id"), F.col("src").alias("upstream"), F.lit(1).alias("hops")))
+    reached = frontier = written(first, "reach")
+    hop = 1
+    while not frontier.isEmpty():
+        hop += 1
         step = (frontier.select("id", F.col("upstream").alias("dst")).join(e, "dst")
                 .select("id", F.col("src").alias("upstream"))
                 .filter(F.col("upstream") != F.col("id")).distinct()
                 .join(reached, ["id", "upstream"], "left_anti")
                 .withColumn("hops", F.lit(hop)))
-        step = _keep(step, hop)
-        if step.limit(1).count() == 0:
-            break
-        reached = _keep(reached.unionByName(step), hop)
-        frontier = step
+        frontier = written(step, "reach")
+        reached = reached.unionByName(frontier)
     return reached

@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 
 from fleetgauge.functions import epoch_micros
 from fleetgauge.operators import meter
-from fleetgauge.operators.meter import MAX_BUCKETS, MAX_HOT_KEYS
 
 
 def _position(df: DataFrame, col: str) -> Column:
@@ -60,22 +59,19 @@ def with_buckets(df: DataFrame, keys: Sequence[str], lead: str, hot_key_rows: in
     if rows_bound is not None and rows_bound <= hot_key_rows:
         return df.withColumn("_bucket", F.lit(0)), False
     stats = key_sizes if key_sizes is not None else df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
-    sizes = stats.agg(F.sum("_rows").alias("total"), F.max("_rows").alias("largest")).first()
-    total, largest = (sizes["total"] or 0), (sizes["largest"] or 0)
-    threshold = max(hot_key_rows, math.ceil(total / MAX_HOT_KEYS))
-    if largest <= threshold:
+    largest = stats.agg(F.max("_rows")).first()[0] or 0
+    if largest <= hot_key_rows:
         return df.withColumn("_bucket", F.lit(0)), False
-    buckets = min(MAX_BUCKETS, max(2, math.ceil(largest / threshold)))
+    buckets = max(2, math.ceil(largest / hot_key_rows))
     pos = _position(df, lead)
-    hot = stats.filter(F.col("_rows") > threshold).select(*keys)
-    # At most MAX_HOT_KEYS rows of buckets - 1 cut points each: safe to broadcast.
-    bounds = (df.join(F.broadcast(hot), keys, "left_semi").filter(pos.isNotNull())
+    hot = stats.filter(F.col("_rows") > hot_key_rows).select(*keys)
+    bounds = (df.join(hot, keys, "left_semi").filter(pos.isNotNull())
               .groupBy(*keys)
               .agg(F.percentile_approx(pos, [i / buckets for i in range(1, buckets)],
                                        max(10_000, 40 * buckets)).alias("_bounds")))
     bucket = (F.when(pos.isNull(), F.lit(-1)).when(F.col("_bounds").isNull(), F.lit(0))
               .otherwise(F.size(F.filter("_bounds", lambda b: b < pos))))
-    return (df.join(F.broadcast(bounds), keys, "left")
+    return (df.join(bounds, keys, "left")
             .withColumn("_bucket", bucket).drop("_bounds")), True
 
 

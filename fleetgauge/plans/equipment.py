@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetgauge.functions import (cut, day, ntz, decimal_text, description_first_label, long_label,
-                                  short_label, whole_units_between)
+                                  short_label, start_of, whole_units_between)
 from fleetgauge.operators.fields import (STANDARD_FIELDS, custom_field_lookup, field_values,
-                                         operator_assignment, with_operator)
+                                         operator_assignment, shown_operators)
 from fleetgauge.operators.fuel import last_seen
 from fleetgauge.plans import defaults as D
 from fleetgauge.sources import FleetTables
@@ -38,7 +38,7 @@ def equipment_roster(t: FleetTables, code_from: str = "0900", code_to: str = "99
     units = t.equipment.filter(~F.col("is_deleted")
                                & F.col("accounting_code").between(code_from, code_to))
     units = units.join(field_values(t.equipment_fields, "Transmission"), "equipment_id", "left")
-    units = with_operator(units, t.equipment_fields)
+    units = units.join(shown_operators(t.equipment_fields), "equipment_id", "left")
     serial = F.when(F.col("serial_no").isNull() | (F.rtrim("serial_no") == ""), F.col("vin")) \
         .otherwise(F.col("serial_no"))
     current = F.when(F.col("meter_hours") == 0, F.col("odometer_true_miles")) \
@@ -69,8 +69,7 @@ def stale_meter_readings(t: FleetTables, as_of, months: int = 3) -> DataFrame:
                  | ((F.col("odometer_true_miles") > 0) & ~F.col("tank_deleted")))
     owners = units.join(tanks, "equipment_uid").filter(qualifies).select("equipment_id").distinct()
     rows = units.join(owners, "equipment_id", "left_semi")
-    minute = F.date_trunc("minute", F.greatest("meter_reading_at", "odometer_reading_at")
-                          + F.expr("INTERVAL 30 SECONDS")).cast("timestamp_ntz")
+    minute = start_of(F.greatest("meter_reading_at", "odometer_reading_at") + F.expr("INTERVAL 30 SECONDS"), 60)
     grouped = (rows.groupBy(F.col("accounting_code").alias("vehicle"),
                             description_first_label().alias("description"))
                .agg(F.max(F.greatest("meter_true_hours", "odometer_true_miles")).alias("reading"),

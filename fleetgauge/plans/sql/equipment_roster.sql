@@ -1,11 +1,11 @@
 WITH ops AS (
-  SELECT e.equipment_id,
+  SELECT entity_id AS equipment_id,
          CASE WHEN rtrim(o.string_value) = '' THEN u.string_value ELSE o.string_value END AS operator
-  FROM equipment e
-  LEFT JOIN equipment_fields o ON o.entity_id = e.equipment_id AND NOT o.is_deleted
-       AND upper(rtrim(o.field_name)) = 'OPERATOR'
-  LEFT JOIN equipment_fields u ON u.entity_id = e.equipment_id AND NOT u.is_deleted
-       AND upper(rtrim(u.field_name)) = 'UNASSIGNED DESCRIPTION'
+  FROM equipment_fields o
+  LEFT JOIN (SELECT DISTINCT entity_id AS unit, string_value FROM equipment_fields
+             WHERE NOT is_deleted AND upper(rtrim(field_name)) = 'UNASSIGNED DESCRIPTION') u
+       ON u.unit = o.entity_id AND rtrim(o.string_value) = ''
+  WHERE NOT o.is_deleted AND upper(rtrim(o.field_name)) = 'OPERATOR'
 ),
 trans AS (SELECT entity_id AS equipment_id, string_value AS transmission FROM equipment_fields
           WHERE NOT is_deleted AND upper(rtrim(field_name)) = 'TRANSMISSION')

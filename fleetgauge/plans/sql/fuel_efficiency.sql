@@ -3,13 +3,13 @@ WITH t AS (
   QUALIFY row_number() OVER (PARTITION BY transfer_id ORDER BY modified_at DESC) = 1
 ),
 ops AS (
-  SELECT e.equipment_id,
+  SELECT DISTINCT entity_id AS equipment_id,
          CASE WHEN rtrim(o.string_value) = '' THEN u.string_value ELSE o.string_value END AS operator
-  FROM equipment e
-  LEFT JOIN equipment_fields o ON o.entity_id = e.equipment_id AND NOT o.is_deleted
-       AND upper(rtrim(o.field_name)) = 'OPERATOR'
-  LEFT JOIN equipment_fields u ON u.entity_id = e.equipment_id AND NOT u.is_deleted
-       AND upper(rtrim(u.field_name)) = 'UNASSIGNED DESCRIPTION'
+  FROM equipment_fields o
+  LEFT JOIN (SELECT DISTINCT entity_id AS unit, string_value FROM equipment_fields
+             WHERE NOT is_deleted AND upper(rtrim(field_name)) = 'UNASSIGNED DESCRIPTION') u
+       ON u.unit = o.entity_id AND rtrim(o.string_value) = ''
+  WHERE NOT o.is_deleted AND upper(rtrim(o.field_name)) = 'OPERATOR'
 ),
 f AS (
   SELECT t.transfer_id, t.transfer_date, t.quantity, t.fluid_code, list_sum(list_transform(list_filter(t.layers, lambda l: l.source_container_id = t.destination_container_id OR l.destination_container_id = t.destination_container_id), lambda l: CASE WHEN l.destination_container_id = t.destination_container_id THEN l.unit_cost * l.quantity ELSE -(l.unit_cost * l.quantity) END)) AS cost,

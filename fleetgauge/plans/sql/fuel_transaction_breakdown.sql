@@ -61,13 +61,13 @@ cnt AS (
   GROUP BY 1, 2
 ),
 ops AS (
-  SELECT e.equipment_id,
+  SELECT DISTINCT entity_id AS equipment_id,
          CASE WHEN rtrim(o.string_value) = '' THEN u.string_value ELSE o.string_value END AS operator
-  FROM equipment e
-  LEFT JOIN equipment_fields o ON o.entity_id = e.equipment_id AND NOT o.is_deleted
-       AND upper(rtrim(o.field_name)) = 'OPERATOR'
-  LEFT JOIN equipment_fields u ON u.entity_id = e.equipment_id AND NOT u.is_deleted
-       AND upper(rtrim(u.field_name)) = 'UNASSIGNED DESCRIPTION'
+  FROM equipment_fields o
+  LEFT JOIN (SELECT DISTINCT entity_id AS unit, string_value FROM equipment_fields
+             WHERE NOT is_deleted AND upper(rtrim(field_name)) = 'UNASSIGNED DESCRIPTION') u
+       ON u.unit = o.entity_id AND rtrim(o.string_value) = ''
+  WHERE NOT o.is_deleted AND upper(rtrim(o.field_name)) = 'OPERATOR'
 )
 SELECT x.accounting_code AS vehicle, x.transfer_date AS date, x.name, o.operator, x.fueler, x.tank_fluid AS fluid,
   coalesce(CAST(CAST(x.odo AS DECIMAL(38,2)) AS VARCHAR), '') || coalesce(CAST(CAST(x.hr AS DECIMAL(38,2)) AS VARCHAR), '') AS readings,
@@ -75,8 +75,8 @@ SELECT x.accounting_code AS vehicle, x.transfer_date AS date, x.name, o.operator
     || CASE WHEN x.rh = 1 THEN '0.00' ELSE coalesce(CAST(CAST(x.ph AS DECIMAL(38,2)) AS VARCHAR), '') END AS previous_reading,
   coalesce(CAST(CAST(x.odo_delta AS DECIMAL(38,2)) AS VARCHAR), '')
     || coalesce(CAST(CAST(x.hr_delta AS DECIMAL(38,2)) AS VARCHAR), '') AS elapsed,
-  c.transaction_count, x.quantity AS gallons,
+  coalesce(c.transaction_count, 0) AS transaction_count, x.quantity AS gallons,
   CAST(x.total_cost / NULLIF(x.quantity, 0) AS DECIMAL(38,6)) AS unit_price, CAST(x.total_cost AS DECIMAL(38,4)) AS total_cost
-FROM x JOIN cnt c ON c.equipment_uid = x.equipment_uid AND c.fl = upper(rtrim(x.tank_fluid))
+FROM x LEFT JOIN cnt c ON c.equipment_uid = x.equipment_uid AND c.fl = upper(rtrim(x.tank_fluid))
 LEFT JOIN ops o ON o.equipment_id = x.equipment_id
 ORDER BY vehicle, date

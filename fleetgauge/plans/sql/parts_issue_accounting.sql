@@ -1,6 +1,6 @@
 WITH i AS (
   SELECT p.*, e.accounting_code,
-         CASE WHEN p.received_qty > 0 THEN CAST(p.line_tax / p.received_qty AS DECIMAL(38,6)) ELSE 0 END AS unit_tax
+         CASE WHEN p.received_qty > 0 THEN p.line_tax / p.received_qty END AS unit_tax
   FROM part_issues p JOIN work_orders w USING (work_order_id)
   JOIN equipment e ON e.equipment_id = w.entity_id
   WHERE p.receipt_line_id IS NOT NULL AND p.receipt_deleted = false AND p.part_deleted = false
@@ -11,10 +11,10 @@ WITH i AS (
 g AS (
   SELECT accounting_code AS vehicle, work_order_id, issued_at AS date, part_number, substr(part_name, 1, 80) AS part_name,
          stock_location AS location, CAST(trunc(sum(quantity)) AS INTEGER) AS quantity, max(unit_price) AS unit_price,
-         max(unit_tax) AS unit_tax
+         arg_max(CAST(line_tax * 10000 AS HUGEINT), unit_tax) AS tax_parts, arg_max(CAST(received_qty * 100 AS HUGEINT), unit_tax) AS received
   FROM i GROUP BY 1, 2, 3, 4, 5, 6
 )
 SELECT vehicle, work_order_id, date, part_number, part_name, location, quantity, unit_price,
-  CAST(unit_tax * quantity AS DECIMAL(38,4)) AS tax, CAST(unit_price * quantity AS DECIMAL(38,4)) AS subtotal,
-  CAST(unit_tax * quantity + unit_price * quantity AS DECIMAL(38,4)) AS total
-FROM g ORDER BY vehicle, work_order_id, part_number
+  tax, CAST(unit_price * quantity AS DECIMAL(38,4)) AS subtotal, CAST(tax + unit_price * quantity AS DECIMAL(38,4)) AS total
+FROM (SELECT *, CAST(CAST(coalesce(sign(tax_parts * quantity) * ((200 * abs(tax_parts * quantity) + received) // (2 * received)), 0)
+                          AS DECIMAL(30,0)) * CAST(0.0001 AS DECIMAL(5,4)) AS DECIMAL(38,4)) AS tax FROM g) ORDER BY vehicle, work_order_id, part_number

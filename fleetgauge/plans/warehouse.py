@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetgauge.functions import decimal_text, month_start, norm_text, whole_units_between
+from fleetgauge.functions import decimal_text, month_start, norm_text, start_of, whole_units_between
 from fleetgauge.operators.parts import parcel_checks
 from fleetgauge.sources import FleetTables
 
@@ -103,7 +103,7 @@ def wh_employee_hourly_throughput(t: FleetTables) -> DataFrame:
     """Log entries, quantity and distinct transaction types per employee and clock hour."""
     return (t.wh_tran_log.filter(F.col("end_tran_date").isNotNull())
             .groupBy("wh_id", "employee_id",
-                     F.date_trunc("hour", "end_tran_date").cast("timestamp_ntz").alias("hour"))
+                     start_of("end_tran_date", 3600).alias("hour"))
             .agg(F.count(F.lit(1)).alias("entries"), F.sum("tran_qty").cast("bigint").alias("quantity"),
                  F.count_distinct("tran_type").alias("tran_types")))
 

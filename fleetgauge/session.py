@@ -11,7 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings a production job wants: adaptive execution with skew-join splitting,
 # a bounded automatic broadcast (Spark checks each side's estimated size against
@@ -67,3 +67,14 @@ def shared_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, name: str) -> str:
     """A new, unused folder below the shared folder for one run of a named job."""
     return f"{shared_dir(spark)}/{name}/{uuid.uuid4().hex}"
+
+
+def written(df: DataFrame, name: str) -> DataFrame:
+    """Write a table to a new folder in the cluster's shared folder and read it back.
+
+    Cuts the lineage, so a lost executor costs a read and not a second computation, and makes
+    every value, generated row ids included, the same for all later readers.
+    """
+    path = run_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from fleetgauge.operators.fuel import fuel_rules, rule_exceptions
 from fleetgauge.sinks.tables import keep_one_per_key, merge_by_key, merge_sums, read_current
+from fleetgauge.functions import start_of
 from fleetgauge.sources.ingest import split_valid, transfer_rules
 from fleetgauge.sources.tables import SCHEMAS
 
@@ -68,6 +69,9 @@ def stream_transfer_upserts(spark: SparkSession, source: str, target: str, check
     return read_current(spark, f"{target}/state")
 
 
+ALERT_SCHEMA = "transfer_id string, problem string, first_version timestamp_ntz, quantity decimal(12,2)"
+
+
 def stream_exception_alerts(spark: SparkSession, source: str, containers: DataFrame, target: str,
                             checkpoint: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Raise one alert per (transfer, problem) as soon as any version breaks a fuel rule.
@@ -85,7 +89,8 @@ def stream_exception_alerts(spark: SparkSession, source: str, containers: DataFr
                      version=batch_id + 1)
 
     _run(transfer_stream(spark, source, max_files_per_trigger).writeStream.foreachBatch(handle), checkpoint)
-    return read_current(spark, target)
+    alerts = read_current(spark, target, ALERT_SCHEMA)
+    return spark.createDataFrame([], ALERT_SCHEMA) if alerts is None else alerts
 
 
 def hourly_flow(state: DataFrame) -> DataFrame:
@@ -104,7 +109,7 @@ def _flow_deltas(rows: DataFrame, sign) -> DataFrame:
     so that a cell can be removed when no transfer touches it any more.
     """
     sign = sign if isinstance(sign, Column) else F.lit(sign)
-    hour = F.date_trunc("hour", "transfer_date").cast("timestamp_ntz")
+    hour = start_of("transfer_date", 3600)
     legs = F.array(
         F.struct(F.col("source_container_id").alias("container_id"), F.lit(True).alias("out")),
         F.struct(F.col("destination_container_id").alias("container_id"), F.lit(False).alias("out")))
@@ -145,8 +150,7 @@ def stream_hourly_flow(spark: SparkSession, source: str, target: str, checkpoint
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
         version = batch_id + 1
-        good, _ = split_valid(batch, transfer_rules())
-        good = good.select(*STATE_COLUMNS)
+        good = batch.filter(F.col("transfer_id").isNotNull()).select(*STATE_COLUMNS)
         ids = good.select("transfer_id").distinct()
         current = read_current(spark, f"{target}/state", good.schema, before=version)
         before = current.join(ids, "transfer_id", "left_semi") if current is not None else None

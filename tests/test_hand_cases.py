@@ -245,3 +245,23 @@ def test_stick_reading_sees_transfers_up_to_its_instant(spark):
     t = tables(spark, equipment=[unit(1)], fuel_containers=[supply], fuel_transfers=moves, unit_log=notes)
     (r,) = fuel_activity.tank_stick_readings(t).collect()
     assert (r.entry_id, r.stick_inches, r.book_balance, r.transfers_before) == (1, D("42.50"), D("70.00"), 2)
+
+
+def test_filled_operator_ignores_unassigned_descriptions(spark):
+    from fleetgauge.operators.fields import shown_operators
+
+    rows = [(1, "Operator", "Ann", False), (1, "Unassigned Description", "x", False), (1, "Unassigned Description", "y", False),
+            (2, "operator ", " ", False), (2, "Unassigned Description", "x", False), (2, "Unassigned Description", "x", False),
+            (3, "Unassigned Description", "x", False), (4, "Operator", None, False), (5, "Operator", "", False)]
+    fields = spark.createDataFrame(rows, "entity_id long, field_name string, string_value string, is_deleted boolean")
+    assert sorted(map(tuple, shown_operators(fields).collect())) == [(1, "Ann"), (2, "x"), (4, None), (5, None)]
+
+
+def test_chain_of_many_tanks_is_one_network(spark):
+    from fleetgauge.operators.graph import connected_components
+
+    n = 300
+    nodes = spark.range(n + 1).select("id")
+    edges = spark.range(n - 1).selectExpr("id + 1 as src", "id as dst")
+    found = {r["id"]: r["component"] for r in connected_components(nodes, edges).collect()}
+    assert found == dict.fromkeys(range(n), 0) | {n: n}
