@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetgauge.llm.common import importable_on_workers, portions
+from fleetgauge.session import written
 
 FILE_BYTES = 256 << 20
 SHARD_BYTES = 1 << 30
@@ -114,12 +115,13 @@ def write_archives(pages: DataFrame, folder: str, date: str = "2000-01-01T00:00:
     importable_on_workers(spark)
     named = pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("html")).withColumns({
         "sha1": F.sha1(F.col("html").cast("binary")), "payload_bytes": F.octet_length("html").cast("long")})
-    copies = (named.groupBy("sha1").agg(F.max("page_id").alias("kept"), F.count(F.lit(1)).alias("n"))
-              .filter("n > 1").select(F.col("sha1").alias("of"), "kept"))
+    # Written first, so that Spark knows its size: if it can be broadcast, the pages are shuffled once only.
+    copies = written(named.groupBy("sha1").agg(F.max("page_id").alias("kept"), F.count(F.lit(1)).alias("n"))
+                     .filter("n > 1").select(F.unhex("sha1").alias("of"), "kept"), "page_copies")
     total = named.agg(F.sum("payload_bytes")).first()[0] or 0
     shards = min(RANGES, 1 + total // shard_bytes + spark.sparkContext.defaultParallelism)
     refers = F.when(~F.col("page_id").eqNullSafe(F.col("kept")), F.col("kept"))
-    records = (named.join(copies, F.col("sha1") == F.col("of"), "left").withColumn("refers_to", refers)
+    records = (named.join(copies, F.unhex("sha1") == F.col("of"), "left").withColumn("refers_to", refers)
                .withColumn("html", F.when(F.col("refers_to").isNull(), F.col("html")))
                .withColumn("record", F.md5(F.concat_ws("|", F.coalesce(F.col("page_id").cast("string"), F.lit("-")), F.coalesce("url", F.lit("-")), "sha1")))
                .withColumn("shard", F.expr(f"cast(conv(substr(record, 1, 4), 16, 10) * {shards} div {RANGES} as int)"))
