@@ -1,4 +1,4 @@
-"""Helpers shared by the corpus operators: written intermediate tables, running numbers, batches."""
+"""Helpers shared by the corpus operators: running numbers and batches."""
 
 from __future__ import annotations
 
@@ -10,7 +10,6 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fleetgauge.session import run_dir
 
 ROW = "_row"
 #: Consecutive rows of a written table that are numbered together; bounds the rows of one window.
@@ -25,17 +24,6 @@ def importable_on_workers(spark: SparkSession) -> None:
         spark.sparkContext.environment["PYTHONPATH"] = os.pathsep.join(filter(None, [paths, root]))
 
 
-def written(df: DataFrame, name: str) -> DataFrame:
-    """Write a table to a new folder in the cluster's shared folder and read it back.
-
-    Cuts the lineage, so a lost executor costs a read and not a second computation, and makes
-    every value, row ids included, the same for all later readers.
-    """
-    path = run_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def number_within(df: DataFrame, groups: list[str], name: str) -> DataFrame:
     """Add a gapless number from 0 within each group, without gathering any group in one task.
 

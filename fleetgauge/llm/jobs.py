@@ -13,8 +13,7 @@ from pyspark.sql import functions as F
 
 from fleetgauge.llm import (bpe, language_id, line_dedup, near_dedup, neighbours, packing, quality_rules, sharding,
                             token_counts, warc)
-from fleetgauge.llm.common import written
-from fleetgauge.session import run_dir
+from fleetgauge.session import run_dir, written
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:

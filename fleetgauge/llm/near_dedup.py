@@ -21,9 +21,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetgauge.llm.common import importable_on_workers, portions, text_or_empty, written
-from fleetgauge.llm.components import components
+from fleetgauge.llm.common import importable_on_workers, portions, text_or_empty
 from fleetgauge.llm.shingles import shingle_set, signature, text_key, words_of
+from fleetgauge.operators.graph import components
+from fleetgauge.session import written
 
 COORDINATES, ROWS, MATCHES = 32, 3, 3
 #: Similarity from which documents are linked, in hundredths.

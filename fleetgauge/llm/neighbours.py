@@ -15,7 +15,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetgauge.llm.common import importable_on_workers, written
+from fleetgauge.llm.common import importable_on_workers
+from fleetgauge.session import written
 
 SHARD, QUERIES = 8192, 1024
 DEGREE, CANDIDATES, LAYER = 32, 48, 16

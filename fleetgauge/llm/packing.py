@@ -22,8 +22,9 @@ import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetgauge.llm.common import ROW, importable_on_workers, number_within, portions, text_or_empty, written
+from fleetgauge.llm.common import ROW, importable_on_workers, number_within, portions, text_or_empty
 from fleetgauge.llm.vocabulary import SPLIT_PATTERN, load_json
+from fleetgauge.session import written
 
 CAPACITY = 1024
 

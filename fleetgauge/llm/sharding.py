@@ -12,7 +12,8 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetgauge.llm.common import ROW, number_within, text_or_empty, written
+from fleetgauge.llm.common import ROW, number_within, text_or_empty
+from fleetgauge.session import written
 
 #: Bits of a text's hash that name its group. A shard can miss the mean by about one group.
 GROUP_BITS = 16
