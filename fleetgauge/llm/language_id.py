@@ -25,11 +25,12 @@ from fleetgauge.llm.common import importable_on_workers, portions
 UNKNOWN = "und"
 #: Labelled texts of each language to learn from, and the words of each that are used.
 TEXTS_PER_LANGUAGE, WORDS_PER_TEXT = 400, 40
-BUCKETS = 1 << 14
-FEATURES = 40
+BUCKET_BITS = 14
 ROUNDS = 60
 #: Words whose scores a worker remembers; it forgets all of them when there are more.
 REMEMBERED = 300_000
+#: New words whose features a worker holds at once.
+WORDS_AT_ONCE = 50_000
 _LETTERS = re.compile(r"[^\W\d_]+")
 
 
@@ -42,12 +43,41 @@ class Model(NamedTuple):
     transitions: np.ndarray
 
 
-def features(word: str, lexicon: dict[str, int]) -> list[int]:
-    """Hashed features of a lower-case word of letters."""
-    ends = [f"{side}{word[:k] if side == '<' else word[-k:]}" for side in "<>" for k in (1, 2, 3)]
-    runs = [word[i:i + k] for k in (2, 3) for i in range(min(len(word), FEATURES // 2) - k + 1)]
-    own = [f"={word}", f"lexicon {lexicon[word]}"] if word in lexicon else []
-    return [1 + xxh3_64_intdigest(f) % (BUCKETS - 1) for f in (own + ends + runs)[:FEATURES]]
+def buckets(values: np.ndarray, kind: int) -> np.ndarray:
+    """Spread 64-bit values of one kind of feature over the buckets of the weights."""
+    mixed = (values ^ np.uint64(kind * 0x9E3779B97F4A7C15 % (1 << 64))) * np.uint64(0xD6E8FEB86659FD93)
+    mixed = (mixed ^ (mixed >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
+    return (mixed >> np.uint64(64 - BUCKET_BITS)).astype(np.int32)
+
+
+def features(words: list[str], lexicon: dict[str, int]) -> tuple[np.ndarray, np.ndarray]:
+    """The buckets of all features of lower-case words of letters, and the place of each one's word."""
+    lengths = np.fromiter(map(len, words), dtype=np.int64, count=len(words))
+    letters = np.frombuffer("".join(words).encode("utf-32-le"), dtype=np.uint32).astype(np.uint64)
+    ends = np.cumsum(lengths)
+    owner = np.repeat(np.arange(len(words), dtype=np.int32), lengths)
+    left = np.repeat(ends, lengths) - np.arange(len(letters))
+    runs = np.zeros(len(letters), dtype=np.uint64)
+    found, places = [], []
+    for k in (1, 2, 3):
+        # A letter takes 21 bits, so that a run of three fits in one number.
+        runs[:len(letters) - k + 1] |= letters[k - 1:] << np.uint64(21 * (k - 1))
+        long_enough = np.flatnonzero(lengths >= k)
+        found += [buckets(runs[(ends - lengths)[long_enough]], k), buckets(runs[ends[long_enough] - k], 3 + k)]
+        places += [long_enough, long_enough]
+        if k > 1:
+            found.append(buckets(runs[left >= k], 6 + k))
+            places.append(owner[left >= k])
+    known = [i for i, word in enumerate(words) if word in lexicon]
+    found += [buckets(np.array([xxh3_64_intdigest(words[i]) for i in known], dtype=np.uint64), 10),
+              buckets(np.array([lexicon[words[i]] for i in known], dtype=np.uint64), 11)]
+    places += [known, known]
+    return np.concatenate(found), np.concatenate([np.asarray(own, dtype=np.int32) for own in places])
+
+
+def sums(rows: np.ndarray, places: np.ndarray, size: int) -> np.ndarray:
+    """Add up the rows that have the same place."""
+    return np.column_stack([np.bincount(places, column, size) for column in rows.T])
 
 
 def letters_of(word: str) -> str:
@@ -102,13 +132,10 @@ def train(samples: list[tuple[str, list[str]]], seed: int = 7) -> Model:
     if len(lengths):
         lengths[-1] = len(words) - 50 * (len(lengths) - 1)
     distinct = {w: i for i, w in enumerate(dict.fromkeys(words))}
-    table = np.zeros((len(distinct), FEATURES), dtype=np.int64)
-    for word, i in distinct.items():
-        own = features(word, lexicon)
-        table[i, :len(own)] = own
+    found, owner = features(list(distinct), lexicon)
     place = np.fromiter(map(distinct.__getitem__, words), dtype=np.int64, count=len(words))
     k = len(languages)
-    weights, transitions = np.zeros((BUCKETS, k)), np.zeros((k, k))
+    weights, transitions = np.zeros((1 << BUCKET_BITS, k)), np.zeros((k, k))
     truth = np.eye(k)[labels]
     inner = np.ones(len(words), dtype=bool)
     inner[np.cumsum(lengths)[:-1]] = False
@@ -116,11 +143,9 @@ def train(samples: list[tuple[str, list[str]]], seed: int = 7) -> Model:
     np.add.at(seen, (labels[:-1][inner[1:]], labels[1:][inner[1:]]), 1)
     steps, moves = np.full_like(weights, 1e-6), np.full_like(transitions, 1e-6)
     for _ in range(ROUNDS if len(words) else 0):
-        both, moved = chances(weights[table].sum(axis=1)[place], lengths, transitions)
-        missing = np.column_stack([np.bincount(place, (truth - both)[:, j], len(distinct)) for j in range(k)])
-        flat = table.ravel()
-        slope = np.column_stack([np.bincount(flat, np.repeat(missing[:, j], FEATURES), BUCKETS) for j in range(k)]) - 0.1 * weights
-        slope[0] = 0
+        both, moved = chances(sums(weights[found], owner, len(distinct))[place], lengths, transitions)
+        missing = sums(truth - both, place, len(distinct))
+        slope = sums(missing[owner], found, len(weights)) - 0.1 * weights
         steps += slope**2
         weights += 0.2 * slope / np.sqrt(steps)
         slope = seen - moved
@@ -157,20 +182,19 @@ class Tagger:
         if len(self.words) > REMEMBERED:
             self.words, self.scores = {}, self.scores[:1]
         new = [w for w in words if w not in self.words]
-        table = np.zeros((len(new), FEATURES), dtype=np.int64)
+        scores = [self.scores]
         place = len(self.scores)
-        rows = []
-        for word in new:
-            letters = letters_of(word)
-            if letters:
-                own = features(letters, self.model.lexicon)
-                table[len(rows), :len(own)] = own
-                self.words[word] = place + len(rows)
-                rows.append(word)
-            else:
-                self.words[word] = 0
-        scores = [self.model.weights[table[i:i + 4096]].sum(axis=1) for i in range(0, len(rows), 4096)]
-        self.scores = np.concatenate([self.scores, *scores])[:place + len(rows)]
+        for start in range(0, len(new), WORDS_AT_ONCE):
+            part = new[start:start + WORDS_AT_ONCE]
+            letters = list(map(letters_of, part))
+            spelled = [own for own in letters if own]
+            for word, own in zip(part, letters):
+                self.words[word] = place if own else 0
+                place += bool(own)
+            if spelled:
+                found, owner = features(spelled, self.model.lexicon)
+                scores.append(sums(self.model.weights[found], owner, len(spelled)).astype(np.float32))
+        self.scores = np.concatenate(scores)
 
     def tag(self, texts: list[str]) -> list[tuple[str, float]]:
         """The language of each text and the mean chance of its words for it."""

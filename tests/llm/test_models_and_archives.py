@@ -29,6 +29,15 @@ def test_forward_backward_equals_enumeration():
     assert np.allclose(both, expected / total) and np.allclose(moved, pairs / total)
 
 
+def test_features_of_a_word_do_not_depend_on_its_neighbours():
+    words, lexicon = ["a", "und", "straße", "日本", "x" * 500], {"und": 1}
+    found, owner = language_id.features(words, lexicon)
+    for i, word in enumerate(words):
+        alone, _ = language_id.features([word], lexicon)
+        assert sorted(found[owner == i]) == sorted(alone)
+    assert [int((owner == i).sum()) for i in range(4)] == [2, 6 + 2 + 1 + 2, 6 + 5 + 4, 4 + 1]
+
+
 def test_texts_without_letters(spark):
     docs = spark.createDataFrame([(1, "12 . 3"), (2, None), (3, "")], "doc_id long, text string")
     model = language_id.train([("en", ["the", "and"] * 10), ("de", ["und", "der"] * 10)])
