@@ -238,7 +238,7 @@ def unit_cost_of_ownership(t: FleetTables, start, end) -> DataFrame:
     from fleetgauge.operators.fuel import with_transfer_cost
     tanks = t.fuel_containers.select(F.col("container_id").alias("destination_container_id"),
                                      "equipment_uid")
-    fuel = (with_transfer_cost(t.transfers.filter(_in_dates("transfer_date", start, end)))
+    fuel = (with_transfer_cost(t.transfers_dated(start, end))
             .join(tanks, "destination_container_id")
             .groupBy("equipment_uid").agg(F.sum("cost").alias("fuel_cost")))
     orders = t.work_orders.filter(F.col("entity_type") == UNIT).select("work_order_id", "entity_id")

@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import (ArrayType, BooleanType, DateType, DecimalType, IntegerType,
                                LongType, StringType, StructField, StructType, TimestampNTZType)
 
+from fleetgauge.functions import day
+
 QTY = DecimalType(12, 2)
 MONEY = DecimalType(18, 4)
 TS = TimestampNTZType()
@@ -148,6 +150,22 @@ def latest_versions(transfers: DataFrame) -> DataFrame:
             .filter(F.col("_version_rank") == 1).drop("_version_rank"))
 
 
+def latest_versions_dated(transfers: DataFrame, start, end) -> DataFrame:
+    """The latest version of each transfer whose latest version is dated from ``start`` to ``end``, both included.
+
+    Equal to ``latest_versions`` filtered by date, but only versions dated in
+    the period are read and shuffled whole. A correction can move a transfer out
+    of the period, so of all other versions the id and ``modified_at`` are read.
+    """
+    begin, after = day(start).cast("timestamp_ntz"), F.date_add(day(end), 1).cast("timestamp_ntz")
+    inside = (F.col("transfer_date") >= begin) & (F.col("transfer_date") < after)
+    elsewhere = (transfers.filter(~F.coalesce(inside, F.lit(False)))
+                 .groupBy("transfer_id").agg(F.max("modified_at").alias("_moved_at")))
+    moved = F.col("_moved_at").isNotNull() & F.coalesce(F.col("modified_at") < F.col("_moved_at"), F.lit(True))
+    return (latest_versions(transfers.filter(inside))
+            .join(elsewhere, "transfer_id", "left").filter(~moved).drop("_moved_at"))
+
+
 class FleetTables:
     """Lazy access to the tables of one folder, by attribute or by name.
 
@@ -167,6 +185,10 @@ class FleetTables:
         spark = next(iter(frames.values())).sparkSession
         return cls(spark, None, frames)
 
+    def transfers_dated(self, start, end) -> DataFrame:
+        """The latest version of each transfer dated in a period, both days included."""
+        return latest_versions_dated(self["fuel_transfers"], start, end)
+
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._cache:
             if self.folder is None:
