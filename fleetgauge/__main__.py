@@ -20,7 +20,9 @@ def main(argv: list[str] | None = None) -> int:
     sub.add_parser("list", help="list the reports and their parameters")
     run = sub.add_parser("run", help="run one report and export it")
     run.add_argument("report", choices=sorted(REPORTS))
-    run.add_argument("--tables", required=True, help="folder holding <table>.parquet for each table")
+    tables = run.add_mutually_exclusive_group(required=True)
+    tables.add_argument("--tables", help="folder holding <table>.parquet for each table")
+    tables.add_argument("--schema", help="catalog schema holding the tables, such as lake.fleet")
     run.add_argument("--out", required=True, help="folder to export the report to")
     run.add_argument("--format", default="csv", choices=["csv", "parquet"])
     run.add_argument("--param", action="append", default=[], metavar="NAME=VALUE")
@@ -35,7 +37,8 @@ def main(argv: list[str] | None = None) -> int:
 
     values = dict(p.split("=", 1) for p in args.param)
     spark = build_session()
-    report = REPORTS[args.report](FleetTables(spark, args.tables), **bind(args.report, values))
+    source = FleetTables.in_schema(spark, args.schema) if args.schema else FleetTables(spark, args.tables)
+    report = REPORTS[args.report](source, **bind(args.report, values))
     path, rows = export_report(report, args.out, args.format)
     print(json.dumps({"report": args.report, "format": args.format, "path": path, "rows": rows}))
     return 0

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from datetime import date, datetime
 
 from pyspark.sql import Column
@@ -17,11 +18,12 @@ def _text(value) -> str:
         return value.isoformat(sep=" ")
     if isinstance(value, date):
         return value.isoformat()
-    return str(value)
+    # Month/day/year, as office spreadsheets write dates; a time may follow.
+    return re.sub(r"^\s*(\d{1,2})/(\d{1,2})/(\d{4})", lambda m: f"{m[3]}-{m[1]:0>2}-{m[2]:0>2}", str(value))
 
 
 def ntz(value) -> Column:
-    """A parameter (datetime, date or text) as a zone-less timestamp literal.
+    """A parameter (datetime, date, or ISO or month/day/year text) as a zone-less timestamp literal.
 
     Built from text so that neither the machine's nor the session's time zone
     shifts it.
@@ -32,7 +34,7 @@ def ntz(value) -> Column:
 
 
 def day(value) -> Column:
-    """A parameter (date, datetime or text) as a date literal; a datetime keeps its calendar day."""
+    """A parameter (date, datetime, or ISO or month/day/year text) as a date literal; a datetime keeps its calendar day."""
     if isinstance(value, Column):
         return value.cast("date")
     return F.lit(_text(value)[:10]).cast("date")

@@ -144,14 +144,28 @@ def write_buckets(spark: SparkSession, table_dir: str, rows: DataFrame, version:
     resolve with the bucket's earlier files). Touched buckets that receive no
     rows are recorded with 0 rows; for a full write that empties them.
     """
+    _record(spark, table_dir, _write_files(spark, table_dir, rows, version, touched, kind))
+
+
+def _write_files(spark: SparkSession, table_dir: str, rows: DataFrame, version: int,
+                 touched: Sequence[int], kind: str) -> list[tuple]:
+    """Write the files of buckets, which readers don't see yet; returns their manifest entries.
+
+    Rows are gathered by bucket first, in evenly sized parts, so that a write
+    leaves a few files in each bucket and not one from every task.
+    """
     attempt = uuid.uuid4().hex
     folder = f"{table_dir}/v={version}/attempt={attempt}"
-    rows.write.mode("errorifexists").partitionBy("_bucket").parquet(folder)
+    rows.hint("rebalance", "_bucket").write.mode("errorifexists").partitionBy("_bucket").parquet(folder)
     written = _read(spark, folder)
     counts = {r["_bucket"]: r["count"] for r in written.groupBy("_bucket").count().collect()} if written else {}
-    entries = [(version, int(b), int(counts.get(b, 0)), attempt, kind) for b in sorted(set(touched) | set(counts))]
+    return [(version, int(b), int(counts.get(b, 0)), attempt, kind) for b in sorted(set(touched) | set(counts))]
+
+
+def _record(spark: SparkSession, table_dir: str, entries: list[tuple]) -> None:
+    """Make written files part of the table, all in one manifest file."""
     spark.createDataFrame(entries, "version int, bucket int, rows long, attempt string, kind string") \
-        .write.mode("append").parquet(f"{table_dir}/_versions")
+        .coalesce(1).write.mode("append").parquet(f"{table_dir}/_versions")
 
 
 def _merge(spark: SparkSession, table_dir: str, rows: DataFrame, keys: Sequence[str], resolve: Callable,
@@ -169,14 +183,16 @@ def _merge(spark: SparkSession, table_dir: str, rows: DataFrame, keys: Sequence[
             deltas[f["bucket"]] = deltas.get(f["bucket"], 0) + 1
     compact = sorted(b for b in touched if deltas.get(b, 0) + 1 >= COMPACT_AFTER)
     append = sorted(set(touched) - set(compact))
+    entries = []
     if append:
-        write_buckets(spark, table_dir, tagged.filter(F.col("_bucket").isin(append)), version, append, "delta")
+        entries += _write_files(spark, table_dir, tagged.filter(F.col("_bucket").isin(append)), version, append, "delta")
     if compact:
         base = read_buckets(spark, table_dir, rows.schema, compact, before=version)
         fresh = tagged.filter(F.col("_bucket").isin(compact)).drop("_bucket")
         merged = resolve(fresh if base is None else base.unionByName(fresh))
-        write_buckets(spark, table_dir, merged.withColumn("_bucket", bucket_of(keys, buckets)), version,
-                      compact, "full")
+        entries += _write_files(spark, table_dir, merged.withColumn("_bucket", bucket_of(keys, buckets)), version,
+                                compact, "full")
+    _record(spark, table_dir, entries)
     return version
 
 

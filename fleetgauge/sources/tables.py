@@ -179,6 +179,13 @@ class FleetTables:
         self.folder = folder
         self._cache: dict[str, DataFrame] = dict(frames or {})
 
+    @classmethod
+    def in_schema(cls, spark: SparkSession, schema: str) -> "FleetTables":
+        """Tables of a catalog's schema, such as ``lake.fleet``, with their declared columns and types."""
+        present = {t.name for t in spark.catalog.listTables(schema)}
+        return cls(spark, None, {name: spark.table(f"{schema}.{name}").to(declared)
+                                 for name, declared in SCHEMAS.items() if name in present})
+
     @classmethod
     def of(cls, frames: dict[str, DataFrame]) -> "FleetTables":
         """Tables given as DataFrames, for example built in memory."""
