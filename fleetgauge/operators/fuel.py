@@ -179,32 +179,6 @@ def last_seen(df: DataFrame, keys: Sequence[str], ts: str, cutoff) -> DataFrame:
             .agg(F.max(F.to_date(ts)).alias("last_date"), F.count(F.lit(1)).alias("events")))
 
 
-def tank_row_bounds(raw_transfers: DataFrame, sides: Sequence[str] = ("destination_container_id",)) -> DataFrame:
-    """Upper bounds of rows per container (``container_id``, ``_rows``) from the raw table.
-
-    Reads only the container-id columns, so sizing a later per-tank window
-    costs a narrow scan instead of a second evaluation of the report's input.
-    """
-    parts = [raw_transfers.select(F.col(side).alias("container_id")) for side in sides]
-    rows = parts[0]
-    for p in parts[1:]:
-        rows = rows.unionByName(p)
-    return (rows.filter(F.col("container_id").isNotNull())
-            .groupBy("container_id").agg(F.count(F.lit(1)).alias("_rows")))
-
-
-def unit_row_bounds(raw_transfers: DataFrame, containers: DataFrame, equipment: DataFrame | None = None,
-                    key: str = "equipment_uid") -> DataFrame:
-    """Upper bounds of fuelling rows per owning unit (``key``, ``_rows``), by uid or unit code."""
-    per_unit = (tank_row_bounds(raw_transfers)
-                .join(containers.select("container_id", "equipment_uid"), "container_id")
-                .groupBy("equipment_uid").agg(F.sum("_rows").alias("_rows")))
-    if key == "equipment_uid":
-        return per_unit
-    return (per_unit.join(equipment.select("equipment_uid", key), "equipment_uid")
-            .groupBy(key).agg(F.sum("_rows").alias("_rows")))
-
-
 def efficiency_label(miles, hours, gallons) -> Column:
     """Fuel efficiency as text from whole miles, whole hours and gallons.
 

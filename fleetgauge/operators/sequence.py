@@ -1,133 +1,67 @@
-"""Ordered scans per key (previous value, running total) that survive hot keys.
+"""Ordered scans per key (previous value, running total) whose tasks stay even however large a key is.
 
-A window partitioned by a key sends every row of that key to one task. When one
-key (a busy tank, a busy unit) holds a large share of the rows, that task does
-most of the work. ``sequence_scan`` measures the keys first; if a key is hot it
-cuts that key's rows into ranges of the leading ordering column at approximate
-quantiles, windows each (key, range) separately, and stitches the ranges back
-together with a small per-range table: the last row of the preceding range
-supplies the previous value of a range's first row, and the totals of the
-preceding ranges offset its running total. The result equals the single window.
+A window partitioned by a key sends every row of that key to one task. ``sequence_scan`` therefore
+cuts the rows, ordered by key and then by the whole ordering, into ranges of even size, as many as
+Spark makes shuffle partitions. A key that a cut runs through has several ranges. Each range is
+windowed by itself; the last row and the totals of the ranges before it complete its first row and
+its running totals. The result equals that of one window for each key.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetgauge.functions import epoch_micros
-from fleetgauge.operators import meter
 
+def _cut_keys(df: DataFrame, keys: list[str], order: list[str], lag_cols: list[str], sum_cols: list[str]) -> DataFrame:
+    """One row for each key that spans ranges, with ``_ranges``: each one's start and what comes before it.
 
-def _position(df: DataFrame, col: str) -> Column:
-    """The leading ordering column as a number, for quantile cut points.
-
-    The mapping never reverses the column's order (equal values map to equal
-    numbers); text maps to its first seven UTF-8 bytes read as a big-endian
-    number, which follows Spark's byte-wise text order.
+    The ranges come to the driver, at most two for each shuffle partition, so that every later use
+    of them cuts the rows at the same places.
     """
-    dtype = df.schema[col].dataType.typeName()
-    c = F.col(col)
-    if dtype == "timestamp_ntz":
-        return epoch_micros(c)
-    if dtype == "timestamp":
-        return F.unix_micros(c)
-    if dtype == "date":
-        return F.unix_date(c).cast("long")
-    if dtype == "string":
-        prefix = F.hex(F.substring(F.encode(c, "UTF-8"), 1, 7))
-        return F.conv(F.rpad(prefix, 14, "0"), 16, 10).cast("long")
-    return c.cast("double")
-
-
-def with_buckets(df: DataFrame, keys: Sequence[str], lead: str, hot_key_rows: int | None = None,
-                 key_sizes: DataFrame | None = None, rows_bound: int | None = None) -> tuple[DataFrame, bool]:
-    """Add ``_bucket``: 0 for ordinary keys, a value range of ``lead`` for hot keys.
-
-    Buckets are monotone in ``lead`` (equal values share a bucket; NULLs get
-    -1 and sort first). Runs one small aggregation to size the keys. Returns
-    the rows and whether any key was split. ``key_sizes`` (``keys`` plus
-    ``_rows``) may give upper bounds of the key sizes from a cheaper source;
-    ``rows_bound``, an upper bound of the row count, skips sizing when no key
-    could be hot.
-    """
-    keys = list(keys)
-    hot_key_rows = meter.HOT_KEY_ROWS if hot_key_rows is None else hot_key_rows
-    if rows_bound is not None and rows_bound <= hot_key_rows:
-        return df.withColumn("_bucket", F.lit(0)), False
-    stats = key_sizes if key_sizes is not None else df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
-    largest = stats.agg(F.max("_rows")).first()[0] or 0
-    if largest <= hot_key_rows:
-        return df.withColumn("_bucket", F.lit(0)), False
-    buckets = max(2, math.ceil(largest / hot_key_rows))
-    pos = _position(df, lead)
-    hot = stats.filter(F.col("_rows") > hot_key_rows).select(*keys)
-    bounds = (df.join(hot, keys, "left_semi").filter(pos.isNotNull())
-              .groupBy(*keys)
-              .agg(F.percentile_approx(pos, [i / buckets for i in range(1, buckets)],
-                                       max(10_000, 40 * buckets)).alias("_bounds")))
-    bucket = (F.when(pos.isNull(), F.lit(-1)).when(F.col("_bounds").isNull(), F.lit(0))
-              .otherwise(F.size(F.filter("_bounds", lambda b: b < pos))))
-    return (df.join(bounds, keys, "left")
-            .withColumn("_bucket", bucket).drop("_bounds")), True
+    place = F.struct(*order)
+    dealt = (df.select(*dict.fromkeys([*keys, *order, *lag_cols, *sum_cols]))
+             .repartitionByRange(*keys, *order).withColumn("_part", F.spark_partition_id()))
+    last = F.struct(place.alias("place"), *[F.col(c).alias(f"value_{c}") for c in lag_cols])
+    parts = dealt.groupBy(*keys, "_part").agg(F.min(place).alias("start"), F.max(last).alias("last"),
+                                              *[F.sum(c).alias(f"sum_{c}") for c in sum_cols])
+    ordered = Window.partitionBy(*keys).orderBy("_part")
+    before = ordered.rowsBetween(Window.unboundedPreceding, -1)
+    ranges = parts.select(*[F.col(k).alias(f"_key_{k}") for k in keys], F.struct(
+        "start", F.lag("last").over(ordered).alias("last"),
+        *[F.sum(f"sum_{c}").over(before).alias(f"sum_{c}") for c in sum_cols]).alias("range"))
+    cut = (ranges.groupBy(*[f"_key_{k}" for k in keys]).agg(F.sort_array(F.collect_list("range")).alias("_ranges"))
+           .filter(F.size("_ranges") > 1))
+    return df.sparkSession.createDataFrame(cut.collect(), cut.schema)
 
 
 def sequence_scan(df: DataFrame, keys: Sequence[str], order: Sequence[str],
-                  lag_cols: Sequence[str] = (), sum_cols: Sequence[str] = (),
-                  hot_key_rows: int | None = None, key_sizes: DataFrame | None = None,
-                  rows_bound: int | None = None) -> DataFrame:
+                  lag_cols: Sequence[str] = (), sum_cols: Sequence[str] = ()) -> DataFrame:
     """Per key, in ``order`` (ascending, NULLs first), add the previous row's values and running sums.
 
-    For each ``c`` in ``lag_cols`` adds ``previous_<c>`` (NULL on a key's first
-    row); for each ``c`` in ``sum_cols`` adds ``running_<c>``, the sum up to
-    and including the row. Also adds ``is_first``. ``order`` should make rows
-    unique within a key so that the result is deterministic.
+    For each ``c`` in ``lag_cols`` adds ``previous_<c>`` (NULL on a key's first row); for each ``c`` in
+    ``sum_cols`` adds ``running_<c>``, the sum up to and including the row. Also adds ``is_first``. A
+    NULL key is a key like any other. ``order`` should make rows unique within a key: the result is
+    then deterministic, and a range can start at any row.
     """
-    keys, order = list(keys), list(order)
-    lag_cols, sum_cols = list(lag_cols), list(sum_cols)
-    rows, split = with_buckets(df, keys, order[0], hot_key_rows, key_sizes, rows_bound)
-    sort = [F.col(c).asc_nulls_first() for c in order]
-    if not split:
-        w = Window.partitionBy(*keys).orderBy(*sort)
-        running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        for c in lag_cols:
-            rows = rows.withColumn(f"previous_{c}", F.lag(c).over(w))
-        for c in sum_cols:
-            rows = rows.withColumn(f"running_{c}", F.sum(c).over(running))
-        return rows.withColumn("is_first", F.row_number().over(w) == 1).drop("_bucket")
-    part = keys + ["_bucket"]
-    w = Window.partitionBy(*part).orderBy(*sort)
-    running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    for c in lag_cols:
-        rows = rows.withColumn(f"_in_prev_{c}", F.lag(c).over(w))
-    for c in sum_cols:
-        rows = rows.withColumn(f"_in_run_{c}", F.sum(c).over(running))
-    rows = rows.withColumn("_pos_in", F.row_number().over(w))
-    # Per (key, bucket): the last row's values and the bucket's totals, then
-    # the same for the bucket before it. One row per bucket: small.
-    last = F.max(F.struct(*[F.col(c) for c in order], *[F.col(c).alias(f"v_{c}") for c in lag_cols]))
-    wb = Window.partitionBy(*keys).orderBy("_bucket")
-    before = wb.rowsBetween(Window.unboundedPreceding, -1)
-    tails = rows.groupBy(*part).agg(last.alias("_last"), *[F.sum(c).alias(f"_tot_{c}") for c in sum_cols])
-    tails = tails.withColumn("_prev_bucket", F.lag("_bucket").over(wb))
-    for c in lag_cols:
-        tails = tails.withColumn(f"_tail_{c}", F.lag(F.col("_last")[f"v_{c}"]).over(wb))
-    for c in sum_cols:
-        tails = tails.withColumn(f"_offset_{c}", F.sum(f"_tot_{c}").over(before))
-    tails = tails.drop("_last", *[f"_tot_{c}" for c in sum_cols])
-    rows = rows.join(tails, part, "left")
-    first_in_bucket = F.col("_pos_in") == 1
-    for c in lag_cols:
-        rows = rows.withColumn(f"previous_{c}", F.when(first_in_bucket, F.col(f"_tail_{c}"))
-                               .otherwise(F.col(f"_in_prev_{c}")))
+    keys, order, lag_cols, sum_cols = list(keys), list(order), list(lag_cols), list(sum_cols)
+    same_key = reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(f"_key_{k}")) for k in keys])
+    place = F.struct(*order)
+    number = F.size(F.filter("_ranges", lambda r: r["start"] <= place))
+    rows = (df.join(F.broadcast(_cut_keys(df, keys, order, lag_cols, sum_cols)), same_key, "left")
+            .withColumn("_range", F.coalesce(number, F.lit(0)))
+            .withColumn("_before", F.get("_ranges", F.col("_range") - 1))
+            .drop("_ranges", *[f"_key_{k}" for k in keys]))
+    ordered = Window.partitionBy(*keys, "_range").orderBy(*[F.col(c).asc_nulls_first() for c in order])
+    so_far = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    starts = F.row_number().over(ordered) == 1
+    added = {f"previous_{c}": F.when(starts, F.col("_before")["last"][f"value_{c}"]).otherwise(F.lag(c).over(ordered))
+             for c in lag_cols}
     for c in sum_cols:
-        rows = rows.withColumn(f"running_{c}", F.col(f"_in_run_{c}")
-                               + F.coalesce(F.col(f"_offset_{c}"), F.lit(0)))
-    rows = rows.withColumn("is_first", first_in_bucket & F.col("_prev_bucket").isNull())
-    drop = ["_bucket", "_pos_in", "_prev_bucket"] + [f"_in_prev_{c}" for c in lag_cols] \
-        + [f"_tail_{c}" for c in lag_cols] + [f"_in_run_{c}" for c in sum_cols] \
-        + [f"_offset_{c}" for c in sum_cols]
-    return rows.drop(*drop)
+        here, earlier = F.sum(c).over(so_far), F.col("_before")[f"sum_{c}"]
+        added[f"running_{c}"] = F.coalesce(here + earlier, here, earlier)
+    added["is_first"] = starts & F.col("_before")["last"].isNull()
+    return rows.withColumns(added).drop("_range", "_before")

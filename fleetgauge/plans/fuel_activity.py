@@ -14,8 +14,7 @@ from pyspark.sql import functions as F
 from fleetgauge.functions import epoch_micros, month_start, whole_units_between
 from fleetgauge.operators.fuel import (USAGE_FLUIDS, burn_tank_transfers, container_legs, daily_flow,
                                        date_grid, fuel_rules, qualifying_fuel_lines, rule_exceptions,
-                                       tank_row_bounds, transfer_layer_cost, unit_row_bounds,
-                                       with_transfer_cost)
+                                       transfer_layer_cost, with_transfer_cost)
 from fleetgauge.operators.meter import meter_delta
 from fleetgauge.operators.sequence import sequence_scan
 from fleetgauge.sources import FleetTables
@@ -30,8 +29,7 @@ def unit_log_meter_delta(t: FleetTables) -> DataFrame:
     """Increments of the unit log's METER readings per unit, ordered by reading value."""
     meters = t.unit_log.filter(F.col("entry_kind") == "METER") \
         .select("entry_id", "equipment_id", "logged_at", "reading")
-    out = meter_delta(meters, ["equipment_id"], "reading", order=["logged_at", "entry_id"],
-                      rows_bound=t.unit_log.count())
+    out = meter_delta(meters, ["equipment_id"], "reading", order=["logged_at", "entry_id"])
     return out.select("entry_id", "equipment_id", "logged_at", "reading", "previous_reading",
                       F.col("delta").cast("decimal(13,2)"))
 
@@ -74,9 +72,7 @@ def tank_running_balance(t: FleetTables) -> DataFrame:
                         .otherwise(-F.col("quantity")))
             .groupBy("container_id", "transfer_id", "transfer_date")
             .agg(F.sum("signed").cast("decimal(38,2)").alias("change")))
-    sizes = tank_row_bounds(t.fuel_transfers, ("source_container_id", "destination_container_id"))
-    out = sequence_scan(legs, ["container_id"], ["transfer_date", "transfer_id"], sum_cols=["change"],
-                        key_sizes=sizes, rows_bound=2 * t.raw_rows)
+    out = sequence_scan(legs, ["container_id"], ["transfer_date", "transfer_id"], sum_cols=["change"])
     return out.select("container_id", "transfer_id", "transfer_date", "change",
                       F.col("running_change").cast("decimal(38,2)").alias("balance"))
 
@@ -117,11 +113,8 @@ def meter_rollback_detection(t: FleetTables) -> DataFrame:
     readings = (rows.select("equipment_uid", "transfer_id", "transfer_date", F.explode(meters).alias("m"))
                 .select("equipment_uid", "transfer_id", "transfer_date", "m.meter", "m.reading")
                 .filter(F.col("reading").isNotNull() & (F.col("reading") != 0)))
-    sizes = (unit_row_bounds(t.fuel_transfers, t.fuel_containers)
-             .select("equipment_uid", F.explode(F.array(F.lit("odometer"), F.lit("hours"))).alias("meter"),
-                     "_rows"))
     out = sequence_scan(readings, ["equipment_uid", "meter"], ["transfer_date", "transfer_id"],
-                        lag_cols=["reading"], key_sizes=sizes, rows_bound=t.raw_rows)
+                        lag_cols=["reading"])
     return (out.filter(F.col("reading") < F.col("previous_reading"))
             .select("equipment_uid", "meter", "transfer_id", "transfer_date", "reading",
                     "previous_reading",
@@ -319,14 +312,11 @@ def unit_site_stays(t: FleetTables) -> DataFrame:
             .join(_owned_tanks(t), "destination_container_id")
             .select("equipment_uid", "transfer_id", "transfer_date", "location_id"))
     order = ["transfer_date", "transfer_id"]
-    sizes = unit_row_bounds(t.fuel_transfers, t.fuel_containers)
-    flagged = (sequence_scan(rows, ["equipment_uid"], order, lag_cols=["location_id"], key_sizes=sizes,
-                             rows_bound=t.raw_rows)
+    flagged = (sequence_scan(rows, ["equipment_uid"], order, lag_cols=["location_id"])
                .withColumn("new_stay", F.when(F.col("previous_location_id").isNull()
                                               | (F.col("previous_location_id") != F.col("location_id")), 1)
                            .otherwise(0)))
-    numbered = sequence_scan(flagged, ["equipment_uid"], order, sum_cols=["new_stay"], key_sizes=sizes,
-                             rows_bound=t.raw_rows)
+    numbered = sequence_scan(flagged, ["equipment_uid"], order, sum_cols=["new_stay"])
     return (numbered.groupBy("equipment_uid", F.col("running_new_stay").cast("bigint").alias("stay_number"))
             .agg(F.first("location_id").alias("location_id"), F.min("transfer_date").alias("stay_start"),
                  F.max("transfer_date").alias("stay_end"), F.count(F.lit(1)).alias("fuellings")))
@@ -364,9 +354,8 @@ def tank_stick_readings(t: FleetTables) -> DataFrame:
                     F.col("transfer_id").alias("event_id"), "change",
                     F.lit(None).cast("decimal(12,2)").alias("stick_inches")))
     events = legs.unionByName(sticks).withColumn("is_transfer", F.when(F.col("kind") == 0, 1).otherwise(0))
-    sizes = tank_row_bounds(t.fuel_transfers, ("source_container_id", "destination_container_id"))
     scanned = sequence_scan(events, ["container_id"], ["at", "kind", "event_id"],
-                            sum_cols=["change", "is_transfer"], key_sizes=sizes, rows_bound=2 * t.raw_rows)
+                            sum_cols=["change", "is_transfer"])
     return (scanned.filter(F.col("kind") == 1)
             .select("container_id", F.col("event_id").cast("bigint").alias("entry_id"),
                     F.col("at").alias("logged_at"), "stick_inches",

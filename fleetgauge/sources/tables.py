@@ -208,11 +208,6 @@ class FleetTables:
             raise AttributeError(name)
         if name == "transfers":
             return latest_versions(self["fuel_transfers"])
-        if name == "raw_rows":
-            if "_raw_rows" not in self._cache:
-                # A count with no columns is answered from the Parquet footers.
-                self._cache["_raw_rows"] = self["fuel_transfers"].count()
-            return self._cache["_raw_rows"]
         if name in SCHEMAS:
             return self[name]
         raise AttributeError(name)

@@ -1,4 +1,4 @@
-"""Meter increments and ordered scans: hand-computed cases, laws, and the hot-key split."""
+"""Meter increments and ordered scans: hand-computed cases, laws, and keys that are cut into ranges."""
 
 import random
 from datetime import datetime, timedelta
@@ -7,15 +7,11 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from fleetgauge.operators.meter import meter_delta
-from fleetgauge.operators.sequence import sequence_scan
+from fleetgauge.operators.sequence import _cut_keys, sequence_scan
 
 SCHEMA = "unit string, ts timestamp_ntz, reading decimal(12,2)"
 
 
-def _rows(df, cols):
-    return sorted((tuple(r[c] for c in cols) for r in df.collect()), key=repr)
-
-
 def test_meter_delta_hand_case(spark):
     t0 = datetime(2024, 1, 1)
     rows = [("A", t0, None), ("A", t0 + timedelta(days=1), Decimal("100")),
@@ -48,54 +44,81 @@ def _random_readings(spark, n=3000, seed=3):
     return spark.createDataFrame(rows, SCHEMA)
 
 
-def test_meter_delta_hot_key_split_equals_single_window(spark):
+def _expected_deltas(rows):
+    """(unit, ts, reading, previous, delta) by brute force."""
+    out = []
+    for unit in {r[0] for r in rows}:
+        own = sorted((r for r in rows if r[0] == unit), key=lambda r: (r[2] is not None, r[2] or 0, r[1]))
+        for i, (_, ts, now) in enumerate(own):
+            previous = own[i - 1][2] if i else None
+            if now is None:
+                delta = None
+            elif i == 0 or previous == 0:
+                delta = Decimal(0)
+            else:
+                delta = None if previous is None else now - previous
+            out.append((unit, ts, now, previous, delta))
+    return sorted(out, key=repr)
+
+
+def _deltas(df):
+    def plain(v):
+        return v if v is None or not isinstance(v, Decimal) else Decimal(int(v))
+    return sorted((tuple(plain(v) for v in (r.unit, r.ts, r.reading, r.previous_reading, r.delta))
+                   for r in meter_delta(df, ["unit"], "reading", ["ts"]).collect()), key=repr)
+
+
+def test_meter_delta_of_a_key_with_most_rows(spark, many_ranges):
     df = _random_readings(spark)
-    cols = ["unit", "ts", "reading", "previous_reading", "delta"]
-    plain = meter_delta(df, ["unit"], "reading", ["ts"])
-    split = meter_delta(df, ["unit"], "reading", ["ts"], hot_key_rows=100)
-    # Rows tied on (unit, reading, ts) are identical, so a multiset comparison is exact.
-    assert _rows(plain, cols) == _rows(split, cols)
+    assert _deltas(df) == _expected_deltas([tuple(r) for r in df.collect()])
+
+
+def test_meter_delta_of_equal_and_missing_readings(spark, many_ranges):
+    t0 = datetime(2024, 1, 1)
+    rows = ([("STUCK", t0 + timedelta(minutes=i), Decimal(70)) for i in range(900)]
+            + [("EMPTY", t0 + timedelta(minutes=i), None) for i in range(900)]
+            + [(None, t0 + timedelta(minutes=i), Decimal(i)) for i in range(900)])
+    assert _deltas(spark.createDataFrame(rows, SCHEMA)) == _expected_deltas(rows)
+
+
+def test_no_range_holds_a_large_key(spark, many_ranges):
+    df = spark.range(8000).select(F.lit("ONE").alias("unit"), F.lit(5).alias("reading"), "id")
+    cut = _cut_keys(df, ["unit"], ["reading", "id"], ["reading"], []).first()["_ranges"]
+    starts = [r["start"]["id"] for r in cut] + [8000]
+    assert max(b - a for a, b in zip(starts, starts[1:])) < 2000
 
 
-def test_meter_delta_sums_to_span_for_positive_readings(spark):
+def test_meter_delta_sums_to_span_for_positive_readings(spark, many_ranges):
     df = _random_readings(spark).filter(F.col("reading") > 0)
-    out = meter_delta(df, ["unit"], "reading", ["ts"], hot_key_rows=100)
+    out = meter_delta(df, ["unit"], "reading", ["ts"])
     got = {r.unit: r.s for r in out.groupBy("unit").agg(F.sum("delta").alias("s")).collect()}
     want = {r.unit: r.s for r in df.groupBy("unit").agg((F.max("reading") - F.min("reading")).alias("s")).collect()}
     assert got == want
 
 
-def test_sequence_scan_hot_key_split_equals_single_window(spark):
-    rnd = random.Random(5)
-    t0 = datetime(2024, 1, 1)
-    rows = [(("HOT" if rnd.random() < 0.7 else f"T{rnd.randint(1, 9)}"), f"id{i:05d}",
-             t0 + timedelta(minutes=rnd.randint(0, 9_000)), rnd.randint(-50, 100)) for i in range(2500)]
-    df = spark.createDataFrame(rows, "tank string, id string, ts timestamp_ntz, qty int")
-    order = ["ts", "id"]
-    cols = ["tank", "id", "previous_qty", "running_qty", "is_first"]
-    plain = sequence_scan(df, ["tank"], order, lag_cols=["qty"], sum_cols=["qty"])
-    split = sequence_scan(df, ["tank"], order, lag_cols=["qty"], sum_cols=["qty"], hot_key_rows=100)
-    assert _rows(plain, cols) == _rows(split, cols)
-    # Brute force: running sum and previous value in Python.
+def _check_scan(df, rows):
+    """Compare a scan of (key, label, number) rows with running totals taken in Python."""
     expected = {}
-    for tank in {r[0] for r in rows}:
-        seq = sorted((r for r in rows if r[0] == tank), key=lambda r: (r[2], r[1]))
-        total, prev = 0, None
-        for i, r in enumerate(seq):
-            total += r[3]
-            expected[r[1]] = (prev, total, i == 0)
-            prev = r[3]
-    got = {r.id: (r.previous_qty, r.running_qty, r.is_first) for r in split.collect()}
-    assert got == expected
-
-
-def test_sequence_scan_splits_on_text_order(spark):
+    for key in {r[0] for r in rows}:
+        total, previous = 0, None
+        own = sorted((r for r in rows if r[0] == key), key=lambda r: ((r[1] or "").encode(), r[2]))
+        for i, (_, _, number) in enumerate(own):
+            total += number
+            expected[number] = (previous, total, i == 0)
+            previous = number
+    scanned = sequence_scan(df, ["g"], ["label", "i"], lag_cols=["i"], sum_cols=["i"])
+    assert {r.i: (r.previous_i, r.running_i, r.is_first) for r in scanned.collect()} == expected
+
+
+def test_sequence_scan_in_text_order(spark, many_ranges):
     rnd = random.Random(12)
-    words = ["", "a", "ab", "abc", "b", "ba", "zz", "ünï", "INV-1", "INV-10", "INV-2"]
+    # Most labels share a long beginning.
+    words = ["a", "ab", "zz", "ünï", "INVOICE-2024-1", "INVOICE-2024-10", "INVOICE-2024-2"]
     rows = [(("HOT" if rnd.random() < 0.8 else "G"), f"{rnd.choice(words)}{rnd.randint(0, 40)}", i)
             for i in range(1500)] + [("HOT", None, 9999)]
-    df = spark.createDataFrame(rows, "g string, label string, i int")
-    plain = sequence_scan(df, ["g"], ["label", "i"], lag_cols=["i"], sum_cols=["i"])
-    split = sequence_scan(df, ["g"], ["label", "i"], lag_cols=["i"], sum_cols=["i"], hot_key_rows=50)
-    cols = ["g", "label", "i", "previous_i", "running_i", "is_first"]
-    assert _rows(plain, cols) == _rows(split, cols)
+    _check_scan(spark.createDataFrame(rows, "g string, label string, i int"), rows)
+
+
+def test_sequence_scan_of_an_empty_table(spark):
+    df = spark.createDataFrame([], "g string, label string, i int")
+    assert sequence_scan(df, ["g"], ["label"], lag_cols=["i"], sum_cols=["i"]).collect() == []
