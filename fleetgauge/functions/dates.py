@@ -18,8 +18,11 @@ def _text(value) -> str:
         return value.isoformat(sep=" ")
     if isinstance(value, date):
         return value.isoformat()
-    # Month/day/year, as office spreadsheets write dates; a time may follow.
-    return re.sub(r"^\s*(\d{1,2})/(\d{1,2})/(\d{4})", lambda m: f"{m[3]}-{m[1]:0>2}-{m[2]:0>2}", str(value))
+    # Year-month-day, or month/day/year as office spreadsheets write dates; a time may follow.
+    text = re.sub(r"^(\d{1,2})/(\d{1,2})/(\d{4})", r"\3-\1-\2", str(value).strip())
+    text = re.sub(r"^(\d{4})-(\d{1,2})-(\d{1,2})(?!\d)", lambda m: f"{m[1]}-{m[2]:0>2}-{m[3]:0>2}", text)
+    date.fromisoformat(text[:10])  # refuses text that names no calendar date
+    return text
 
 
 def ntz(value) -> Column:

@@ -6,15 +6,18 @@ Each job writes below a fresh folder in the cluster's shared checkpoint folder
 
 from __future__ import annotations
 
+import hashlib
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetgauge.plans import defaults as D
 from fleetgauge.plans import equipment, fuel, work_orders
-from fleetgauge.session import run_dir
+from fleetgauge.session import run_dir, shared_dir
 from fleetgauge.sinks.export import export_manifest, export_report, run_reports
 from fleetgauge.sources import FleetTables
 from fleetgauge.sources import ingest
-from fleetgauge.sources.tables import arriving_files, load_table, table_path
+from fleetgauge.sources.tables import SCHEMAS, arriving_files, load_table, table_path
 from fleetgauge.streaming import transfers as stream_transfers
 from fleetgauge.streaming import warehouse as stream_warehouse
 
@@ -102,22 +105,47 @@ def report_export_job(spark: SparkSession, folder: str) -> DataFrame:
     return manifests[0].unionByName(manifests[1])
 
 
-def scheduled_reports(spark: SparkSession, folder: str) -> dict:
-    """The fleet reports of one scheduled period, as report name -> builder."""
-    t = FleetTables(spark, folder)
-    start, end = D.PERIOD_START, D.PERIOD_END
+def scheduled_reports(t: FleetTables, start, end, as_of, code_from: str, code_to: str) -> dict:
+    """The fleet reports of one period, as report name -> builder."""
     return {
-        "miles_driven": lambda: fuel.miles_driven(t, start, end, D.CODE_FROM, D.CODE_TO),
-        "hours_used": lambda: fuel.hours_used(t, start, end, D.CODE_FROM, D.CODE_TO),
-        "fuel_efficiency": lambda: fuel.fuel_efficiency(t, start, end, D.CODE_FROM, D.CODE_TO),
+        "miles_driven": lambda: fuel.miles_driven(t, start, end, code_from, code_to),
+        "hours_used": lambda: fuel.hours_used(t, start, end, code_from, code_to),
+        "fuel_efficiency": lambda: fuel.fuel_efficiency(t, start, end, code_from, code_to),
         "utilization_vs_reported": lambda: fuel.utilization_vs_reported(t, start, end),
-        "fuel_exceptions": lambda: fuel.fuel_exceptions(t, D.AS_OF),
-        "stale_meter_readings": lambda: equipment.stale_meter_readings(t, D.AS_OF_TS),
+        "fuel_exceptions": lambda: fuel.fuel_exceptions(t, as_of),
+        "stale_meter_readings": lambda: equipment.stale_meter_readings(t, as_of),
         "work_order_costs": lambda: work_orders.work_order_costs(t, start, end),
         "work_orders_missing_codes": lambda: work_orders.work_orders_missing_codes(t),
     }
 
 
+def scheduled_report_run(spark: SparkSession, folder: str, out_dir: str, start, end, as_of, code_from: str,
+                         code_to: str) -> DataFrame:
+    """Write the reports of one period below ``out_dir``; a run that stopped goes on where it was.
+
+    Each set of parameters and tables has a folder of its own, so another period runs in full.
+    """
+    values = "|".join(map(str, (folder, start, end, as_of, code_from, code_to)))
+    own = f"{out_dir}/{hashlib.sha256(values.encode()).hexdigest()[:16]}"
+    return run_reports(spark, scheduled_reports(FleetTables(spark, folder), start, end, as_of, code_from, code_to), own)
+
+
 def scheduled_report_run_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Run the scheduled fleet reports into a fresh folder, resumably."""
-    return run_reports(spark, scheduled_reports(spark, folder), run_dir(spark, "scheduled_report_run"))
+    """Run the scheduled fleet reports of the default period in the shared folder."""
+    return scheduled_report_run(spark, folder, f"{shared_dir(spark)}/scheduled_report_run", D.PERIOD_START, D.PERIOD_END,
+                                D.AS_OF_TS, D.CODE_FROM, D.CODE_TO)
+
+
+def publish_tables(spark: SparkSession, folder: str, schema: str) -> None:
+    """Make the tables of a folder known to the session's catalog under a new schema."""
+    spark.sql(f"CREATE SCHEMA {schema} LOCATION '{run_dir(spark, 'catalog')}'")
+    for name in ("equipment", "unit_log", "fuel_containers", "fuel_transfers", "sites"):
+        spark.catalog.createTable(f"{schema}.{name}", path=table_path(folder, name), source="parquet", schema=SCHEMAS[name])
+
+
+def catalog_report_run_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The location history, read from catalog tables by three-part name, with its cutoff as month/day/year text."""
+    schema = f"spark_catalog.fleet_{uuid.uuid4().hex}"
+    publish_tables(spark, folder, schema)
+    return equipment.equipment_location_history(FleetTables.in_schema(spark, schema), "6/30/2025",
+                                                D.LOCATION_CODE_FROM, D.LOCATION_CODE_TO)

@@ -23,6 +23,32 @@ CLASS_PASS = "Product setup as SP"
 CLASS_FAIL = "Product not setup SP"
 
 
+def load_volume(t: FleetTables) -> DataFrame:
+    """Pieces, volume (cubic inches) and weight (pounds) scanned onto each load, and the items to measure again.
+
+    Every load scan of one of the load's handling units counts; a negative quantity takes items off.
+    Items without a known size or weight add nothing to that sum and count in ``items_to_measure``.
+    """
+    units = (t.wh_loads.select("load_master_id", "wh_id", F.explode(F.array_distinct(F.transform("handling_units", lambda u: u["hu_id"])))
+                               .alias("hu_id")))
+    items = t.wh_items.select("item_number", (F.col("length") * F.col("width") * F.col("height")).alias("size"), "unit_weight")
+    scans = (t.wh_tran_log.filter(F.col("tran_type") == "322").groupBy("wh_id", "hu_id", "item_number")
+             .agg(F.sum("tran_qty").alias("pieces")).join(items, "item_number", "left"))
+    unknown = F.when(F.col("size").isNull() | F.col("unit_weight").isNull(), F.col("item_number"))
+    quantity = F.col("pieces").cast("decimal(18,0)")
+    sums = (units.join(scans, ["wh_id", "hu_id"]).groupBy("load_master_id")
+            .agg(F.sum("pieces").alias("pieces"), F.sum(quantity * F.col("size")).alias("volume"),
+                 F.sum(quantity * F.col("unit_weight")).alias("weight"), F.count_distinct(unknown).alias("items_to_measure")))
+    known = lambda name, kind: F.coalesce(F.col(name), F.lit(0)).cast(kind).alias(name)
+    return (t.wh_loads.select("load_master_id", "load_id", "wh_id").join(sums, "load_master_id", "left")
+            .select("load_master_id", "load_id", "wh_id", known("pieces", "bigint"), known("volume", "decimal(38,6)"),
+                    known("weight", "decimal(38,2)"), known("items_to_measure", "bigint")))
+
+
+def load_volume_job(spark: SparkSession, folder: str) -> DataFrame:
+    return load_volume(FleetTables(spark, folder))
+
+
 def _same_warehouse(col: str, warehouse: str):
     return norm_text(col) == F.lit(warehouse.rstrip().upper())
 

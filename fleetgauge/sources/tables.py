@@ -51,6 +51,11 @@ SCHEMAS: dict[str, StructType] = {
         ("fluid_code", StringType()), ("capacity", QTY), ("is_burn_tank", BooleanType()),
         ("attached_type", IntegerType()), ("is_deleted", BooleanType()),
     ),
+    "tank_charts": _struct(("container_id", StringType()), ("depth_inches", IntegerType()), ("gallons", QTY)),
+    "fuel_card_drivers": _struct(
+        ("permit_id", LongType()), ("card_number", StringType()), ("employee_id", StringType()),
+        ("valid_from", DateType()), ("valid_to", DateType()),
+    ),
     "fuel_transfers": _struct(
         ("transfer_id", StringType()), ("transfer_date", TS), ("modified_at", TS),
         ("transfer_type", IntegerType()), ("fluid_code", StringType()),

@@ -10,7 +10,8 @@ from collections import Counter
 import duckdb
 
 TABLES = ["equipment", "equipment_fields", "fuel_containers", "fuel_transfers", "unit_log", "sites",
-          "work_orders", "labor_entries", "part_issues", "wh_loads", "wh_tran_log", "wh_items"]
+          "work_orders", "labor_entries", "part_issues", "wh_loads", "wh_tran_log", "wh_items",
+          "tank_charts", "fuel_card_drivers"]
 
 
 def duckdb_views(folder: str) -> duckdb.DuckDBPyConnection:
