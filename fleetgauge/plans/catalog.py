@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import inspect
 
-from fleetgauge.plans import equipment, fuel, fuel_activity, network, parts, warehouse, work_orders
+from fleetgauge.plans import audits, equipment, fuel, fuel_activity, network, parts, upkeep, warehouse, work_orders
 
 # Report functions that take the tables first and keyword parameters after.
 REPORTS = {
@@ -35,6 +35,12 @@ REPORTS = {
     "tank_running_balance": fuel_activity.tank_running_balance,
     "fuel_data_quality_summary": fuel_activity.fuel_data_quality_summary,
     "tank_stick_readings": fuel_activity.tank_stick_readings,
+    "fuel_card_exceptions": audits.fuel_card_exceptions,
+    "tank_reconciliation": audits.tank_reconciliation,
+    "unit_meter_replacements": audits.unit_meter_replacements,
+    "job_cost_monthly": upkeep.job_cost_monthly,
+    "pm_usage_since_service": upkeep.pm_usage_since_service,
+    "load_volume": warehouse.load_volume,
     "tank_network_components": network.tank_network_components,
 }
 

@@ -3,7 +3,7 @@
 Costs, flows, balances, efficiency trends, duplicate detection, late arrivals
 and approximate dashboards. Per-transfer work (costing layers, checking rules)
 stays inside the row with array functions; per-key ordered work goes through
-``sequence_scan``, which splits hot tanks and units across tasks.
+``sequence_scan``, which spreads busy tanks and units over many tasks.
 """
 
 from __future__ import annotations
