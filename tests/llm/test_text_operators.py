@@ -116,6 +116,16 @@ def test_repeated_lines_go_from_later_texts(spark):
                      6: ("p\nq\nr", 3), None: ("n", 0)}
 
 
+def test_repeated_sentences_go_from_within_paragraphs(spark):
+    passage = "The pump was off. Was it dry? It was!"
+    docs = spark.createDataFrame([
+        (1, f"First  one. {passage} More  text. "), (2, f"Own start.\nAn opening. {passage}\nOwn end.  Last. "),
+        (3, f"{passage} Other words."), (4, "By J. R. R. Moss."), (5, "For J. R. R. Hill.")], "doc_id long, text string")
+    found = {r["doc_id"]: (r["text"], r["lines_removed"]) for r in line_dedup.remove_repeats(docs).collect()}
+    assert found == {1: (f"First  one. {passage} More  text. ", 0), 2: ("Own start.\nAn opening.\nOwn end.  Last. ", 3),
+                     3: ("Other words.", 3), 4: ("By J. R. R. Moss.", 0), 5: ("For J. R. R. Hill.", 0)}
+
+
 def test_near_duplicates_equal_brute_force(spark):
     generator = random.Random(2)
     words = [f"w{i}" for i in range(400)]
