@@ -15,6 +15,7 @@ from fleetgauge.plans import defaults as D
 from fleetgauge.plans import equipment, fuel, work_orders
 from fleetgauge.session import run_dir, shared_dir
 from fleetgauge.sinks.export import export_manifest, export_report, run_reports
+from fleetgauge.sinks.tables import read_snapshot, write_snapshot
 from fleetgauge.sources import FleetTables
 from fleetgauge.sources import ingest
 from fleetgauge.sources.tables import SCHEMAS, arriving_files, load_table, table_path
@@ -123,11 +124,17 @@ def scheduled_report_run(spark: SparkSession, folder: str, out_dir: str, start,
                          code_to: str) -> DataFrame:
     """Write the reports of one period below ``out_dir``; a run that stopped goes on where it was.
 
-    Each set of parameters and tables has a folder of its own, so another period runs in full.
+    Each set of parameters and tables has a folder of its own, so another period runs in full. Once
+    all reports of a run are written, the next call starts a new run, which reads the tables anew.
     """
     values = "|".join(map(str, (folder, start, end, as_of, code_from, code_to)))
     own = f"{out_dir}/{hashlib.sha256(values.encode()).hexdigest()[:16]}"
-    return run_reports(spark, scheduled_reports(FleetTables(spark, folder), start, end, as_of, code_from, code_to), own)
+    complete = read_snapshot(spark, f"{own}/_complete_runs")
+    number = 0 if complete is None else complete.first()["runs"]
+    results = run_reports(spark, scheduled_reports(FleetTables(spark, folder), start, end, as_of, code_from, code_to),
+                          f"{own}/run={number}")
+    write_snapshot(spark, f"{own}/_complete_runs", spark.createDataFrame([(number + 1,)], "runs int"))
+    return results
 
 
 def scheduled_report_run_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -55,3 +55,14 @@ def test_stopped_run_goes_on_and_another_period_runs_in_full(spark, data_dir, tm
     run("2024-06-01")
     assert built == [("first", "2024-01-01"), ("second", "2024-01-01"), ("second", "2024-01-01"),
                      ("first", "2024-06-01"), ("second", "2024-06-01")]
+
+
+def test_a_run_after_a_complete_one_reads_changed_tables(spark, tmp_path, monkeypatch):
+    tables = str(tmp_path / "tables")
+    monkeypatch.setattr(loads, "scheduled_reports", lambda *_: {"all": lambda: spark.read.parquet(f"{tables}/sites.parquet")})
+    found = []
+    for _ in range(3):
+        spark.range(3).write.mode("append").parquet(f"{tables}/sites.parquet")
+        found += loads.scheduled_report_run(spark, tables, str(tmp_path / "out"), "2024-01-01", "2024-12-31", "2024-12-31",
+                                            "0900", "9999").collect()
+    assert [tuple(r) for r in found] == [("all", "written", 3), ("all", "written", 6), ("all", "written", 9)]
