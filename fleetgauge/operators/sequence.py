@@ -1,8 +1,8 @@
 """Ordered scans per key (previous value, running total) whose tasks stay even however large a key is.
 
 A window partitioned by a key sends every row of that key to one task. ``sequence_scan`` therefore
-cuts the rows, ordered by key and then by the whole ordering, into ranges of even size, as many as
-Spark makes shuffle partitions. A key that a cut runs through has several ranges. Each range is
+writes the rows once, dealt into even ranges of their whole ordering (key, then order), each row with
+the number of its range. A key that a cut runs through has rows in several ranges. Each range is
 windowed by itself; the last row and the totals of the ranges before it complete its first row and
 its running totals. The result equals that of one window for each key.
 """
@@ -15,27 +15,28 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from fleetgauge.session import written
 
-def _cut_keys(df: DataFrame, keys: list[str], order: list[str], lag_cols: list[str], sum_cols: list[str]) -> DataFrame:
-    """One row for each key that spans ranges, with ``_ranges``: each one's start and what comes before it.
 
-    The ranges come to the driver, at most two for each shuffle partition, so that every later use
-    of them cuts the rows at the same places.
+def in_ranges(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Write the rows in even ranges of their ordering by ``keys`` and ``order``; ``_range`` is each row's range.
+
+    The rows are written as they come first, so that finding the cuts reads them back instead of
+    computing them a second time.
     """
-    place = F.struct(*order)
-    dealt = (df.select(*dict.fromkeys([*keys, *order, *lag_cols, *sum_cols]))
-             .repartitionByRange(*keys, *order).withColumn("_part", F.spark_partition_id()))
-    last = F.struct(place.alias("place"), *[F.col(c).alias(f"value_{c}") for c in lag_cols])
-    parts = dealt.groupBy(*keys, "_part").agg(F.min(place).alias("start"), F.max(last).alias("last"),
-                                              *[F.sum(c).alias(f"sum_{c}") for c in sum_cols])
-    ordered = Window.partitionBy(*keys).orderBy("_part")
+    rows = written(df, "sequence_rows")
+    return written(rows.repartitionByRange(*keys, *order).withColumn("_range", F.spark_partition_id()), "sequence_ranges")
+
+
+def _carried(ranged: DataFrame, keys: list[str], order: list[str], lag_cols: list[str], sum_cols: list[str]) -> DataFrame:
+    """What a range takes over from the ranges before it: one row for each range that goes on with a key, so at most one a range."""
+    last = F.struct(F.struct(*order).alias("place"), *[F.col(c).alias(f"value_{c}") for c in lag_cols])
+    parts = ranged.groupBy("_range", *keys).agg(F.max(last).alias("last"), *[F.sum(c).alias(f"sum_{c}") for c in sum_cols])
+    ordered = Window.partitionBy(*keys).orderBy("_range")
     before = ordered.rowsBetween(Window.unboundedPreceding, -1)
-    ranges = parts.select(*[F.col(k).alias(f"_key_{k}") for k in keys], F.struct(
-        "start", F.lag("last").over(ordered).alias("last"),
-        *[F.sum(f"sum_{c}").over(before).alias(f"sum_{c}") for c in sum_cols]).alias("range"))
-    cut = (ranges.groupBy(*[f"_key_{k}" for k in keys]).agg(F.sort_array(F.collect_list("range")).alias("_ranges"))
-           .filter(F.size("_ranges") > 1))
-    return df.sparkSession.createDataFrame(cut.collect(), cut.schema)
+    carried = parts.select(F.col("_range").alias("_own_range"), *[F.col(k).alias(f"_key_{k}") for k in keys], F.struct(
+        F.lag("last").over(ordered).alias("last"), *[F.sum(f"sum_{c}").over(before).alias(f"sum_{c}") for c in sum_cols]).alias("_before"))
+    return carried.filter("_before.last IS NOT NULL")
 
 
 def sequence_scan(df: DataFrame, keys: Sequence[str], order: Sequence[str],
@@ -48,13 +49,10 @@ def sequence_scan(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     then deterministic, and a range can start at any row.
     """
     keys, order, lag_cols, sum_cols = list(keys), list(order), list(lag_cols), list(sum_cols)
-    same_key = reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(f"_key_{k}")) for k in keys])
-    place = F.struct(*order)
-    number = F.size(F.filter("_ranges", lambda r: r["start"] <= place))
-    rows = (df.join(F.broadcast(_cut_keys(df, keys, order, lag_cols, sum_cols)), same_key, "left")
-            .withColumn("_range", F.coalesce(number, F.lit(0)))
-            .withColumn("_before", F.get("_ranges", F.col("_range") - 1))
-            .drop("_ranges", *[f"_key_{k}" for k in keys]))
+    ranged = in_ranges(df, keys, order)
+    same = reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(f"_key_{k}")) for k in keys], F.col("_range") == F.col("_own_range"))
+    rows = (ranged.join(F.broadcast(_carried(ranged, keys, order, lag_cols, sum_cols)), same, "left")
+            .drop("_own_range", *[f"_key_{k}" for k in keys]))
     ordered = Window.partitionBy(*keys, "_range").orderBy(*[F.col(c).asc_nulls_first() for c in order])
     so_far = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     starts = F.row_number().over(ordered) == 1

@@ -7,7 +7,7 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from fleetgauge.operators.meter import meter_delta
-from fleetgauge.operators.sequence import _cut_keys, sequence_scan
+from fleetgauge.operators.sequence import in_ranges, sequence_scan
 
 SCHEMA = "unit string, ts timestamp_ntz, reading decimal(12,2)"
 
@@ -83,9 +83,9 @@ def test_meter_delta_of_equal_and_missing_readings(spark, many_ranges):
 
 def test_no_range_holds_a_large_key(spark, many_ranges):
     df = spark.range(8000).select(F.lit("ONE").alias("unit"), F.lit(5).alias("reading"), "id")
-    cut = _cut_keys(df, ["unit"], ["reading", "id"], ["reading"], []).first()["_ranges"]
-    starts = [r["start"]["id"] for r in cut] + [8000]
-    assert max(b - a for a, b in zip(starts, starts[1:])) < 2000
+    ranges = in_ranges(df, ["unit"], ["reading", "id"]).groupBy("_range").agg(F.count("id"), F.min("id"), F.max("id")).collect()
+    assert max(r["count(id)"] for r in ranges) < 2000
+    assert all(r["max(id)"] - r["min(id)"] == r["count(id)"] - 1 for r in ranges)
 
 
 def test_meter_delta_sums_to_span_for_positive_readings(spark, many_ranges):
