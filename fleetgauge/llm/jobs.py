@@ -11,8 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetgauge.llm import (bpe, language_id, line_dedup, near_dedup, neighbours, packing, quality_rules, sharding,
-                            token_counts, warc)
+from fleetgauge.llm import (bpe, centroids, language_id, line_dedup, near_dedup, neighbours, packing, prefix_trie, quality_model,
+                            quality_rules, sharding, token_counts, warc)
 from fleetgauge.session import run_dir, written
 
 
@@ -81,3 +81,25 @@ def nearest_vectors_job(spark: SparkSession, folder: str) -> DataFrame:
     """The ten nearest embeddings of every hundredth one, searched among all."""
     vectors = table(spark, folder, "embeddings")
     return neighbours.nearest(vectors, vectors.filter(F.col("vec_id") % 100 == 0))
+
+
+def vector_clusters_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Each embedding's cluster among eight, and how tight the clusters are."""
+    return centroids.cluster(table(spark, folder, "embeddings"))
+
+
+def quality_scores_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The chance that each document is good text; a fifth of them, by their id, is held out from learning."""
+    documents = table(spark, folder, "documents")
+    held_out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % 5 == 0
+    machine = quality_model.learn(documents.filter(~held_out).join(table(spark, folder, "labels").select("doc_id", "quality"), "doc_id"))
+    scored = quality_model.with_score(documents.select("doc_id", held_out.alias("held_out"), "text", "n_chars"), machine)
+    return scored.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
+
+
+def conversation_prefixes_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The trie of conversation beginnings, where each group of twenty ids shares up to three first turns."""
+    turns = table(spark, folder, "conversations")
+    ids = turns.select("conv_id").filter("conv_id IS NOT NULL").distinct()
+    shared = F.crc32(F.col("conv_id").cast("string").cast("binary")) % 4
+    return prefix_trie.prefix_trie(turns, ids.select("conv_id", (F.col("conv_id") - F.col("conv_id") % 20).alias("base"), shared.alias("head")))
