@@ -9,7 +9,6 @@ chance for each language, and a text the mean of its words.
 
 from __future__ import annotations
 
-import re
 from collections import Counter
 from collections.abc import Iterator
 from typing import NamedTuple
@@ -31,7 +30,6 @@ ROUNDS = 60
 REMEMBERED = 300_000
 #: New words whose features a worker holds at once.
 WORDS_AT_ONCE = 50_000
-_LETTERS = re.compile(r"[^\W\d_]+")
 
 
 class Model(NamedTuple):
@@ -82,7 +80,7 @@ def sums(rows: np.ndarray, places: np.ndarray, size: int) -> np.ndarray:
 
 def letters_of(word: str) -> str:
     """The letters of a word in lower case; empty if it has none."""
-    return "".join(_LETTERS.findall(word)).lower()
+    return (word if word.isalpha() else "".join(filter(str.isalpha, word))).lower()
 
 
 def chances(scores: np.ndarray, lengths: np.ndarray, transitions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

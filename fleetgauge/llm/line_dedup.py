@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetgauge.llm.common import text_or_empty
+from fleetgauge.session import written
 
 WINDOW = 3
 #: The space after a sentence. A full stop after a single letter, as in initials, doesn't end one.
@@ -67,8 +68,9 @@ def remove_repeats(documents: DataFrame, keys: tuple[str, str] = ("doc_id", "tex
     body = F.col("document")[text]
     found = known.select("id", "code", F.inline(windows(text_or_empty(body))))
     place = F.struct("id", "code", "start")
-    repeated = (found.groupBy("a", "b").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("places"))
-                .filter("places > 1").select("a", "b", "first"))
+    # Written first, so that both sides of the join are plain shuffles, which Spark splits at a window that many texts hold.
+    repeated = written(found.groupBy("a", "b").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("places"))
+                       .filter("places > 1").select("a", "b", "first"), "repeated_windows")
     covered = (found.join(repeated, ["a", "b"]).filter(~F.col("first").eqNullSafe(place))
                .groupBy("id", "code").agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("covered"))
                .select(F.col("id").alias("same_id"), F.col("code").alias("same_code"), "covered"))

@@ -158,7 +158,7 @@ def build_index(rows: DataFrame, k: int, shards: int) -> DataFrame:
         table = table.combine_chunks()
         size = table.column("size")[0].as_py()
         vectors = np.array(table.column("vector").combine_chunks().flatten(), dtype=np.float64).reshape(-1, size)
-        graph = layers(vectors.astype(np.float32))
+        graph = layers(vectors - vectors.mean(axis=0))
         return pa.table({
             "shard": table.column("shard").slice(0, 1), "size": table.column("size").slice(0, 1),
             "ids": pa.array([table.column("ids").to_pylist()], pa.list_(pa.list_(pa.int64()))), "vectors": [vectors.tobytes()],
@@ -195,9 +195,10 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 10, key: str = "vec
                          for n, e in zip(row["nodes"].as_py(), row["edges"].as_py())]
                 ids, wanted = row["ids"].as_py(), row["queries"].as_py()
                 points = np.array([q["vector"] for q in wanted])
-                found, far = search(own.astype(np.float32), graph, points.astype(np.float32), WIDTH)
-                found, far = found[:, :2 * k + 2], far[:, :2 * k + 2]
-                exact = np.sqrt(((own[found] - points[:, None]) ** 2).sum(axis=2))
+                # Vectors far from zero would leave few digits for the differences between them.
+                middle = own.mean(axis=0)
+                found, far = search(own - middle, graph, points - middle, max(WIDTH, 2 * k))
+                exact = np.array([np.sqrt(((own[nodes] - point) ** 2).sum(axis=1)) for nodes, point in zip(found, points)])
                 rows_ = []
                 for q, nodes, measured, reached in zip(wanted, found, exact, np.isfinite(far)):
                     near = sorted((float(d), v) for n, d, r in zip(nodes, measured, reached) if r for v in ids[n] if v != q["id"])

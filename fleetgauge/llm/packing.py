@@ -21,6 +21,7 @@ import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from fleetgauge.llm.common import ROW, importable_on_workers, number_within, portions, text_or_empty
 from fleetgauge.llm.vocabulary import SPLIT_PATTERN, load_json
@@ -129,9 +130,21 @@ def encoder(path: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("byte_level", pat_str=SPLIT_PATTERN, mergeable_ranks=vocabulary, special_tokens=special)
 
 
+@lru_cache(maxsize=1)
+def tokenizer_of(path: str) -> Tokenizer:
+    return Tokenizer.from_file(path)
+
+
 def token_ids(text: str, path: str) -> np.ndarray:
-    """The token ids of a whole text."""
-    return encoder(path).encode_to_numpy(text, allowed_special="all")
+    """The token ids of a whole text.
+
+    The faster encoder can't cut about a million white-space characters in a row. It then raises an
+    error, and the tokenizer's own library, which gives the same ids, takes the text.
+    """
+    try:
+        return encoder(path).encode_to_numpy(text, allowed_special="all")
+    except ValueError:
+        return np.array(tokenizer_of(path).encode(text, add_special_tokens=False).ids, dtype=np.uint32)
 
 
 def token_pieces(documents: DataFrame, tokenizer: str, end_id: int, capacity: int = CAPACITY,

@@ -39,7 +39,7 @@ def test_features_of_a_word_do_not_depend_on_its_neighbours():
 
 
 def test_texts_without_letters(spark):
-    docs = spark.createDataFrame([(1, "12 . 3"), (2, None), (3, "")], "doc_id long, text string")
+    docs = spark.createDataFrame([(1, "12 . 3"), (2, None), (3, "½ ② ²")], "doc_id long, text string")
     model = language_id.train([("en", ["the", "and"] * 10), ("de", ["und", "der"] * 10)])
     assert {(r["lang_pred"], r["score"]) for r in language_id.with_language(docs, model).collect()} == {("und", 0.0)}
     assert language_id.with_language(docs, language_id.train([])).count() == 3
@@ -63,6 +63,17 @@ def test_neighbours_of_odd_and_random_vectors(spark):
     assert hits >= 0.9 * 75 and 2000 not in found and found[700] == [701, 702, 703, 704, 705]
 
 
+@pytest.mark.parametrize("mean, spread", [(0, 1), (100, 0.01), (0, 1e20)])
+def test_recall_across_shards_wherever_vectors_lie(spark, monkeypatch, mean, spread):
+    monkeypatch.setattr(neighbours, "SHARD", 600)
+    points = np.random.default_rng(2).normal(mean, spread, size=(2000, 24)).astype(np.float32)
+    vectors = spark.createDataFrame([(i, p.tolist()) for i, p in enumerate(points)], "vec_id long, embedding array<float>")
+    found = {(r["query_id"], r["vec_id"]) for r in neighbours.nearest(vectors, vectors.filter("vec_id % 50 = 0")).collect()}
+    far = np.linalg.norm(points[::50, None].astype(np.float64) - points, axis=2)
+    near = {(50 * q, int(i)) for q, row in enumerate(far) for i in np.argsort(row)[1:11]}
+    assert len(found) == 400 and len(found & near) >= 0.9 * 400
+
+
 def test_archives_give_the_pages_back(spark):
     pages = [(1, "http://a.example/x y\r\n", "<p>é</p>"), (2, None, "<p>é</p>"), (3, "http://b.example", None), (4, "u", ""),
              (5, "u", "long " * 50_000), (None, "u", "alone"), (7, "u", "seven"), (7, "u", "seven")]

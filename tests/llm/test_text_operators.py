@@ -55,6 +55,12 @@ def test_counts_equal_the_library(texts):
     assert [len(packing.token_ids(t, JSON)) for t in texts] == expected
 
 
+def test_token_ids_equal_the_library(texts):
+    library = Tokenizer.from_file(JSON)
+    for text in [*texts, " " * 2_000_000 + "a", "b" + "\n" * 1_200_000]:
+        assert packing.token_ids(text, JSON).tolist() == library.encode(text, add_special_tokens=False).ids
+
+
 def test_plan_places_every_piece_once_without_overlap():
     generator = random.Random(3)
     for _ in range(200):
