@@ -40,8 +40,8 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: st
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place the documents' tokens in training sequences."""
-    return packing.pack_documents(docs, jobs.tokenizer("byte_bpe_50k.json"), end_id=2)
+    """Place the documents' tokens in training sequences; each row holds the token ids of a piece and its place."""
+    return packing.pack_documents(docs, jobs.tokenizer("byte_bpe_50k.json"), end_id=2, with_ids=True)
 
 
 STAGES = [
