@@ -92,7 +92,7 @@ def quality_scores_job(spark: SparkSession, folder: str) -> DataFrame:
     """The chance that each document is good text; a fifth of them, by their id, is held out from learning."""
     documents = table(spark, folder, "documents")
     held_out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % 5 == 0
-    machine = quality_model.learn(documents.filter(~held_out).join(table(spark, folder, "labels").select("doc_id", "quality"), "doc_id"))
+    machine = quality_model.learn(documents, table(spark, folder, "labels").filter(~held_out))
     scored = quality_model.with_score(documents.select("doc_id", held_out.alias("held_out"), "text", "n_chars"), machine)
     return scored.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
 

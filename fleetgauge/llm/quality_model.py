@@ -157,27 +157,29 @@ def fit(x: Features, labels: np.ndarray, columns: int) -> Machine:
     return Machine(bias, places)
 
 
-def learn(labelled: DataFrame, label: str = "quality", metadata: Sequence[str] = ("n_chars",)) -> Machine:
-    """Learn from the column ``label`` (1 or 0) of documents with ``text`` and the numeric ``metadata`` columns.
+def learn(documents: DataFrame, labels: DataFrame, label: str = "quality", metadata: Sequence[str] = ("n_chars",)) -> Machine:
+    """Learn from documents with ``doc_id``, ``text`` and the numeric ``metadata`` columns, and ``labels`` with ``doc_id`` and 1 or 0.
 
-    At most ``SAMPLE`` texts of up to ``LONGEST`` characters are taken, in the order of their hash;
-    without any, or with rows that have no label only, every score is one half.
+    At most ``SAMPLE`` labels are used, in the order of a hash of their id, and of their texts those of
+    up to ``LONGEST`` characters. Without any, or with labels that are null only, every score is one half.
     """
-    rows = labelled.filter(F.col(label).isin(0, 1) & (F.length(text_or_empty()) <= LONGEST))
-    taken = (rows.select(text_or_empty().alias("text"), *[F.col(c).cast("double").alias(f"m{i}") for i, c in enumerate(metadata)],
-                         F.col(label).cast("int").alias("label"), F.xxhash64("text").alias("code"))
-             .orderBy("code", "label").limit(SAMPLE).drop("code"))
-    importable_on_workers(labelled.sparkSession)
+    code = F.xxhash64("doc_id").alias("code")
+    chosen = (labels.filter(F.col(label).isin(0, 1)).select(F.col("doc_id").alias("own"), F.col(label).cast("int").alias("label"), code)
+              .orderBy("code", "own", "label").limit(SAMPLE))
+    taken = (documents.filter(F.length(text_or_empty()) <= LONGEST).join(F.broadcast(chosen), F.col("doc_id") == F.col("own"))
+             .select("code", "label", text_or_empty().alias("text"), *[F.col(c).cast("double").alias(f"m{i}") for i, c in enumerate(metadata)]))
+    importable_on_workers(documents.sparkSession)
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in portions(batches):
             x = features(batch.column("text").to_pylist(), [batch.column(f"m{i}").to_pylist() for i in range(len(metadata))])
             ends = [*x.starts[1:], len(x.places)]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("label"), *[pa.array([part[a:b].tobytes() for a, b in zip(x.starts, ends)], pa.binary()) for part in x[:2]]],
-                ["label", "places", "values"])
+                [batch.column("code"), batch.column("label"), *[pa.array([part[a:b].tobytes() for a, b in zip(x.starts, ends)], pa.binary()) for part in x[:2]]],
+                ["code", "label", "places", "values"])
 
-    found = taken.mapInArrow(measure, "label int, places binary, values binary").collect()
+    measured = taken.mapInArrow(measure, "code long, label int, places binary, values binary")
+    found = measured.orderBy("code", "label", "places", "values").limit(SAMPLE).collect()
     columns = len(MEASURES) + len(metadata)
     if not found:
         return Machine(0.0, np.zeros((WORD_PLACES + RANGES * columns, 1 + FACTORS), dtype=np.float32))

@@ -22,7 +22,7 @@ def test_accuracy_on_texts_held_out(spark, data_dir):
     documents = spark.read.parquet(f"{data_dir}/sf0.1/documents.parquet")
     labels = spark.read.parquet(f"{data_dir}/sf0.1/labels.parquet").select("doc_id", "quality")
     held_out = F.col("doc_id") % 5 == 0
-    machine = learn(documents.filter(~held_out).join(labels, "doc_id"))
+    machine = learn(documents, labels.filter(~held_out))
     rows = with_score(documents.filter(held_out).select("doc_id", "text", "n_chars"), machine).join(labels, "doc_id").collect()
     good, bad = ([r.score for r in rows if r.quality == q] for q in (1, 0))
     assert len(bad) > 50 and np.mean([s >= 0.3 for s in good]) > 0.98 and np.mean([s < 0.3 for s in bad]) > 0.9
@@ -31,8 +31,8 @@ def test_accuracy_on_texts_held_out(spark, data_dir):
 def test_odd_rows_have_scores(spark):
     rows = [(1, None, None, "x"), (1, None, None, "x"), (2, "", 0, None), (3, "\x00  ", 3, "y"), (4, "word " * 50_000, 250_000, "z")]
     documents = spark.createDataFrame(rows, "doc_id long, text string, n_chars long, score string")
-    labelled = documents.withColumn("quality", F.when(F.col("doc_id") < 4, F.col("doc_id") % 2))
-    for machine in (learn(labelled), learn(labelled.filter("doc_id > 9")), learn(labelled.withColumn("quality", F.lit(None).cast("int")))):
+    labels = spark.createDataFrame([(1, 1), (2, 0), (2, 0), (3, 1), (4, None), (9, 0), (None, 1)], "doc_id long, quality int")
+    for machine in (learn(documents, labels), learn(documents, labels.limit(0)), learn(documents, labels.filter("quality IS NULL"))):
         found = with_score(documents, machine)
         assert found.columns == ["doc_id", "score"]
         assert [r.doc_id for r in found.collect() if 0 <= r.score <= 1] == [1, 1, 2, 3, 4]
