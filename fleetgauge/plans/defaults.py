@@ -7,6 +7,7 @@ PERIOD_START = date(2024, 1, 1)
 PERIOD_END = date(2024, 12, 31)
 AS_OF = date(2025, 12, 31)
 AS_OF_TS = datetime(2025, 12, 31, 0, 0, 0)
+DOWNTIME_AS_OF = datetime(2026, 1, 1, 0, 0, 0)
 # Unit-code range of the fleet reports, inclusive, in text order.
 CODE_FROM = "0900"
 CODE_TO = "9999"
