@@ -55,6 +55,11 @@ def stream_tank_hourly_flow_job(spark: SparkSession, folder: str) -> DataFrame:
                                                f"{base}/_checkpoint")
 
 
+def stream_fueler_rounds_job(spark: SparkSession, folder: str) -> DataFrame:
+    base = run_dir(spark, "stream_fueler_rounds")
+    return stream_transfers.stream_fueler_rounds(spark, arriving_files(folder, "fuel_transfers"), base, f"{base}/_checkpoint")
+
+
 def stream_wh_tran_log_job(spark: SparkSession, folder: str) -> DataFrame:
     base = run_dir(spark, "stream_wh_tran_log")
     out = stream_warehouse.stream_log_load(spark, arriving_files(folder, "wh_tran_log"), base, f"{base}/_checkpoint")

@@ -1,247 +1,61 @@
-"""Versioned, hash-bucketed Parquet tables, merged by key without rewriting the table.
+"""Tables that grow batch by batch, and tables that are written whole.
 
-Plain Parquet has no in-place update, so a merge table is a set of immutable
-files ``<table>/v=<n>/attempt=<id>/_bucket=<b>`` listed in a manifest
-(``<table>/_versions``: version, bucket, rows, attempt, kind). Rows are spread
-over a fixed number of buckets by a hash of the table's key.
+Each batch is plain Parquet in a folder named by its number, ``<table>/batch=<n>``. Nothing written
+before is read or changed by it. Readers take the current rows out of all batches, with one grouping by
+key. A batch that is repeated after a stop adds rows equal to those it left before, which the readers'
+rules (the newest or the earliest row of a key, distinct rows) ignore.
 
-A merge is merge-on-read: it appends the incoming rows of each bucket as a
-*delta* and does not read the table. Readers resolve a bucket from its last
-*full* file plus the deltas after it, with the table's rule (keep the newest
-or the earliest row per key, or add up numeric columns per key), which is
-recorded once in ``<table>/_spec``. When a bucket has gathered
-``COMPACT_AFTER`` deltas, the merge that touches it next writes it whole
-again (compaction), so reads stay short while a batch costs its own size plus
-an occasional compaction of the buckets it touches.
-
-Nothing is ever overwritten or deleted: every write goes to a new attempt
-folder and becomes live when its manifest rows are appended. A failed merge
-leaves the previous state current (its files stay unreferenced), and a
-streaming batch replayed after a restart writes the same version again, with
-the same content, as a new attempt.
+A table written whole gets a new folder each time, and becomes the current one when its name is recorded.
 """
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructType
 
-# Default buckets per table: the unit of rewriting. A table keeps its bucket
-# count for life; large tables choose more buckets so that one bucket stays a
-# modest share of the table.
-BUCKETS = 64
-# Deltas a bucket may gather before the next merge touching it compacts it.
-COMPACT_AFTER = 8
-
-
-def bucket_of(keys: Sequence[str], buckets: int = BUCKETS) -> Column:
-    """The bucket of a row: a hash of its key columns modulo ``buckets``."""
-    return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
 
-
-def keep_one_per_key(df: DataFrame, keys: Sequence[str], order: Sequence, newest: bool = True) -> DataFrame:
+def keep_one_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str], newest: bool = True) -> DataFrame:
     """One row per key: the greatest (``newest``) or smallest row by ``order``.
 
     Rows of one key equal in ``order`` must be identical, so ties do not
     matter; the window partitions by the key, which has no hot values.
     """
-    cols = [F.col(c) if isinstance(c, str) else c for c in order]
-    w = Window.partitionBy(*keys).orderBy(*[c.desc() if newest else c.asc() for c in cols])
+    w = Window.partitionBy(*keys).orderBy(*[F.col(c).desc() if newest else F.col(c).asc() for c in order])
     return df.withColumn("_rank", F.row_number().over(w)).filter(F.col("_rank") == 1).drop("_rank")
 
 
-def sum_per_key(df: DataFrame, keys: Sequence[str], sums: Sequence[str]) -> DataFrame:
-    """One row per key with ``sums`` added up (their types kept)."""
-    types = dict(df.dtypes)
-    return df.groupBy(*keys).agg(*[F.sum(c).cast(types[c]).alias(c) for c in sums]).select(*df.columns)
-
-
-def _read(spark: SparkSession, path: str) -> DataFrame | None:
+def _read(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame | None:
+    """Parquet files at ``path``; None where there are none yet."""
     try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
-
-
-def _spec(spark: SparkSession, table_dir: str):
-    spec = _read(spark, f"{table_dir}/_spec")
-    return spec.first() if spec is not None else None
-
-
-def _ensure_spec(spark: SparkSession, table_dir: str, mode: str, keys, order=(), sums=()) -> None:
-    if _spec(spark, table_dir) is None:
-        spark.createDataFrame([(mode, list(keys), [str(c) for c in order], list(sums))],
-                              "mode string, keys array<string>, order array<string>, sums array<string>") \
-            .write.mode("append").parquet(f"{table_dir}/_spec")
-
-
-def _resolve(df: DataFrame, spec) -> DataFrame:
-    if spec["mode"] == "sum":
-        return sum_per_key(df, spec["keys"], spec["sums"])
-    return keep_one_per_key(df, spec["keys"], spec["order"], newest=spec["mode"] == "latest")
-
-
-def current_version(spark: SparkSession, table_dir: str) -> int:
-    """The newest committed version number (0 when the table is empty)."""
-    manifest = _read(spark, f"{table_dir}/_versions")
-    if manifest is None:
-        return 0
-    return int(manifest.agg(F.max("version").alias("v")).first()["v"] or 0)
-
-
-def live_files(spark: SparkSession, table_dir: str, before: int | None = None) -> list:
-    """Per bucket, its last full file and the deltas after it (one attempt per version).
-
-    Bounded by ``BUCKETS x (COMPACT_AFTER + 1)`` entries, so collecting is safe.
-    """
-    manifest = _read(spark, f"{table_dir}/_versions")
-    if manifest is None:
-        return []
-    if before is not None:
-        manifest = manifest.filter(F.col("version") < before)
-    one = Window.partitionBy("bucket", "version", "kind").orderBy(F.col("attempt").desc())
-    last_full = F.max(F.when(F.col("kind") == "full", F.col("version"))).over(Window.partitionBy("bucket"))
-    return (manifest.withColumn("_r", F.row_number().over(one)).filter(F.col("_r") == 1)
-            .withColumn("_full", F.coalesce(last_full, F.lit(0)))
-            .filter(F.col("version") >= F.col("_full"))
-            .filter((F.col("kind") == "delta") | (F.col("version") == F.col("_full")))
-            .filter((F.col("kind") == "full") | (F.col("version") > F.col("_full")))
-            .select("bucket", "version", "rows", "attempt", "kind").collect())
-
-
-def read_buckets(spark: SparkSession, table_dir: str, schema=None, buckets: Sequence[int] | None = None,
-                 before: int | None = None) -> DataFrame | None:
-    """The current rows of the given buckets (all by default), resolved; None when there are none."""
-    files = live_files(spark, table_dir, before)
-    if buckets is not None:
-        wanted = set(buckets)
-        files = [f for f in files if f["bucket"] in wanted]
-    paths = [f"{table_dir}/v={f['version']}/attempt={f['attempt']}/_bucket={f['bucket']}"
-             for f in sorted(files, key=lambda f: (f["bucket"], f["version"])) if f["rows"] > 0]
-    if not paths:
+        return (spark.read.schema(schema) if schema else spark.read).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
-    reader = spark.read.schema(schema) if schema is not None else spark.read
-    rows = reader.parquet(*paths)
-    if any(f["kind"] == "delta" for f in files):
-        rows = _resolve(rows, _spec(spark, table_dir))
-    return rows
-
-
-def read_current(spark: SparkSession, table_dir: str, schema=None, before: int | None = None) -> DataFrame | None:
-    """The whole table as of its newest version (below ``before`` if given)."""
-    return read_buckets(spark, table_dir, schema, None, before)
-
-
-def write_buckets(spark: SparkSession, table_dir: str, rows: DataFrame, version: int,
-                  touched: Sequence[int], kind: str = "full") -> None:
-    """Write ``rows`` (with a ``_bucket`` column) as version ``version`` of the ``touched`` buckets.
-
-    ``kind`` is ``full`` (the buckets' whole content) or ``delta`` (rows to
-    resolve with the bucket's earlier files). Touched buckets that receive no
-    rows are recorded with 0 rows; for a full write that empties them.
-    """
-    _record(spark, table_dir, _write_files(spark, table_dir, rows, version, touched, kind))
-
-
-def _write_files(spark: SparkSession, table_dir: str, rows: DataFrame, version: int,
-                 touched: Sequence[int], kind: str) -> list[tuple]:
-    """Write the files of buckets, which readers don't see yet; returns their manifest entries.
-
-    Rows are gathered by bucket first, in evenly sized parts, so that a write
-    leaves a few files in each bucket and not one from every task.
-    """
-    attempt = uuid.uuid4().hex
-    folder = f"{table_dir}/v={version}/attempt={attempt}"
-    rows.hint("rebalance", "_bucket").write.mode("errorifexists").partitionBy("_bucket").parquet(folder)
-    written = _read(spark, folder)
-    counts = {r["_bucket"]: r["count"] for r in written.groupBy("_bucket").count().collect()} if written else {}
-    return [(version, int(b), int(counts.get(b, 0)), attempt, kind) for b in sorted(set(touched) | set(counts))]
-
-
-def _record(spark: SparkSession, table_dir: str, entries: list[tuple]) -> None:
-    """Make written files part of the table, all in one manifest file."""
-    spark.createDataFrame(entries, "version int, bucket int, rows long, attempt string, kind string") \
-        .coalesce(1).write.mode("append").parquet(f"{table_dir}/_versions")
-
-
-def _merge(spark: SparkSession, table_dir: str, rows: DataFrame, keys: Sequence[str], resolve: Callable,
-           version: int | None, buckets: int) -> int:
-    """Append ``rows`` as deltas of their buckets, compacting buckets that gathered enough deltas."""
-    if version is None:
-        version = current_version(spark, table_dir) + 1
-    tagged = rows.withColumn("_bucket", bucket_of(keys, buckets))
-    touched = [r["_bucket"] for r in tagged.select("_bucket").distinct().collect()]
-    if not touched:
-        return version - 1
-    deltas: dict[int, int] = {}
-    for f in live_files(spark, table_dir, before=version):
-        if f["kind"] == "delta":
-            deltas[f["bucket"]] = deltas.get(f["bucket"], 0) + 1
-    compact = sorted(b for b in touched if deltas.get(b, 0) + 1 >= COMPACT_AFTER)
-    append = sorted(set(touched) - set(compact))
-    entries = []
-    if append:
-        entries += _write_files(spark, table_dir, tagged.filter(F.col("_bucket").isin(append)), version, append, "delta")
-    if compact:
-        base = read_buckets(spark, table_dir, rows.schema, compact, before=version)
-        fresh = tagged.filter(F.col("_bucket").isin(compact)).drop("_bucket")
-        merged = resolve(fresh if base is None else base.unionByName(fresh))
-        entries += _write_files(spark, table_dir, merged.withColumn("_bucket", bucket_of(keys, buckets)), version,
-                                compact, "full")
-    _record(spark, table_dir, entries)
-    return version
-
-
-def merge_by_key(spark: SparkSession, table_dir: str, batch: DataFrame, keys: Sequence[str],
-                 order: Sequence, newest: bool = True, version: int | None = None,
-                 buckets: int = BUCKETS) -> int:
-    """Merge ``batch`` into a table that keeps one row per key by ``order``; returns the version.
-
-    With ``newest`` the row with the greatest ``order`` wins (an upsert of the
-    latest version); otherwise the smallest wins (first occurrence). The
-    result does not depend on how rows are split into batches or in which
-    order they arrive, and merging a batch twice changes nothing. ``version``
-    fixes the version number (a streaming batch uses its batch id, so a
-    replay after a restart writes the same content); by default it is the
-    next number. The batch is de-duplicated and appended as deltas; the
-    table itself is read only to compact buckets.
-    """
-    _ensure_spec(spark, table_dir, "latest" if newest else "earliest", keys, order)
-
-    def resolve(df):
-        return keep_one_per_key(df, keys, order, newest)
-
-    return _merge(spark, table_dir, resolve(batch), keys, resolve, version, buckets)
-
-
-def merge_sums(spark: SparkSession, table_dir: str, deltas: DataFrame, keys: Sequence[str],
-               sums: Sequence[str], version: int | None = None, buckets: int = BUCKETS) -> int:
-    """Add ``deltas`` to a table that holds one row per key with summed columns; returns the version."""
-    _ensure_spec(spark, table_dir, "sum", keys, sums=sums)
 
-    def resolve(df):
-        return sum_per_key(df, keys, sums)
 
-    return _merge(spark, table_dir, resolve(deltas), keys, resolve, version, buckets)
+def add_batch(rows: DataFrame, table_dir: str, batch: int) -> None:
+    """Add rows to a table as its batch of this number."""
+    rows.write.mode("append").parquet(f"{table_dir}/batch={batch}")
 
 
-def commit(spark: SparkSession, table_dir: str, df: DataFrame, version: int, keys: Sequence[str],
-           buckets: int = BUCKETS) -> DataFrame:
-    """Write ``df`` as the whole table at version ``version`` (every bucket replaced)."""
-    write_buckets(spark, table_dir, df.withColumn("_bucket", bucket_of(keys, buckets)), version,
-                  list(range(buckets)), "full")
-    return read_current(spark, table_dir, df.schema, before=version + 1)
+def read_batches(spark: SparkSession, table_dir: str, schema: StructType | str) -> DataFrame:
+    """All rows ever added to a table, with the number of their ``batch``; no rows before the first batch."""
+    known = StructType([*spark.createDataFrame([], schema).schema.fields]).add("batch", IntegerType())
+    found = _read(spark, table_dir, known)
+    return spark.createDataFrame([], known) if found is None else found
 
 
 def write_snapshot(spark: SparkSession, table_dir: str, df: DataFrame, partition_by: str | None = None) -> DataFrame:
-    """Write ``df`` as the next whole version of an unbucketed table and return it, read back.
+    """Write ``df`` as the new whole content of a table and return it, read back.
 
-    The version goes to a new folder and becomes current when its manifest
-    row (``<table>/_snapshots``) is appended; earlier versions stay in place.
+    The content goes to a new folder and becomes current when its row in
+    ``<table>/_snapshots`` is appended; earlier content stays in place.
     Writing the same rows again yields a table with the same content.
     """
     folder = f"{table_dir}/v={uuid.uuid4().hex}"
@@ -251,11 +65,11 @@ def write_snapshot(spark: SparkSession, table_dir: str, df: DataFrame, partition
     writer.parquet(folder)
     spark.createDataFrame([(folder,)], "path string").withColumn("at", F.current_timestamp()) \
         .write.mode("append").parquet(f"{table_dir}/_snapshots")
-    return spark.read.parquet(folder)
+    return spark.read.schema(df.schema).parquet(folder)
 
 
 def read_snapshot(spark: SparkSession, table_dir: str) -> DataFrame | None:
-    """The current version of an unbucketed table written by ``write_snapshot``."""
+    """The current content of a table written by ``write_snapshot``; None before the first."""
     snapshots = _read(spark, f"{table_dir}/_snapshots")
     if snapshots is None:
         return None

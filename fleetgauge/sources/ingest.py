@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetgauge.functions import day, month_start
-from fleetgauge.sinks.tables import commit, current_version, merge_by_key, read_current, write_snapshot
+from fleetgauge.sinks.tables import add_batch, keep_one_per_key, read_batches, read_snapshot, write_snapshot
 from fleetgauge.sources.tables import SCHEMAS
 
 
@@ -179,14 +179,13 @@ def work_order_lines(orders: DataFrame) -> DataFrame:
 def ingest_work_orders(spark: SparkSession, source: str, target: str) -> DataFrame:
     """Upsert orders by id into ``target/orders`` (a later load replaces) and write the line table.
 
-    Each load carries a load sequence number, so the latest load of an order wins.
+    Each load is a batch of its own with the next number, so the latest load of an order wins.
     """
-    orders = read_raw(spark, source, "work_orders")
-    load = current_version(spark, f"{target}/orders") + 1
-    version = merge_by_key(spark, f"{target}/orders", orders.withColumn("_load", F.lit(load)),
-                           ["work_order_id"], ["_load"], newest=True, version=load)
-    merged = read_current(spark, f"{target}/orders", before=version + 1)
-    return _write(spark, work_order_lines(merged.drop("_load")), f"{target}/lines")
+    orders, table = read_raw(spark, source, "work_orders"), f"{target}/orders"
+    last = read_batches(spark, table, SCHEMAS["work_orders"]).agg(F.max("batch")).first()[0]
+    add_batch(orders, table, 0 if last is None else last + 1)
+    current = keep_one_per_key(read_batches(spark, table, SCHEMAS["work_orders"]), ["work_order_id"], ["batch"])
+    return _write(spark, work_order_lines(current), f"{target}/lines")
 
 
 TRACKED = ["accounting_code", "name", "make", "model", "description", "location_id", "job_id",
@@ -198,7 +197,8 @@ def merge_equipment_snapshot(history: DataFrame | None, snapshot: DataFrame, sna
 
     A unit whose tracked values changed (NULL equal to NULL) has its current
     row closed at ``snapshot_date`` and a new current row opened; unchanged
-    units keep their row; units missing from the snapshot are closed.
+    units keep their row; units missing from the snapshot are closed. A
+    corrected snapshot replaces an earlier one of the same day.
     """
     valid_from = day(snapshot_date)
     snap = snapshot.select("equipment_id", *TRACKED)
@@ -206,6 +206,9 @@ def merge_equipment_snapshot(history: DataFrame | None, snapshot: DataFrame, sna
                         F.lit(True).alias("is_current"), *TRACKED)
     if history is None:
         return fresh
+    # As the history was before any snapshot of this day.
+    ended = F.when(F.col("valid_to") != valid_from, F.col("valid_to"))
+    history = history.filter(F.col("valid_from") != valid_from).withColumn("valid_to", ended).withColumn("is_current", F.col("valid_to").isNull())
     closed = history.filter(~F.col("is_current"))
     current = history.filter(F.col("is_current"))
     same = F.lit(True)
@@ -220,8 +223,5 @@ def merge_equipment_snapshot(history: DataFrame | None, snapshot: DataFrame, sna
 
 def ingest_equipment_snapshot(spark: SparkSession, source: str, target: str, snapshot_date) -> DataFrame:
     """Merge the equipment snapshot at ``source`` into the history table at ``target``."""
-    history = read_current(spark, target)
-    merged = merge_equipment_snapshot(history, read_raw(spark, source, "equipment"), snapshot_date)
-    # The unit dimension is small and rewritten whole on each snapshot: few buckets.
-    return commit(spark, target, merged, current_version(spark, target) + 1, ["equipment_id", "valid_from"],
-                  buckets=4)
+    return write_snapshot(spark, target, merge_equipment_snapshot(
+        read_snapshot(spark, target), read_raw(spark, source, "equipment"), snapshot_date))

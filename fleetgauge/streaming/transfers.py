@@ -1,10 +1,10 @@
 """Streaming jobs over arriving fuel-transfer files.
 
-Each job reads the files as a stream with the declared schema and merges
-every micro-batch with ``foreachBatch`` into merge-on-read tables under a
-version numbered by the batch id. Spark's checkpoint records which files each
-batch covered; a batch replayed after a restart writes its own version again
-with the same content, so the tables end up exactly as if every file were
+Each job reads the files as a stream with the declared schema and adds every
+micro-batch with ``foreachBatch`` to its tables, as plain Parquet in a folder
+named by the batch id. Spark's checkpoint records which files each batch
+covered; a batch replayed after a restart adds the same rows again, which
+readers count once, so the tables end up exactly as if every file were
 processed once.
 """
 
@@ -12,10 +12,12 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from fleetgauge.operators.fuel import fuel_rules, rule_exceptions
-from fleetgauge.sinks.tables import keep_one_per_key, merge_by_key, merge_sums, read_current
 from fleetgauge.functions import start_of
+from fleetgauge.operators.sequence import sequence_scan
+from fleetgauge.sinks.tables import add_batch, keep_one_per_key, read_batches
 from fleetgauge.sources.ingest import split_valid, transfer_rules
 from fleetgauge.sources.tables import SCHEMAS
 
@@ -37,21 +39,28 @@ def _run(stream_writer, checkpoint: str) -> None:
     query.awaitTermination()
 
 
-def upsert_transfers(spark: SparkSession, batch: DataFrame, target: str, version: int | None = None) -> DataFrame:
-    """Merge transfer versions into the current-state table (latest ``modified_at`` wins); returns it."""
-    rows = batch.select(*STATE_COLUMNS)
-    merged = merge_by_key(spark, target, rows, ["transfer_id"], ["modified_at"], newest=True, version=version)
-    return read_current(spark, target, rows.schema, before=merged + 1)
+STATE_SCHEMA = StructType([SCHEMAS["fuel_transfers"][c] for c in STATE_COLUMNS])
 
 
-def quarantine_rows(spark: SparkSession, bad: DataFrame, table_dir: str, version: int) -> None:
-    """Add rejected rows (with their ``reason``) to a quarantine table, each distinct row once.
+def versions_before(spark: SparkSession, target: str, batch: int) -> DataFrame:
+    """The latest version of each transfer among the batches before ``batch``."""
+    seen = read_batches(spark, target, STATE_SCHEMA).filter(F.col("batch") < batch).drop("batch")
+    return keep_one_per_key(seen, ["transfer_id"], ["modified_at"])
 
-    Rows are keyed by a hash of their content, so a batch replayed after a
-    restart adds nothing new.
+
+def current_transfers(spark: SparkSession, target: str) -> DataFrame:
+    """The latest version of each transfer in a table of transfer versions."""
+    return keep_one_per_key(read_batches(spark, target, STATE_SCHEMA).drop("batch"), ["transfer_id"], ["modified_at"])
+
+
+def upsert_transfers(spark: SparkSession, rows: DataFrame, target: str, batch: int = 0) -> DataFrame:
+    """Merge transfer versions into the current-state table (latest ``modified_at`` wins); returns it.
+
+    The result doesn't depend on how rows are split into batches, on their order, or on their numbers,
+    and adding rows twice changes nothing.
     """
-    keyed = bad.withColumn("_row", F.sha2(F.to_json(F.struct(*[F.col(c) for c in bad.columns])), 256))
-    merge_by_key(spark, table_dir, keyed, ["_row"], ["_row"], version=version)
+    add_batch(rows.select(*STATE_COLUMNS), target, batch)
+    return current_transfers(spark, target)
 
 
 def stream_transfer_upserts(spark: SparkSession, source: str, target: str, checkpoint: str,
@@ -62,11 +71,11 @@ def stream_transfer_upserts(spark: SparkSession, source: str, target: str, check
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
         good, bad = split_valid(batch, transfer_rules())
-        quarantine_rows(spark, bad, f"{target}/quarantine", version=batch_id + 1)
-        upsert_transfers(spark, good, f"{target}/state", version=batch_id + 1)
+        add_batch(bad, f"{target}/quarantine", batch_id)
+        add_batch(good.select(*STATE_COLUMNS), f"{target}/state", batch_id)
 
     _run(transfer_stream(spark, source, max_files_per_trigger).writeStream.foreachBatch(handle), checkpoint)
-    return read_current(spark, f"{target}/state")
+    return current_transfers(spark, f"{target}/state")
 
 
 ALERT_SCHEMA = "transfer_id string, problem string, first_version timestamp_ntz, quantity decimal(12,2)"
@@ -76,21 +85,20 @@ def stream_exception_alerts(spark: SparkSession, source: str, containers: DataFr
                             checkpoint: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Raise one alert per (transfer, problem) as soon as any version breaks a fuel rule.
 
-    The tank lookup is a static table joined to every micro-batch. The alert
-    table keeps, per (transfer, problem), the earliest breaking version, so
-    resends and later versions never add a second alert.
+    The tank lookup is a static table joined to every micro-batch. Readers of
+    the alert table take, per (transfer, problem), the earliest breaking
+    version, so resends and later versions never add a second alert.
     """
     caps = containers.select(F.col("container_id").alias("destination_container_id"), "capacity")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         alerts = (rule_exceptions(batch.join(caps, "destination_container_id", "left"), fuel_rules())
                   .select("transfer_id", "problem", F.col("modified_at").alias("first_version"), "quantity"))
-        merge_by_key(spark, target, alerts, ["transfer_id", "problem"], ["first_version"], newest=False,
-                     version=batch_id + 1)
+        add_batch(alerts, target, batch_id)
 
     _run(transfer_stream(spark, source, max_files_per_trigger).writeStream.foreachBatch(handle), checkpoint)
-    alerts = read_current(spark, target, ALERT_SCHEMA)
-    return spark.createDataFrame([], ALERT_SCHEMA) if alerts is None else alerts
+    alerts = read_batches(spark, target, ALERT_SCHEMA).drop("batch")
+    return keep_one_per_key(alerts, ["transfer_id", "problem"], ["first_version"], newest=False)
 
 
 def hourly_flow(state: DataFrame) -> DataFrame:
@@ -123,9 +131,7 @@ def _flow_deltas(rows: DataFrame, sign) -> DataFrame:
                     F.when(~F.col("leg.out"), F.col("s")).otherwise(0).alias("n_in")))
 
 
-FLOW_SCHEMA = ("container_id string, hour timestamp_ntz, outflow decimal(38,2), inflow decimal(38,2), "
-               "n_out bigint, n_in bigint")
-FLOW_SUMS = ["outflow", "inflow", "n_out", "n_in"]
+FLOW_SCHEMA = "container_id string, hour timestamp_ntz, outflow decimal(38,2), inflow decimal(38,2), n_out bigint, n_in bigint"
 
 
 def _cell_deltas(deltas: DataFrame) -> DataFrame:
@@ -141,30 +147,65 @@ def stream_hourly_flow(spark: SparkSession, source: str, target: str, checkpoint
                        max_files_per_trigger: int | None = None) -> DataFrame:
     """Maintain hourly inflow and outflow per container from the latest version of each transfer.
 
-    Each batch appends its versions to the current-state table and turns the
-    change into per-cell deltas: the winning version of each touched transfer
-    adds its quantities, the version it replaces subtracts them. The deltas
-    are appended to the flow table, which adds them up per (container, hour)
-    when read, so neither table is rewritten by a batch (buckets are
-    compacted now and then) and late versions correct their cells.
+    Each batch adds its versions to the state table and what they change to the flow table: the winning
+    version of each touched transfer adds its quantities, the version it replaces subtracts them. Readers
+    add up the changes per (container, hour), so late versions correct their cells.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
-        version = batch_id + 1
         good = batch.filter(F.col("transfer_id").isNotNull()).select(*STATE_COLUMNS)
-        ids = good.select("transfer_id").distinct()
-        current = read_current(spark, f"{target}/state", good.schema, before=version)
-        before = current.join(ids, "transfer_id", "left_semi") if current is not None else None
-        after = keep_one_per_key(good if before is None else before.unionByName(good),
-                                 ["transfer_id"], ["modified_at"], newest=True)
-        deltas = _flow_deltas(after, 1)
-        if before is not None:
-            deltas = deltas.unionByName(_flow_deltas(before, -1))
-        merge_sums(spark, f"{target}/flow", _cell_deltas(deltas), ["container_id", "hour"], FLOW_SUMS,
-                   version=version)
-        merge_by_key(spark, f"{target}/state", good, ["transfer_id"], ["modified_at"], newest=True,
-                     version=version)
+        before = versions_before(spark, f"{target}/state", batch_id).join(good.select("transfer_id").distinct(), "transfer_id", "left_semi")
+        after = keep_one_per_key(before.unionByName(good), ["transfer_id"], ["modified_at"])
+        changes = _flow_deltas(after, 1).unionByName(_flow_deltas(before, -1))
+        add_batch(_cell_deltas(changes), f"{target}/flow", batch_id)
+        add_batch(good, f"{target}/state", batch_id)
 
     _run(transfer_stream(spark, source, max_files_per_trigger).writeStream.foreachBatch(handle), checkpoint)
-    flow = read_current(spark, f"{target}/flow", FLOW_SCHEMA)
-    return (flow.filter(F.col("n_out") + F.col("n_in") > 0)
+    # A batch has one row for each cell; a repeated batch has the same one again.
+    changes = read_batches(spark, f"{target}/flow", FLOW_SCHEMA).distinct()
+    total = lambda c: F.sum(c).cast("decimal(38,2)").alias(c)
+    touching = F.sum(F.col("n_out") + F.col("n_in")).alias("touching")
+    return (changes.groupBy("container_id", "hour").agg(total("outflow"), total("inflow"), touching).filter("touching > 0")
             .select("container_id", "hour", "outflow", "inflow"))
+
+
+ROUND_COLUMNS = ["employee_id", "started_at", "ended_at", "transfers", "gallons", "tanks"]
+ROUND_SCHEMA = ("employee_id string, started_at timestamp_ntz, ended_at timestamp_ntz, transfers bigint, "
+                                  "gallons decimal(38,2), tanks bigint")
+
+
+def fueler_rounds(transfers: DataFrame, hours: float = 2) -> DataFrame:
+    """Runs of a fueler's transfers of which each is at most ``hours`` after the one before it."""
+    key, order = ["employee_id"], ["transfer_date", "transfer_id"]
+    rows = transfers.filter("employee_id IS NOT NULL").select(*key, *order, "quantity", "destination_container_id")
+    pause = F.timestamp_diff("MICROSECOND", F.col("previous_transfer_date"), F.col("transfer_date"))
+    marked = sequence_scan(rows, key, order, lag_cols=["transfer_date"]).withColumn(
+        "starts", F.when(F.col("is_first") | (pause > int(hours * 3_600_000_000)), 1).otherwise(0)).drop("is_first", "previous_transfer_date")
+    return (sequence_scan(marked, key, order, sum_cols=["starts"]).groupBy("employee_id", "running_starts")
+            .agg(F.min("transfer_date").alias("started_at"), F.max("transfer_date").alias("ended_at"), F.count(F.lit(1)).alias("transfers"),
+                 F.sum("quantity").cast("decimal(38,2)").alias("gallons"), F.count_distinct("destination_container_id").alias("tanks"))
+            .drop("running_starts"))
+
+
+def stream_fueler_rounds(spark: SparkSession, source: str, target: str, checkpoint: str, hours: float = 2,
+                         max_files_per_trigger: int | None = None) -> DataFrame:
+    """Follow each fueler's rounds as transfers arrive, from the latest version of each transfer.
+
+    A late transfer can join two rounds and a correction can split one, so each batch writes anew the
+    rounds of the fuelers that it touches: those of its versions and of the versions they replace.
+    Readers take each fueler's rounds from the last batch that has any row of theirs; a fueler who lost
+    all transfers has one without times.
+    """
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        good = batch.filter(F.col("transfer_id").isNotNull()).select(*STATE_COLUMNS)
+        known = versions_before(spark, f"{target}/state", batch_id)
+        replaced = known.join(good.select("transfer_id").distinct(), "transfer_id", "left_semi")
+        fuelers = replaced.select("employee_id").union(good.select("employee_id")).filter("employee_id IS NOT NULL").distinct()
+        latest = keep_one_per_key(known.unionByName(good), ["transfer_id"], ["modified_at"]).join(fuelers, "employee_id", "left_semi")
+        rounds = fuelers.join(fueler_rounds(latest, hours), "employee_id", "left")
+        add_batch(rounds.select(*ROUND_COLUMNS), f"{target}/rounds", batch_id)
+        add_batch(good, f"{target}/state", batch_id)
+
+    _run(transfer_stream(spark, source, max_files_per_trigger).writeStream.foreachBatch(handle), checkpoint)
+    rounds = read_batches(spark, f"{target}/rounds", ROUND_SCHEMA).distinct()
+    last = rounds.groupBy("employee_id").agg(F.max("batch").alias("batch"))
+    return rounds.join(last, ["employee_id", "batch"]).filter("started_at IS NOT NULL").select(*ROUND_COLUMNS)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetgauge.functions import epoch_micros
-from fleetgauge.sinks.tables import merge_by_key, read_current
+from fleetgauge.sinks.tables import add_batch, keep_one_per_key, read_batches
 from fleetgauge.sources.tables import SCHEMAS
 
 # Entries may arrive this long after their event time and must still count.
@@ -42,14 +42,16 @@ def stream_log_load(spark: SparkSession, source: str, target: str, checkpoint: s
     return spark.read.parquet(f"{target}/log")
 
 
+COUNT_SCHEMA = "wh_id string, tran_type string, window_start timestamp_ntz, entries bigint, quantity bigint"
+
+
 def stream_hourly_counts(spark: SparkSession, source: str, target: str, checkpoint: str,
                          max_files_per_trigger: int | None = None) -> DataFrame:
     """Hourly entry counts and quantities per warehouse and type, by event time.
 
     A watermark of 45 days bounds the aggregation state while still counting
-    entries that arrive up to 45 days late. Each batch's updated windows are
-    merged into the count table by key, so the table always holds the latest
-    count of every window.
+    entries that arrive up to 45 days late. Each batch adds the windows it
+    updated to the count table, and readers take each window's last count.
     """
     rows = log_stream(spark, source, max_files_per_trigger).filter(F.col("end_tran_date").isNotNull())
     # Event time as an instant counted from the zone-less epoch, so windows
@@ -63,11 +65,11 @@ def stream_hourly_counts(spark: SparkSession, source: str, target: str, checkpoi
         start = F.timestamp_add("MICROSECOND", F.unix_micros("w.start"),
                                 F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
         windows = batch.select("wh_id", "tran_type", start.alias("window_start"),
-                               "entries", "quantity", F.lit(batch_id).alias("_batch"))
-        merge_by_key(spark, target, windows, ["wh_id", "tran_type", "window_start"], ["_batch"], newest=True,
-                     version=batch_id + 1)
+                               "entries", "quantity")
+        add_batch(windows, target, batch_id)
 
     query = (counts.writeStream.outputMode("update").foreachBatch(handle)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()
-    return read_current(spark, target).drop("_batch")
+    counts = read_batches(spark, target, COUNT_SCHEMA)
+    return keep_one_per_key(counts, ["wh_id", "tran_type", "window_start"], ["batch"]).drop("batch")

@@ -8,7 +8,6 @@ import pytest
 from fleet_rows import row
 from fleetgauge.functions import day, ntz
 from fleetgauge.plans import parts
-from fleetgauge.sinks import tables as merge_tables
 from fleetgauge.sources import FleetTables
 from fleetgauge.sources.tables import SCHEMAS
 
@@ -30,32 +29,3 @@ def test_reports_read_the_tables_of_a_schema(spark, tmp_path):
         assert parts.pm_parts_by_unit(t).count() == 1
     finally:
         spark.sql("DROP DATABASE yard CASCADE")
-
-
-def test_a_merge_that_fails_midway_changes_nothing(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(merge_tables, "COMPACT_AFTER", 2)
-    table = f"{tmp_path}/merged"
-
-    def merge(rows):
-        return merge_tables.merge_by_key(spark, table, spark.createDataFrame(rows, "k int, v int"), ["k"], ["v"], buckets=4)
-
-    def content():
-        return sorted((r.k, r.v) for r in merge_tables.read_current(spark, table).select("k", "v").collect())
-
-    merge([(1, 1)])
-    write, calls = merge_tables._write_files, []
-
-    def failing(*args):
-        calls.append(args[-1])
-        if args[-1] == "full":
-            raise OSError("disk gone")
-        return write(*args)
-
-    monkeypatch.setattr(merge_tables, "_write_files", failing)
-    fresh = [(k, 5) for k in range(1, 20)]  # some go to the bucket that is compacted, others are appended
-    with pytest.raises(OSError):
-        merge(fresh)
-    assert calls == ["delta", "full"] and content() == [(1, 1)]
-    monkeypatch.setattr(merge_tables, "_write_files", write)
-    merge(fresh)
-    assert content() == fresh

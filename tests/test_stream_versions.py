@@ -38,6 +38,16 @@ def test_hourly_flow_replaces_earlier_versions(spark, data_dir, tmp_path):
     assert ok, message
 
 
+def test_fueler_rounds_follow_late_and_corrected_transfers(spark, data_dir, tmp_path):
+    files = _split_files(f"{data_dir}/sf0.001/fuel_transfers.parquet", str(tmp_path / "staging"), 4, seed=3)
+    arriving, target, checkpoint = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "ck")
+    for batch in (files[:2], files[2:]):
+        _arrive(batch, arriving)
+        out = streams.stream_fueler_rounds(spark, f"{arriving}/*.parquet", target, checkpoint, max_files_per_trigger=1)
+    ok, message = compare([tuple(r) for r in out.collect()], _expected(data_dir, "stream_fueler_rounds"))
+    assert ok, message
+
+
 def test_exception_alerts_are_raised_once_per_transfer_and_problem(spark, data_dir, tmp_path):
     files = _split_files(f"{data_dir}/sf0.001/fuel_transfers.parquet", str(tmp_path / "staging"), 4, seed=2)
     arriving, target, checkpoint = str(tmp_path / "in"), str(tmp_path / "alerts"), str(tmp_path / "ck")

@@ -4,14 +4,16 @@ import os
 import random
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from compare import compare
-from fleetgauge.sinks.tables import merge_by_key, read_current
+from fleet_rows import row
 from fleetgauge.sources import ingest
 from fleetgauge.sources.tables import SCHEMAS, latest_versions, load_table
 from fleetgauge.streaming import transfers as streams
 from fleetgauge.streaming import warehouse as wh_streams
+from jobs import job
 
 STATE = streams.STATE_COLUMNS
 
@@ -26,10 +28,10 @@ def test_upsert_is_order_independent_and_idempotent(spark, data_dir, tmp_path):
     expected = _rows(latest_versions(raw).select(*STATE))
     for name, order in (("forward", [0, 1, 2]), ("backward", [2, 1, 0])):
         target = str(tmp_path / name)
-        for i in order:
-            merge_by_key(spark, target, parts[i], ["transfer_id"], ["modified_at"])
-        merge_by_key(spark, target, parts[order[0]], ["transfer_id"], ["modified_at"])  # applied twice
-        ok, message = compare(_rows(read_current(spark, target)), expected)
+        for batch, i in enumerate(order):
+            streams.upsert_transfers(spark, parts[i], target, batch)
+        final = streams.upsert_transfers(spark, parts[order[0]], target, 0)  # applied twice
+        ok, message = compare(_rows(final), expected)
         assert ok, message
 
 
@@ -103,19 +105,26 @@ def test_stream_log_load_is_exactly_once(spark, data_dir, tmp_path):
     assert ok, message
 
 
-def test_compaction_keeps_results(spark, data_dir, tmp_path, monkeypatch):
-    from fleetgauge.sinks import tables
-    monkeypatch.setattr(tables, "COMPACT_AFTER", 2)
-    raw = load_table(spark, f"{data_dir}/odd", "fuel_transfers").select(*STATE)
-    target = str(tmp_path / "state")
-    for part in raw.randomSplit([1.0] * 5, seed=8):
-        merge_by_key(spark, target, part, ["transfer_id"], ["modified_at"], buckets=4)
-    kinds = {r["kind"] for r in spark.read.parquet(f"{target}/_versions").collect()}
-    assert kinds == {"delta", "full"}
-    ok, message = compare(_rows(read_current(spark, target)), _rows(latest_versions(raw).select(*STATE)))
-    assert ok, message
-    sums = str(tmp_path / "sums")
-    cells = spark.createDataFrame([("a", 1), ("b", 2), ("a", 3), ("c", -1), ("a", -4)], "k string, v long")
-    for i in range(5):
-        tables.merge_sums(spark, sums, cells.limit(i + 1).subtract(cells.limit(i)), ["k"], ["v"], buckets=2)
-    assert sorted(tuple(r) for r in read_current(spark, sums).collect()) == [("a", 0), ("b", 2), ("c", -1)]
+EMPTY_JOBS = ["stream_fuel_transfers", "stream_fuel_exceptions", "stream_tank_hourly_flow", "stream_fueler_rounds", "stream_wh_log_counts",
+              "upsert_fuel_transfers", "ingest_work_orders", "ingest_equipment_snapshot"]
+
+
+@pytest.mark.parametrize("name", EMPTY_JOBS)
+def test_jobs_on_empty_tables_return_empty_tables(spark, tmp_path, name):
+    for table in ("fuel_transfers", "fuel_containers", "wh_tran_log", "work_orders", "equipment"):
+        spark.createDataFrame([], SCHEMAS[table]).write.parquet(f"{tmp_path}/{table}.parquet")
+    assert job(name)(spark, str(tmp_path)).collect() == []
+
+
+def test_a_corrected_snapshot_of_the_same_day_replaces_the_first(spark, tmp_path):
+    def load(day, *units):
+        rows = [row("equipment", equipment_id=i, name=name) for i, name in units]
+        source = f"{tmp_path}/{day}-{len(units)}-{units[0][1]}"
+        spark.createDataFrame(rows, SCHEMAS["equipment"]).write.parquet(source)
+        found = ingest.ingest_equipment_snapshot(spark, source, f"{tmp_path}/history", day)
+        return sorted((r.equipment_id, str(r.valid_from), r.valid_to and str(r.valid_to), r.name, r.is_current) for r in found.collect())
+
+    load("2024-01-01", (1, "a"), (2, "b"))
+    load("2024-02-01", (1, "wrong"))
+    assert load("2024-02-01", (1, "a"), (2, "c")) == [(1, "2024-01-01", None, "a", True), (2, "2024-01-01", "2024-02-01", "b", False),
+                                                      (2, "2024-02-01", None, "c", True)]
