@@ -21,8 +21,7 @@ def _text(value) -> str:
     # Year-month-day, or month/day/year as office spreadsheets write dates; a time may follow.
     text = re.sub(r"^(\d{1,2})/(\d{1,2})/(\d{4})", r"\3-\1-\2", str(value).strip())
     text = re.sub(r"^(\d{4})-(\d{1,2})-(\d{1,2})(?!\d)", lambda m: f"{m[1]}-{m[2]:0>2}-{m[3]:0>2}", text)
-    date.fromisoformat(text[:10])  # refuses text that names no calendar date
-    return text
+    return datetime.fromisoformat(text).isoformat(sep=" ")  # refuses text that is more or less than a date and a time
 
 
 def ntz(value) -> Column:

@@ -39,17 +39,13 @@ def _carried(ranged: DataFrame, keys: list[str], order: list[str], lag_cols: lis
     return carried.filter("_before.last IS NOT NULL")
 
 
-def sequence_scan(df: DataFrame, keys: Sequence[str], order: Sequence[str],
-                  lag_cols: Sequence[str] = (), sum_cols: Sequence[str] = ()) -> DataFrame:
-    """Per key, in ``order`` (ascending, NULLs first), add the previous row's values and running sums.
+def scan_ranges(ranged: DataFrame, keys: Sequence[str], order: Sequence[str],
+                lag_cols: Sequence[str] = (), sum_cols: Sequence[str] = ()) -> DataFrame:
+    """``sequence_scan`` of a written table whose rows have their ``_range`` from ``in_ranges``.
 
-    For each ``c`` in ``lag_cols`` adds ``previous_<c>`` (NULL on a key's first row); for each ``c`` in
-    ``sum_cols`` adds ``running_<c>``, the sum up to and including the row. Also adds ``is_first``. A
-    NULL key is a key like any other. ``order`` should make rows unique within a key: the result is
-    then deterministic, and a range can start at any row.
+    The ranges stay, so a second scan in the same order can use them again.
     """
     keys, order, lag_cols, sum_cols = list(keys), list(order), list(lag_cols), list(sum_cols)
-    ranged = in_ranges(df, keys, order)
     same = reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(f"_key_{k}")) for k in keys], F.col("_range") == F.col("_own_range"))
     rows = (ranged.join(F.broadcast(_carried(ranged, keys, order, lag_cols, sum_cols)), same, "left")
             .drop("_own_range", *[f"_key_{k}" for k in keys]))
@@ -62,4 +58,16 @@ def sequence_scan(df: DataFrame, keys: Sequence[str], order: Sequence[str],
         here, earlier = F.sum(c).over(so_far), F.col("_before")[f"sum_{c}"]
         added[f"running_{c}"] = F.coalesce(here + earlier, here, earlier)
     added["is_first"] = starts & F.col("_before")["last"].isNull()
-    return rows.withColumns(added).drop("_range", "_before")
+    return rows.withColumns(added).drop("_before")
+
+
+def sequence_scan(df: DataFrame, keys: Sequence[str], order: Sequence[str],
+                  lag_cols: Sequence[str] = (), sum_cols: Sequence[str] = ()) -> DataFrame:
+    """Per key, in ``order`` (ascending, NULLs first), add the previous row's values and running sums.
+
+    For each ``c`` in ``lag_cols`` adds ``previous_<c>`` (NULL on a key's first row); for each ``c`` in
+    ``sum_cols`` adds ``running_<c>``, the sum up to and including the row. Also adds ``is_first``. A
+    NULL key is a key like any other. ``order`` should make rows unique within a key: the result is
+    then deterministic, and a range can start at any row.
+    """
+    return scan_ranges(in_ranges(df, keys, order), keys, order, lag_cols, sum_cols).drop("_range")

@@ -44,10 +44,10 @@ def tank_reconciliation(t: FleetTables) -> DataFrame:
     """
     tanks = (t.fuel_containers.filter(~F.col("is_burn_tank") & ~F.col("is_deleted"))
              .join(t.equipment.select("equipment_id", "equipment_uid"), "equipment_uid").select("container_id", "equipment_id"))
-    depth = F.regexp_extract("notes", r"(?i)^\s*stick ([0-9]+) in\s*$", 1)
-    sticks = (t.unit_log.filter((F.col("entry_kind") == "TASK") & (F.upper(F.trim("task_name")) == "TANK STICK") & (depth != ""))
+    depth = F.regexp_extract("notes", r"(?i)^\s*stick ([0-9]+) in\s*$", 1).try_cast("int")
+    sticks = (t.unit_log.filter((F.col("entry_kind") == "TASK") & (F.upper(F.trim("task_name")) == "TANK STICK") & depth.isNotNull())
               .join(tanks, "equipment_id").groupBy("container_id", F.to_date("logged_at").alias("date"))
-              .agg(F.max(F.struct("logged_at", "entry_id", depth.cast("int").alias("depth"))).alias("last"))
+              .agg(F.max(F.struct("logged_at", "entry_id", depth.alias("depth"))).alias("last"))
               .select("container_id", F.col("last.logged_at").alias("at"), F.col("last.depth").alias("depth_inches"),
                       F.lit("").alias("transfer_id"), F.lit(0).cast("decimal(38,2)").alias("change")))
     signed = F.when(F.col("side") == "in", F.col("quantity")).otherwise(-F.col("quantity"))

@@ -92,7 +92,7 @@ def equipment_location_history(t: FleetTables, cutoff, code_from: str = "1400",
     the location's name. ``job_codes`` (a list of names, or a DataFrame with a
     ``name`` column) limits the locations by exact name.
     """
-    metered = t.unit_log.filter(F.col("entry_kind") == "METER").select("equipment_id")
+    metered = t.unit_log.filter(F.col("entry_kind") == "METER").select("equipment_id").distinct()
     units = (t.equipment.filter(F.col("accounting_code").between(code_from, code_to))
              .join(metered, "equipment_id", "left_semi")
              .select("equipment_uid", F.col("accounting_code").alias("vehicle"),
@@ -108,7 +108,7 @@ def equipment_location_history(t: FleetTables, cutoff, code_from: str = "1400",
     elif job_codes is not None:
         locations = locations.filter(F.col("location").isin(list(job_codes)))
     jobs = sites.filter(F.col("site_kind") == "JOB") \
-        .select(F.col("code").alias("location"), F.col("description").alias("job_description"))
+        .select(F.col("code").alias("location"), F.col("description").alias("job_description")).distinct()
     fuellings = (t.transfers.filter(F.to_date("transfer_date") <= day(cutoff))
                  .select("destination_container_id", "location_id", "transfer_date")
                  .join(tanks, "destination_container_id")

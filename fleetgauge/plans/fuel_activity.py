@@ -16,7 +16,8 @@ from fleetgauge.operators.fuel import (USAGE_FLUIDS, burn_tank_transfers, contai
                                        date_grid, fuel_rules, qualifying_fuel_lines, rule_exceptions,
                                        transfer_layer_cost, with_transfer_cost)
 from fleetgauge.operators.meter import meter_delta
-from fleetgauge.operators.sequence import sequence_scan
+from fleetgauge.operators.sequence import in_ranges, scan_ranges, sequence_scan
+from fleetgauge.session import written
 from fleetgauge.sources import FleetTables
 
 
@@ -218,6 +219,11 @@ def fueler_daily_activity(t: FleetTables) -> DataFrame:
                  F.min("transfer_date").alias("first_at"), F.max("transfer_date").alias("last_at")))
 
 
+#: References between fleet tables that ``orphan_references`` checks.
+RELATIONS = ["field_entity", "tank_owner", "transfer_destination", "transfer_source", "transfer_site", "log_unit", "order_entity",
+             "labor_order", "issue_order"]
+
+
 def orphan_references(t: FleetTables) -> DataFrame:
     """Per relation between fleet tables, how many references point to nothing.
 
@@ -268,10 +274,11 @@ def orphan_references(t: FleetTables) -> DataFrame:
                .unionByName(orders.select(F.lit("labor_order").alias("relation"), "ref"))
                .unionByName(orders.select(F.lit("issue_order").alias("relation"), "ref"))
                .filter(F.col("ref").isNotNull()).distinct().withColumn("_hit", F.lit(True)))
-    return (counted.join(targets, ["relation", "ref"], "left")
-            .groupBy("relation")
-            .agg(F.sum("n").cast("bigint").alias("references"),
-                 F.coalesce(F.sum(F.when(F.col("_hit").isNull(), F.col("n"))), F.lit(0)).cast("bigint").alias("orphans")))
+    found = (counted.join(targets, ["relation", "ref"], "left")
+             .groupBy("relation").agg(F.sum("n").alias("references"), F.sum(F.when(F.col("_hit").isNull(), F.col("n"))).alias("orphans")))
+    none = F.lit(0).cast("bigint")
+    return (t.spark.createDataFrame([(r,) for r in RELATIONS], "relation string").join(found, "relation", "left")
+            .select("relation", F.coalesce("references", none).alias("references"), F.coalesce("orphans", none).alias("orphans")))
 
 
 def fuel_data_quality_summary(t: FleetTables, late_hours: int = 72) -> DataFrame:
@@ -312,11 +319,10 @@ def unit_site_stays(t: FleetTables) -> DataFrame:
             .join(_owned_tanks(t), "destination_container_id")
             .select("equipment_uid", "transfer_id", "transfer_date", "location_id"))
     order = ["transfer_date", "transfer_id"]
-    flagged = (sequence_scan(rows, ["equipment_uid"], order, lag_cols=["location_id"])
-               .withColumn("new_stay", F.when(F.col("previous_location_id").isNull()
-                                              | (F.col("previous_location_id") != F.col("location_id")), 1)
-                           .otherwise(0)))
-    numbered = sequence_scan(flagged, ["equipment_uid"], order, sum_cols=["new_stay"])
+    moved = F.col("previous_location_id").isNull() | (F.col("previous_location_id") != F.col("location_id"))
+    flagged = (scan_ranges(in_ranges(rows, ["equipment_uid"], order), ["equipment_uid"], order, lag_cols=["location_id"])
+               .withColumn("new_stay", F.when(moved, 1).otherwise(0)).drop("is_first", "previous_location_id"))
+    numbered = scan_ranges(written(flagged, "stays"), ["equipment_uid"], order, sum_cols=["new_stay"])
     return (numbered.groupBy("equipment_uid", F.col("running_new_stay").cast("bigint").alias("stay_number"))
             .agg(F.first("location_id").alias("location_id"), F.min("transfer_date").alias("stay_start"),
                  F.max("transfer_date").alias("stay_end"), F.count(F.lit(1)).alias("fuellings")))
@@ -345,7 +351,7 @@ def tank_stick_readings(t: FleetTables) -> DataFrame:
               .join(supply, "equipment_uid")
               .select("container_id", F.col("logged_at").alias("at"), F.lit(1).alias("kind"),
                       F.col("entry_id").cast("string").alias("event_id"), F.lit(0).cast("decimal(38,2)").alias("change"),
-                      F.col("stick_inches").cast("decimal(12,2)").alias("stick_inches")))
+                      F.col("stick_inches").try_cast("decimal(12,2)").alias("stick_inches")).filter("stick_inches IS NOT NULL"))
     legs = (container_legs(t.transfers).join(supply.select("container_id"), "container_id", "left_semi")
             .withColumn("signed", F.when(F.col("side") == "in", F.col("quantity")).otherwise(-F.col("quantity")))
             .groupBy("container_id", "transfer_id", "transfer_date")

@@ -9,13 +9,16 @@ from __future__ import annotations
 import hashlib
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
+from fleetgauge.functions import day, month_start
+from fleetgauge.operators.fuel import with_transfer_cost
 from fleetgauge.plans import defaults as D
 from fleetgauge.plans import equipment, fuel, work_orders
 from fleetgauge.session import run_dir, shared_dir
 from fleetgauge.sinks.export import export_manifest, export_report, run_reports
-from fleetgauge.sinks.tables import read_snapshot, write_snapshot
+from fleetgauge.sinks.tables import add_batch, current_folder, make_current, read_batches, read_snapshot, write_snapshot
 from fleetgauge.sources import FleetTables
 from fleetgauge.sources import ingest
 from fleetgauge.sources.tables import SCHEMAS, arriving_files, load_table, table_path
@@ -101,6 +104,84 @@ def ingest_equipment_snapshot_job(spark: SparkSession, folder: str) -> DataFrame
                       "location_id", "job_id", "is_deleted")
 
 
+def fuel_month_postings(transfers: DataFrame, containers: DataFrame) -> DataFrame:
+    """Gallons and cost posted in each month for each unit owner and month of fuelling.
+
+    Every version of a fuelling adds its own amounts in the month it was written and takes back those of
+    the version before it. A month's postings therefore don't depend on anything written after it.
+    """
+    tanks = containers.filter("is_burn_tank").select(F.col("container_id").alias("destination_container_id"), "equipment_uid", F.lit(True).alias("burns"))
+    versions = (with_transfer_cost(transfers.dropDuplicates(["transfer_id", "modified_at"])).join(tanks, "destination_container_id", "left")
+                .select("transfer_id", "modified_at", F.when(F.col("transfer_type").isin(0, 1) & F.col("burns"), F.struct(
+                    "equipment_uid", month_start("transfer_date").alias("fuel_month"), F.col("quantity").cast("decimal(38,2)").alias("gallons"),
+                    F.coalesce("cost", F.lit(0)).cast("decimal(38,6)").alias("cost"))).alias("own")))
+    # A transfer has few versions.
+    before = F.lag("own").over(Window.partitionBy("transfer_id").orderBy("modified_at"))
+    amounts = versions.withColumn("before", before).select(month_start("modified_at").alias("posted_month"), F.inline(F.array(
+        F.struct("own", F.lit(1).alias("sign")), F.struct(F.col("before").alias("own"), F.lit(-1).alias("sign")))))
+    total = lambda c, kind: F.sum(F.col(f"own.{c}") * F.col("sign")).cast(kind).alias(c)
+    return (amounts.filter("own IS NOT NULL").groupBy("own.equipment_uid", "own.fuel_month", "posted_month")
+            .agg(total("gallons", "decimal(38,2)"), total("cost", "decimal(38,6)")))
+
+
+POSTING_SCHEMA = "equipment_uid string, fuel_month date, posted_month date, gallons decimal(38,2), cost decimal(38,6)"
+
+
+def fuel_month_close(t: FleetTables, target: str, through=None) -> DataFrame:
+    """Post the fuel of all months up to ``through`` (all there are by default) that aren't posted yet; returns all postings.
+
+    Months in ``target`` stay as they are: what arrives later is posted in the month it arrives.
+    """
+    posted = read_batches(t.spark, target, POSTING_SCHEMA)
+    last, number = posted.agg(F.max("posted_month"), F.max("batch")).first()
+    new = fuel_month_postings(t.fuel_transfers, t.fuel_containers)
+    if last is not None:
+        new = new.filter(F.col("posted_month") > F.lit(last))
+    if through is not None:
+        new = new.filter(F.col("posted_month") <= day(through))
+    add_batch(new, target, 0 if number is None else number + 1)
+    return read_batches(t.spark, target, POSTING_SCHEMA).drop("batch").distinct()
+
+
+def fuel_month_close_job(spark: SparkSession, folder: str) -> DataFrame:
+    return fuel_month_close(FleetTables(spark, folder), run_dir(spark, "fuel_month_close"))
+
+
+def nightly_fleet_load(spark: SparkSession, folder: str, target: str, snapshot_date) -> DataFrame:
+    """Load the fleet tables of one night together; returns what became of the rows of each.
+
+    All six go to a folder for the night, which becomes current in ``target`` once the last is written,
+    so readers (see ``current_folder``) never see tables of two nights. A load that stopped goes on with
+    the tables it lacks.
+    """
+    night = f"{target}/night={snapshot_date}"
+    loads = {"fuel_transfers": ingest.ingest_fuel_transfers, "unit_log": ingest.ingest_unit_log, "labor_entries": ingest.ingest_labor_entries,
+             "part_issues": ingest.ingest_part_issues, "work_orders": ingest.ingest_work_orders,
+             "equipment": lambda *where: ingest.ingest_equipment_snapshot(*where, snapshot_date)}
+    results = []
+    for name, load in loads.items():
+        done = read_snapshot(spark, f"{night}/_loaded/{name}")
+        if done is None:
+            source, own = table_path(folder, name), f"{night}/{name}"
+            loaded, read = load(spark, source, own), load_table(spark, folder, name).count()
+            # The other three keep every row; what they set aside are copies.
+            checked = name in ("fuel_transfers", "unit_log", "labor_entries")
+            bad = read_snapshot(spark, f"{own}/quarantine").count() if checked else 0
+            kept = loaded.count() if checked else read
+            done = write_snapshot(spark, f"{night}/_loaded/{name}", spark.createDataFrame([(name, read, kept, bad, read - kept - bad)], LOAD_SCHEMA))
+        results.append(tuple(done.first()))
+    if current_folder(spark, target) != night:
+        make_current(spark, target, night)
+    return spark.createDataFrame(results, LOAD_SCHEMA)
+
+
+LOAD_SCHEMA = "table_name string, rows_read bigint, rows_written bigint, rows_quarantined bigint, rows_dropped bigint"
+
+
+def nightly_fleet_load_job(spark: SparkSession, folder: str) -> DataFrame:
+    return nightly_fleet_load(spark, folder, run_dir(spark, "nightly_fleet_load"), D.AS_OF)
+
+
 def report_export_job(spark: SparkSession, folder: str) -> DataFrame:
     """Export the miles report as CSV and as Parquet; returns the export manifest."""
     base = run_dir(spark, "report_export")

@@ -63,15 +63,24 @@ def write_snapshot(spark: SparkSession, table_dir: str, df: DataFrame, partition
     if partition_by:
         writer = writer.partitionBy(partition_by)
     writer.parquet(folder)
+    make_current(spark, table_dir, folder)
+    return spark.read.schema(df.schema).parquet(folder)
+
+
+def make_current(spark: SparkSession, table_dir: str, folder: str) -> None:
+    """Record the folder that holds the current content of ``table_dir``."""
     spark.createDataFrame([(folder,)], "path string").withColumn("at", F.current_timestamp()) \
         .write.mode("append").parquet(f"{table_dir}/_snapshots")
-    return spark.read.schema(df.schema).parquet(folder)
+
+
+def current_folder(spark: SparkSession, table_dir: str) -> str | None:
+    """The folder recorded last by ``make_current``; None before the first."""
+    snapshots = _read(spark, f"{table_dir}/_snapshots")
+    row = snapshots.orderBy(F.col("at").desc(), F.col("path").desc()).first() if snapshots is not None else None
+    return row["path"] if row else None
 
 
 def read_snapshot(spark: SparkSession, table_dir: str) -> DataFrame | None:
     """The current content of a table written by ``write_snapshot``; None before the first."""
-    snapshots = _read(spark, f"{table_dir}/_snapshots")
-    if snapshots is None:
-        return None
-    row = snapshots.orderBy(F.col("at").desc(), F.col("path").desc()).first()
-    return spark.read.parquet(row["path"]) if row else None
+    folder = current_folder(spark, table_dir)
+    return spark.read.parquet(folder) if folder else None

@@ -16,7 +16,8 @@ from pyspark.sql.types import StructType
 
 from fleetgauge.operators.fuel import fuel_rules, rule_exceptions
 from fleetgauge.functions import start_of
-from fleetgauge.operators.sequence import sequence_scan
+from fleetgauge.operators.sequence import in_ranges, scan_ranges
+from fleetgauge.session import written
 from fleetgauge.sinks.tables import add_batch, keep_one_per_key, read_batches
 from fleetgauge.sources.ingest import split_valid, transfer_rules
 from fleetgauge.sources.tables import SCHEMAS
@@ -178,9 +179,9 @@ def fueler_rounds(transfers: DataFrame, hours: float = 2) -> DataFrame:
     key, order = ["employee_id"], ["transfer_date", "transfer_id"]
     rows = transfers.filter("employee_id IS NOT NULL").select(*key, *order, "quantity", "destination_container_id")
     pause = F.timestamp_diff("MICROSECOND", F.col("previous_transfer_date"), F.col("transfer_date"))
-    marked = sequence_scan(rows, key, order, lag_cols=["transfer_date"]).withColumn(
+    marked = scan_ranges(in_ranges(rows, key, order), key, order, lag_cols=["transfer_date"]).withColumn(
         "starts", F.when(F.col("is_first") | (pause > int(hours * 3_600_000_000)), 1).otherwise(0)).drop("is_first", "previous_transfer_date")
-    return (sequence_scan(marked, key, order, sum_cols=["starts"]).groupBy("employee_id", "running_starts")
+    return (scan_ranges(written(marked, "rounds"), key, order, sum_cols=["starts"]).groupBy("employee_id", "running_starts")
             .agg(F.min("transfer_date").alias("started_at"), F.max("transfer_date").alias("ended_at"), F.count(F.lit(1)).alias("transfers"),
                  F.sum("quantity").cast("decimal(38,2)").alias("gallons"), F.count_distinct("destination_container_id").alias("tanks"))
             .drop("running_starts"))
