@@ -132,7 +132,9 @@ def test_repeated_sentences_go_from_within_paragraphs(spark):
                      3: ("Other words.", 3), 4: ("By J. R. R. Moss.", 0), 5: ("For J. R. R. Hill.", 0)}
 
 
-def test_near_duplicates_equal_brute_force(spark):
+@pytest.mark.parametrize("block", [near_dedup.BLOCK, 4])
+def test_near_duplicates_equal_brute_force(spark, monkeypatch, block):
+    monkeypatch.setattr(near_dedup, "BLOCK", block)
     generator = random.Random(2)
     words = [f"w{i}" for i in range(400)]
     base = [[generator.choice(words) for _ in range(60)] for _ in range(6)]
