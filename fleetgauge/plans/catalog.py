@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import inspect
 
-from fleetgauge.plans import audits, equipment, fuel, fuel_activity, network, parts, upkeep, warehouse, work_orders
+from fleetgauge.plans import audits, equipment, fuel, fuel_activity, network, parts, summaries, upkeep, warehouse, work_orders
 
 # Report functions that take the tables first and keyword parameters after.
 REPORTS = {
@@ -38,6 +38,7 @@ REPORTS = {
     "fuel_card_exceptions": audits.fuel_card_exceptions,
     "tank_reconciliation": audits.tank_reconciliation,
     "unit_meter_replacements": audits.unit_meter_replacements,
+    "cost_rollup": summaries.cost_rollup,
     "job_cost_monthly": upkeep.job_cost_monthly,
     "pm_usage_since_service": upkeep.pm_usage_since_service,
     "load_volume": warehouse.load_volume,
