@@ -58,6 +58,7 @@ def page_record(row: dict, date: str) -> bytes:
         "WARC-Date": date, "WARC-Target-URI": url, "Content-Type": "application/http;msgtype=response",
         "WARC-Payload-Digest": f"sha1:{base64.b32encode(bytes.fromhex(row['sha1'])).decode()}",
         "WARC-Block-Digest": f"sha1:{digest(block)}", "WARC-Profile": PROFILE if revisit else None,
+        "WARC-Refers-To": f"<urn:uuid:{uuid.UUID(row['original'])}>" if revisit else None,
         "Page-ID": row["page_id"], "Payload-Length": row["payload_bytes"], "Refers-To-Page-ID": row["refers_to"]}, block)
 
 
@@ -108,22 +109,23 @@ def write_archives(pages: DataFrame, folder: str, date: str = "2000-01-01T00:00:
     """Write a record for each row of ``page_id``, ``url`` and ``html`` to ``folder``; returns the manifest.
 
     Of pages with equal html, that with the largest id is a response and the others are revisits that
-    refer to it. Rows that share that largest id are all responses, as are pages without an id if no
-    equal page has one. A null html is an empty payload. Other columns aren't stored.
+    refer to its record. Rows that share that largest id are all responses, as are pages without an id
+    if no equal page has one. A null html is an empty payload. Other columns aren't stored.
     """
     spark = pages.sparkSession
     importable_on_workers(spark)
     named = pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("html")).withColumns({
-        "sha1": F.sha1(F.col("html").cast("binary")), "payload_bytes": F.octet_length("html").cast("long")})
+        "sha1": F.sha1(F.col("html").cast("binary")), "payload_bytes": F.octet_length("html").cast("long")}).withColumn(
+        "record", F.md5(F.concat_ws("|", F.coalesce(F.col("page_id").cast("string"), F.lit("-")), F.coalesce("url", F.lit("-")), "sha1")))
     # Written first, so that Spark knows its size: if it can be broadcast, the pages are shuffled once only.
-    copies = written(named.groupBy("sha1").agg(F.max("page_id").alias("kept"), F.count(F.lit(1)).alias("n"))
-                     .filter("n > 1").select(F.unhex("sha1").alias("of"), "kept"), "page_copies")
+    copies = written(named.groupBy("sha1").agg(F.max(F.struct("page_id", "record")).alias("last"), F.count(F.lit(1)).alias("n"))
+                     .filter("n > 1").select(F.unhex("sha1").alias("of"), F.col("last.page_id").alias("kept"), F.col("last.record").alias("original")),
+                     "page_copies")
     total = named.agg(F.sum("payload_bytes")).first()[0] or 0
     shards = min(RANGES, 1 + total // shard_bytes + spark.sparkContext.defaultParallelism)
     refers = F.when(~F.col("page_id").eqNullSafe(F.col("kept")), F.col("kept"))
     records = (named.join(copies, F.unhex("sha1") == F.col("of"), "left").withColumn("refers_to", refers)
                .withColumn("html", F.when(F.col("refers_to").isNull(), F.col("html")))
-               .withColumn("record", F.md5(F.concat_ws("|", F.coalesce(F.col("page_id").cast("string"), F.lit("-")), F.coalesce("url", F.lit("-")), "sha1")))
                .withColumn("shard", F.expr(f"cast(conv(substr(record, 1, 4), 16, 10) * {shards} div {RANGES} as int)"))
                .drop("of", "kept"))
 

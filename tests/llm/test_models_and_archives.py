@@ -1,5 +1,7 @@
 """Language tags by held-out accuracy, neighbours by recall, archives by an exact round trip."""
 
+from pathlib import Path
+
 import numpy as np
 import pytest
 
@@ -87,6 +89,12 @@ def test_archives_give_the_pages_back(spark):
     assert found == [(0, "response", None, "alone"), (1, "revisit", 2, None), (2, "response", None, "<p>é</p>"), (3, "revisit", 4, None),
                      (4, "response", None, ""), (5, "response", None, "long " * 50_000), (7, "response", None, "seven"),
                      (7, "response", None, "seven")]
+    records = []
+    for file in Path(folder.removeprefix("file:")).glob("*.warc.gz"):
+        with file.open("rb") as stream:
+            records += [headers for headers, _ in warc.read_records(stream) if headers["WARC-Type"] != "warcinfo"]
+    pages_of = {r["WARC-Record-ID"]: r.get("Page-ID") for r in records if r["WARC-Type"] == "response"}
+    assert {r["Page-ID"]: pages_of[r["WARC-Refers-To"]] for r in records if r["WARC-Type"] == "revisit"} == {"1": "2", "3": "4"}
     empty = run_dir(spark, "archives")
     warc.write_archives(table.limit(0), empty)
     assert warc.read_archives(spark, empty).count() == 0
