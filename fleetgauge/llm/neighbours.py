@@ -181,15 +181,16 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 10, key: str = "vec
     shards = 1 + rows.count() // SHARD
     blocks = 1 + asked.count() // QUERIES
     index = written(build_index(rows, k, shards), "vector_index")
-    parts = (asked.groupBy(F.pmod(F.xxhash64("id"), F.lit(blocks)).alias("block"), F.size("vector").alias("size"))
-             .agg(F.collect_list(F.struct("id", "vector")).alias("queries"))
-             .withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1)))))
+    parts = (asked.groupBy(F.pmod(F.xxhash64("id"), F.lit(blocks)).alias("block"), F.size("vector").alias("asked_size"))
+             .agg(F.collect_list(F.struct("id", "vector")).alias("queries")))
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(len(batch)):
                 row = {c: batch.column(c)[i] for c in batch.schema.names}
                 size = row["size"].as_py()
+                if size != row["asked_size"].as_py():
+                    continue
                 own = np.frombuffer(row["vectors"].as_py(), dtype=np.float64).reshape(-1, size)
                 graph = [(np.frombuffer(n, np.int32), np.frombuffer(e, np.int32).reshape(-1, 2 * DEGREE))
                          for n, e in zip(row["nodes"].as_py(), row["edges"].as_py())]
@@ -206,7 +207,9 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 10, key: str = "vec
                 if rows_:
                     yield pa.RecordBatch.from_arrays(list(map(pa.array, zip(*rows_))), ["query_id", "vec_id", "score"])
 
-    met = parts.join(index, ["shard", "size"])
+    # Every block meets every shard. A join by shard would need a copy of all queries for each shard, and Spark,
+    # which knows only the size of one copy, could send them all through the driver.
+    met = index.crossJoin(parts)
     merged = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
     return (met.mapInArrow(find, "query_id long, vec_id long, score double").withColumn("rank", merged)
             .filter(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score"))

@@ -76,6 +76,14 @@ def test_recall_across_shards_wherever_vectors_lie(spark, monkeypatch, mean, spr
     assert len(found) == 400 and len(found & near) >= 0.9 * 400
 
 
+def test_queries_are_not_copied_for_each_shard(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "SHARD", 50)
+    vectors = spark.createDataFrame([(i, [float(i), 1.0]) for i in range(1, 301)], "vec_id long, embedding array<float>")
+    found = neighbours.nearest(vectors, vectors.filter("vec_id % 100 = 0"), k=1)
+    assert "explode" not in found._jdf.queryExecution().optimizedPlan().toString()
+    assert sorted((r["query_id"], r["vec_id"], r["score"]) for r in found.collect()) == [(100, 99, 1.0), (200, 199, 1.0), (300, 299, 1.0)]
+
+
 def test_archives_give_the_pages_back(spark):
     pages = [(1, "http://a.example/x y\r\n", "<p>é</p>"), (2, None, "<p>é</p>"), (3, "http://b.example", None), (4, "u", ""),
              (5, "u", "long " * 50_000), (None, "u", "alone"), (7, "u", "seven"), (7, "u", "seven")]
