@@ -6,6 +6,7 @@ from collections import deque
 from datetime import datetime, timedelta
 from decimal import Decimal
 
+from fleetgauge.operators import graph
 from fleetgauge.operators.graph import connected_components, upstream_reach
 from fleetgauge.plans.fuel_activity import duplicate_fuel_transfers
 from fleetgauge.plans.work_orders import repeat_repairs
@@ -95,3 +96,24 @@ def test_upstream_reach_gives_shortest_hops(spark):
                     todo.append(s)
         want |= {(target, n, h) for n, h in dist.items() if n != target}
     assert got == want
+
+
+def test_search_keeps_arrays_and_not_a_row_for_each_target_and_upstream_node(spark, monkeypatch):
+    sizes, written = [], graph.written
+
+    def counted(df, name):
+        table = written(df, name)
+        sizes.append(table.count())
+        return table
+
+    monkeypatch.setattr(graph, "written", counted)
+    monkeypatch.setattr(graph, "NODES", 20)
+    monkeypatch.setattr(graph, "CELLS", 100)
+    # A ring of 20 tanks, each of which fills four others outside it.
+    ring = [(f"s{i:02d}", f"s{(i + 1) % 20:02d}") for i in range(20)]
+    edges = ring + [(f"s{i % 20:02d}", f"t{i:02d}") for i in range(80)]
+    targets = spark.createDataFrame([(d,) for _, d in edges], "id string")
+    got = {(r.id, r.upstream, r.hops) for r in upstream_reach(targets, spark.createDataFrame(edges, "src string, dst string")).collect()}
+    want = {(f"t{i:02d}", f"s{j:02d}", 1 + (i - j) % 20) for i in range(80) for j in range(20)}
+    want |= {(f"s{i:02d}", f"s{j:02d}", (i - j) % 20) for i in range(20) for j in range(20) if i != j}
+    assert got == want and max(sizes) <= len(edges)
