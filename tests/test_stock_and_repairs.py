@@ -57,6 +57,24 @@ def test_mixes_with_fuel_that_goes_to_and_fro(spark):
     assert got == pytest.approx(expected, abs=1e-5)
 
 
+def test_mixes_are_traced_among_tanks_that_send_fuel_only(spark, monkeypatch):
+    sizes, written = [], fuel_stock.written
+
+    def counted(df, name):
+        table = written(df, name)
+        sizes.append(table.count())
+        return table
+
+    monkeypatch.setattr(fuel_stock, "written", counted)
+    # Each of 8 supply tanks buys half of its fuel and gets half from the next one; each fills five units.
+    flows = [(50, None, f"S{i}") for i in range(8)] + [(50, f"S{(i + 1) % 8}", f"S{i}") for i in range(8)] + [(9, f"S{i % 8}", f"U{i}") for i in range(40)]
+    found = fuel_stock.tank_fuel_mix(tables(spark, fuel_transfers=[transfer(i, q, a, b) for i, (q, a, b) in enumerate(flows)])).collect()
+    share = lambda i, j: 0.5 ** (1 + (j - i) % 8) / (1 - 0.5 ** 8)
+    expected = {(f"{kind}{i}", f"S{j}"): share(i, j) for kind, n in (("S", 8), ("U", 40)) for i in range(n) for j in range(8)}
+    assert {(r.container_id, r.origin_container_id): r.share for r in found} == pytest.approx(expected, abs=1e-5)
+    assert max(sizes) <= len(flows)
+
+
 def test_parts_still_in_use_count_towards_lifetimes(spark):
     fitted = {1: [0, 100], 2: [0, 200], 3: [0], 4: [50]}
     issues = [row("part_issues", issue_id=10 * u + k, work_order_id=u, part_id=7, quantity=Decimal(1), issued_at=T0 + timedelta(days=d, hours=k))
