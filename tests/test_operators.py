@@ -68,6 +68,14 @@ def test_daily_flow_counts_self_transfer_on_both_sides_once(spark):
     assert (row.outflow, row.inflow, row.transfers) == (Decimal("5.00"), Decimal("7.00"), 2)
 
 
+def test_daily_flow_keeps_no_transfer_ids_in_memory(spark):
+    df = _transfers(spark, [_transfer("t1", "A", "A", "5", []), _transfer("t2", "A", "B", "2", [])])
+    flow = daily_flow(df)
+    assert {(r.container_id, r.transfers) for r in flow.collect()} == {("A", 2), ("B", 1)}
+    # One sum before the shuffle and one after it; counting distinct ids would add two with a group for each transfer.
+    assert flow._jdf.queryExecution().sparkPlan().toString().count("HashAggregate") == 2
+
+
 def test_operator_fallback_fires_on_blank_not_missing(spark):
     eq = spark.createDataFrame([(1,), (2,), (3,)], "equipment_id long")
     # Made-up names for the test.
