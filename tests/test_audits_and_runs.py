@@ -4,11 +4,13 @@ from datetime import datetime, timedelta
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import DataFrameReader
 
 from fleet_rows import row, tables
 from fleetgauge.functions import day
 from fleetgauge.plans import loads
 from fleetgauge.plans.audits import unit_meter_replacements
+from fleetgauge.sinks.export import export_report
 
 
 def test_replaced_meter_but_not_a_mistyped_reading(spark, many_ranges):
@@ -66,3 +68,10 @@ def test_a_run_after_a_complete_one_reads_changed_tables(spark, tmp_path, monkey
         found += loads.scheduled_report_run(spark, tables, str(tmp_path / "out"), "2024-01-01", "2024-12-31", "2024-12-31",
                                             "0900", "9999").collect()
     assert [tuple(r) for r in found] == [("all", "written", 3), ("all", "written", 6), ("all", "written", 9)]
+
+
+def test_exported_rows_are_counted_without_reading_the_files_again(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(DataFrameReader, "csv", None)
+    path, rows = export_report(spark.range(7).filter("id > 2").orderBy("id"), str(tmp_path / "report"))
+    assert rows == 4 and [r.value for r in spark.read.text(path).filter("value != 'id'").orderBy("value").collect()] == ["3", "4", "5", "6"]
+    assert export_report(spark.range(7).filter("id > 9"), str(tmp_path / "empty"))[1] == 0
