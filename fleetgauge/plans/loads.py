scheduled_report_run: find the fuellings of the usage reports once

Symptom: miles_driven, hours_used and fuel_efficiency each read all fuel transfers and looked for their latest versions anew in the same run.
Evidence: with 820,000 transfer versions a run read 12,895,308 rows in all and shuffled 895 MB (933 MB read back); the largest stages were these repeated searches.
Fix: the first of the three reports that is built writes the current fuellings of burn tanks with the columns the three need, and all three read that table.
Effect: at 1 GB of input CPU 1453 -> 1344 s, shuffle 8.38 -> 4.90 GB, spill 0.00 -> 0.00 GB, read 6.01 -> 5.23 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 352 -> 294 MB; at 6 GB of input CPU 5310 -> 4214 s, shuffle 61.26 -> 38.54 GB, spill 0.02 -> 0.02 GB, read 33.99 -> 30.45 GB, longest task 22 -> 17 s, peak JVM execution memory of a task 688 -> 688 MB; with hot keys, at 1 GB of input CPU 1436 -> 1297 s, shuffle 7.90 -> 4.49 GB, spill 0.00 -> 0.00 GB, read 5.62 -> 4.75 GB, longest task 11 -> 14 s, peak JVM execution memory of a task 352 -> 294 MB.

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import hashlib
 import uuid
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -193,11 +194,15 @@ def report_export_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def scheduled_reports(t: FleetTables, start, end, as_of, code_from: str, code_to: str) -> dict:
-    """The fleet reports of one period, as report name -> builder."""
+    """The fleet reports of one period, as report name -> builder.
+
+    The first of the three usage reports that is built writes the fuellings that all three count.
+    """
+    usage = cache(lambda: fuel.usage_tables(t))
     return {
-        "miles_driven": lambda: fuel.miles_driven(t, start, end, code_from, code_to),
-        "hours_used": lambda: fuel.hours_used(t, start, end, code_from, code_to),
-        "fuel_efficiency": lambda: fuel.fuel_efficiency(t, start, end, code_from, code_to),
+        "miles_driven": lambda: fuel.miles_driven(usage(), start, end, code_from, code_to),
+        "hours_used": lambda: fuel.hours_used(usage(), start, end, code_from, code_to),
+        "fuel_efficiency": lambda: fuel.fuel_efficiency(usage(), start, end, code_from, code_to),
         "utilization_vs_reported": lambda: fuel.utilization_vs_reported(t, start, end),
         "fuel_exceptions": lambda: fuel.fuel_exceptions(t, as_of),
         "stale_meter_readings": lambda: equipment.stale_meter_readings(t, as_of),

@@ -8,9 +8,10 @@ from pyspark.sql import DataFrameReader
 
 from fleet_rows import row, tables
 from fleetgauge.functions import day
-from fleetgauge.plans import loads
+from fleetgauge.plans import fuel, loads
 from fleetgauge.plans.audits import unit_meter_replacements
 from fleetgauge.sinks.export import export_report
+from fleetgauge.sources import tables as source_tables
 
 
 def test_replaced_meter_but_not_a_mistyped_reading(spark, many_ranges):
@@ -75,3 +76,31 @@ def test_exported_rows_are_counted_without_reading_the_files_again(spark, tmp_pa
     path, rows = export_report(spark.range(7).filter("id > 2").orderBy("id"), str(tmp_path / "report"))
     assert rows == 4 and [r.value for r in spark.read.text(path).filter("value != 'id'").orderBy("value").collect()] == ["3", "4", "5", "6"]
     assert export_report(spark.range(7).filter("id > 9"), str(tmp_path / "empty"))[1] == 0
+
+
+def test_usage_reports_of_a_run_find_current_transfers_once_and_stay_the_same(spark, monkeypatch):
+    t0 = datetime(2024, 1, 1)
+    layer = [(None, "depot", "tank", Decimal(5), Decimal(3))]
+    # Made-up fuellings; the last rows are a resend, a correction that moves fuel to another tank, and rows with missing values.
+    fuelling = lambda i, **other: row("fuel_transfers", **{
+        "transfer_id": f"t{i}", "transfer_date": t0 + timedelta(days=i), "modified_at": t0, "transfer_type": 0, "fluid_code": "on-road ",
+        "destination_container_id": "tank", "quantity": Decimal(5), "meter_reading": Decimal(10 + i), "odometer_reading": Decimal(100 + 7 * i),
+        "employee_id": "e", "layers": layer} | other)
+    transfers = [fuelling(i) for i in range(6)] + [
+        fuelling(2), fuelling(3, modified_at=t0 + timedelta(days=9), destination_container_id="depot"), fuelling(6, layers=None),
+        fuelling(7, employee_id=None), fuelling(8, odometer_reading=None, meter_reading=None), fuelling(9, destination_container_id=None),
+        fuelling(10, transfer_id=None)]
+    tank = row("fuel_containers", container_id="tank", equipment_uid="unit", fluid_code="ON-ROAD", is_burn_tank=True, is_deleted=False)
+    depot = row("fuel_containers", container_id="depot", is_burn_tank=False, is_deleted=False)
+    t = tables(spark, fuel_transfers=transfers, fuel_containers=[tank, tank, depot, row("fuel_containers", is_burn_tank=True)],
+               equipment=[row("equipment", equipment_id=1, equipment_uid="unit", accounting_code="1000", name="Truck", is_deleted=False)],
+               unit_log=[row("unit_log", entry_id=1, equipment_id=1, entry_kind="METER")])
+    period = ("2024-01-01", "2024-12-31")
+    rows = lambda report: [tuple(r) for r in report.collect()]
+    alone = {name: rows(getattr(fuel, name)(t, *period, "0900", "9999")) for name in ("miles_driven", "hours_used", "fuel_efficiency")}
+    searches, latest = [], source_tables.latest_versions
+    monkeypatch.setattr(source_tables, "latest_versions", lambda transfers: searches.append(1) or latest(transfers))
+    reports = loads.scheduled_reports(t, *period, "2024-12-31", "0900", "9999")
+    assert not searches
+    assert {name: rows(reports[name]()) for name in alone} == alone and all(alone.values())
+    assert len(searches) == 1
