duplicate_fuel_transfers: bring transfers of one tank together once, without a join

Symptom: the search shuffled about four times as many rows as there are transfers, after the shuffle that finds their latest versions.
Evidence: with 820,000 transfer versions (0.07 GB) it wrote 294 MB of shuffle data and read 358 MB; 169 MB of what it wrote were copies of each transfer for the time buckets next to its own.
Fix: each transfer now looks back over the last minutes of its tank and quantity in a window. Time is still cut into spans, so a busy tank is spread over many tasks, but only transfers near the end of a span are copied.
Effect: at 1 GB of input CPU 432 -> 282 s, shuffle 3.11 -> 1.39 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.31 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 160 -> 151 MB; at 6 GB of input CPU 1448 -> 744 s, shuffle 18.90 -> 8.42 GB, spill 0.00 -> 0.00 GB, read 1.89 -> 1.89 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 201 -> 201 MB; with hot keys, at 1 GB of input CPU 426 -> 246 s, shuffle 2.96 -> 1.33 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.31 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 160 -> 151 MB.

@@ -8,7 +8,7 @@ stays inside the row with array functions; per-key ordered work goes through
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetgauge.functions import epoch_micros, month_start, whole_units_between
@@ -172,26 +172,24 @@ def approx_hot_units(t: FleetTables, min_share: float = 0.01) -> DataFrame:
 def duplicate_fuel_transfers(t: FleetTables, minutes: int = 10) -> DataFrame:
     """Pairs of different transfers into the same tank, same quantity, at most ``minutes`` apart.
 
-    A band join: transfers are put in time buckets ``minutes`` wide, and each
-    meets only those of its own and the two neighbouring buckets with the same
-    tank and quantity, so a busy tank never expands into all of its pairs.
+    Each transfer looks back over those of the same tank and quantity. Time is cut into spans, so that
+    a busy tank is spread over many tasks; a transfer shortly before the end of a span is in the next
+    one too, where later transfers find it.
     """
     width = int(minutes) * 60_000_000
-    rows = (t.transfers.select("transfer_id", "destination_container_id", "quantity", "transfer_date")
-            .withColumn("_micros", epoch_micros("transfer_date"))
-            .withColumn("_bucket", F.floor(F.col("_micros") / width)))
-    a = rows.select(F.col("transfer_id").alias("transfer_id_a"), "destination_container_id", "quantity",
-                    F.col("_micros").alias("_ma"), "_bucket")
-    b = rows.select(F.col("transfer_id").alias("transfer_id_b"), "destination_container_id", "quantity",
-                    F.col("_micros").alias("_mb"),
-                    F.explode(F.array(F.col("_bucket") - 1, F.col("_bucket"), F.col("_bucket") + 1))
-                    .alias("_bucket"))
-    apart = F.abs(F.col("_ma") - F.col("_mb"))
-    return (a.join(b, ["destination_container_id", "quantity", "_bucket"])
-            .filter((F.col("transfer_id_a") < F.col("transfer_id_b")) & (apart <= width))
-            .select("destination_container_id", "transfer_id_a", "transfer_id_b", "quantity",
-                    (apart / F.lit(1_000_000)).cast("bigint").alias("seconds_apart"))
-            .distinct())
+    span = lambda micros: F.floor(micros / (100 * width))
+    at = F.col("_micros")
+    rows = (t.transfers.select("transfer_id", "destination_container_id", "quantity", epoch_micros("transfer_date").alias("_micros"))
+            .dropna(subset=["transfer_id", "destination_container_id", "quantity"])
+            .withColumn("_span", F.explode(F.sequence(span(at), span(at + width)))))
+    recent = Window.partitionBy("destination_container_id", "quantity", "_span").orderBy("_micros").rangeBetween(-width, Window.currentRow)
+    this, other = F.struct("_micros", "transfer_id"), F.col("_other")
+    return (rows.withColumn("_recent", F.collect_list(this).over(recent))
+            .filter(F.col("_span") == span(at))
+            .withColumn("_other", F.explode("_recent")).filter(other < this)
+            .select("destination_container_id", F.least("transfer_id", other["transfer_id"]).alias("transfer_id_a"),
+                    F.greatest("transfer_id", other["transfer_id"]).alias("transfer_id_b"), "quantity",
+                    ((at - other["_micros"]) / F.lit(1_000_000)).cast("bigint").alias("seconds_apart")))
 
 
 def fuel_transfer_late_arrivals(t: FleetTables, days: int = 3) -> DataFrame:

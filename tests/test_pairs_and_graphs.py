@@ -6,6 +6,7 @@ from collections import deque
 from datetime import datetime, timedelta
 from decimal import Decimal
 
+from fleet_rows import row, tables
 from fleetgauge.operators import graph
 from fleetgauge.operators.graph import connected_components, upstream_reach
 from fleetgauge.plans.fuel_activity import duplicate_fuel_transfers
@@ -35,6 +36,31 @@ def test_duplicate_transfers_match_brute_force(spark):
     assert got == want and want
 
 
+def _fuellings(spark, rows):
+    """Tables with one transfer for each (id, date, tank, quantity)."""
+    return tables(spark, fuel_transfers=[row("fuel_transfers", transfer_id=i, transfer_date=date, modified_at=datetime(2024, 1, 1),
+                                             destination_container_id=tank, quantity=quantity) for i, date, tank, quantity in rows])
+
+
+def test_duplicate_transfers_are_found_at_any_time_and_missing_values_match_nothing(spark):
+    rnd = random.Random(5)
+    # Whole minutes on both sides of 1970, so that many gaps are exactly the limit and many dates are equal.
+    rows = [(f"id{rnd.random()}", datetime(1970, 1, 1) + timedelta(minutes=rnd.randint(-400, 400)), "tank", Decimal(1)) for _ in range(300)]
+    missing = [(None, *rows[0][1:]), ("a", None, "tank", Decimal(1)), ("b", None, "tank", Decimal(1))]
+    missing += [(i, rows[0][1], None, Decimal(1)) for i in "cd"] + [(i, rows[0][1], "tank", None) for i in "ef"]
+    found = [tuple(r) for r in duplicate_fuel_transfers(_fuellings(spark, rows + missing), minutes=2).collect()]
+    gaps = [(a, b, abs(a[1] - b[1])) for a, b in itertools.combinations(sorted(rows), 2)]
+    assert sorted(found) == [("tank", a[0], b[0], Decimal(1), gap.seconds) for a, b, gap in gaps if gap <= timedelta(minutes=2)]
+    assert duplicate_fuel_transfers(_fuellings(spark, [])).count() == 0
+
+
+def test_duplicate_transfers_are_dealt_by_tank_once(spark):
+    pairs = duplicate_fuel_transfers(_fuellings(spark, [("a", datetime(2024, 1, 1), "tank", Decimal(1))]))
+    plan = pairs._jdf.queryExecution().executedPlan().toString()
+    # One exchange finds the latest versions, the other brings transfers of one tank together.
+    assert plan.count("Exchange hashpartitioning") == 2 and "Join" not in plan
+
+
 def test_repeat_repairs_match_brute_force(spark):
     rnd = random.Random(2)
     t0 = datetime(2024, 1, 1)
