stream_fueler_rounds: read arriving files once in each batch

Symptom: every batch read its source files six times, each time with all columns, and worked out twice which fuelers it touches.
Evidence: with one batch of 820,000 transfer versions (0.07 GB) 10,382,506 rows were read, 459 MB shuffled and 690 JVM CPU seconds a GB used.
Fix: the batch is added to the table of transfer versions first, and the steps after it read the columns they need from there. The fuelers it touches are written once and used twice.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 857 -> 704 s, shuffle 4.43 -> 3.65 GB, spill 0.00 -> 0.00 GB, read 6.88 -> 3.94 GB, longest task 8 -> 11 s, peak JVM execution memory of a task 319 -> 319 MB; at 6 GB of input CPU 3261 -> 2170 s, shuffle 24.62 -> 19.86 GB, spill 0.00 -> 0.00 GB, read 41.29 -> 24.00 GB, longest task 11 -> 16 s, peak JVM execution memory of a task 419 -> 403 MB; with hot keys, at 1 GB of input CPU 946 -> 678 s, shuffle 4.17 -> 3.41 GB, spill 0.00 -> 0.00 GB, read 6.79 -> 3.86 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 319 -> 319 MB.

@@ -197,14 +197,15 @@ def stream_fueler_rounds(spark: SparkSession, source: str, target: str, checkpoi
     all transfers has one without times.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
-        good = batch.filter(F.col("transfer_id").isNotNull()).select(*STATE_COLUMNS)
         known = versions_before(spark, f"{target}/state", batch_id)
+        # Every use of the batch itself reads all columns of its source files, so it is used once and then read from the state.
+        add_batch(batch.filter(F.col("transfer_id").isNotNull()).select(*STATE_COLUMNS), f"{target}/state", batch_id)
+        good = read_batches(spark, f"{target}/state", STATE_SCHEMA).filter(F.col("batch") == batch_id).drop("batch")
         replaced = known.join(good.select("transfer_id").distinct(), "transfer_id", "left_semi")
-        fuelers = replaced.select("employee_id").union(good.select("employee_id")).filter("employee_id IS NOT NULL").distinct()
+        fuelers = written(replaced.select("employee_id").union(good.select("employee_id")).filter("employee_id IS NOT NULL").distinct(), "fuelers")
         latest = keep_one_per_key(known.unionByName(good), ["transfer_id"], ["modified_at"]).join(fuelers, "employee_id", "left_semi")
         rounds = fuelers.join(fueler_rounds(latest, hours), "employee_id", "left")
         add_batch(rounds.select(*ROUND_COLUMNS), f"{target}/rounds", batch_id)
-        add_batch(good, f"{target}/state", batch_id)
 
     _run(transfer_stream(spark, source, max_files_per_trigger).writeStream.foreachBatch(handle), checkpoint)
     rounds = read_batches(spark, f"{target}/rounds", ROUND_SCHEMA).distinct()
